@@ -1,0 +1,22 @@
+"""Size checks that guard broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows (reads at most limit + 1)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if its row count is within ``max_rows``.
+
+    Beyond the bound the plain DataFrame is returned, so the join falls back
+    to a shuffled hash or sort-merge join chosen by the optimizer.
+    """
+    if row_count_at_most(df, max_rows):
+        return F.broadcast(df)
+    return df
