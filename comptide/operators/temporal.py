@@ -76,17 +76,16 @@ def in_first_year(t, start) -> Column:
 
 
 def whole_months(earlier, later) -> Column:
-    """Whole calendar months from ``earlier`` to ``later`` (negative if later is earlier).
+    """Whole calendar months from ``earlier`` to ``later``.
 
-    A month counts once its day of month is reached; when ``later`` is the
-    last day of its month and ``earlier``'s day is past it, the month counts.
+    Month difference, less one when ``later``'s day of month has not yet
+    reached ``earlier``'s (31 January to 28 February is 0 months).  Negative
+    when ``later`` precedes ``earlier``.
     """
     e, l = _c(earlier), _c(later)
     months = (F.year(l) - F.year(e)) * 12 + (F.month(l) - F.month(e))
-    later_short = (F.dayofmonth(l) < F.dayofmonth(e)) & (l != F.last_day(l))
-    earlier_short = (F.dayofmonth(e) < F.dayofmonth(l)) & (e != F.last_day(e))
-    return (F.when((months > 0) & later_short, months - 1)
-             .when((months < 0) & earlier_short, months + 1)
+    return (F.when((months > 0) & (F.dayofmonth(l) < F.dayofmonth(e)), months - 1)
+             .when((months < 0) & (F.dayofmonth(l) > F.dayofmonth(e)), months + 1)
              .otherwise(months))
 
 
