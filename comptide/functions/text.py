@@ -50,5 +50,5 @@ def html_escape(col) -> Column:
 
 
 def two_places(col) -> Column:
-    """Decimal text with exactly two places, no thousands separators."""
-    return F.format_string("%.2f", _c(col).cast("decimal(38,2)"))
+    """Decimal text with exactly two places (half up), no thousands separators."""
+    return _c(col).cast("decimal(38,2)").cast("string")
