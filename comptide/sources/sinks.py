@@ -19,6 +19,13 @@ def materialize(df: DataFrame, path: str, append: bool = False, partition_by=())
     w.parquet(path)
 
 
+# Timestamps keep microseconds in JSON so a written record reads back exactly.
+JSON_TIME_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
+
 def export_json(df: DataFrame, path: str) -> None:
     """Write one JSON object per row, replacing earlier output in ``path``."""
-    df.write.mode("overwrite").json(path)
+    df.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(path)
