@@ -66,11 +66,9 @@ def register_quota_runs(territory_quotas: DataFrame, periods: DataFrame) -> Data
                     & F.col("half_name").startswith(F.col("_half_prefix")), "left")
     runs = j.groupBy("program_id", "program_name", "program_start", "program_end").agg(
         F.min("half_name").alias("half_name"))
-    # Programs are a small fixed dimension; numbering them in one ordered pass is bounded.
-    w = Window.orderBy("program_id")
-    return runs.select(F.row_number().over(w).cast("long").alias("run_key"), "program_id", "program_name",
-                       "program_start", "program_end", "half_name",
-                       F.lit(K.STATUS_PENDING).cast("tinyint").alias("status"))
+    numbered = dense_ids(runs, ["program_id"], 0, "run_key")
+    return numbered.select("run_key", "program_id", "program_name", "program_start", "program_end", "half_name",
+                           F.lit(K.STATUS_PENDING).cast("tinyint").alias("status"))
 
 
 def territory_quota_rows(territory_quotas: DataFrame, positions: DataFrame) -> DataFrame:
@@ -288,7 +286,7 @@ def stage_accepted_quotas(trace: DataFrame, final: DataFrame, runs: DataFrame, p
     rows = (accepted.join(runs.select("run_key", "program_id"), "run_key")
                     .join(final, ["program_id", "position_id"])
                     .join(names, ["program_id", "position_id"], "left")
-                    .join(F.broadcast(halves), "half_name"))
+                    .join(bounded_broadcast(halves, MAX_PROGRAMS), "half_name"))
     staged = rows.select("document_id", "half_name", "element", "unit", "quota_name", "position_name",
                          F.col("final").alias("value"), F.col("half_start").alias("valid_from"),
                          F.col("half_end").alias("valid_to"),
@@ -379,7 +377,7 @@ def quotas_in_force(trace: DataFrame, final: DataFrame, runs: DataFrame, periods
     return (active.join(runs.select("run_key", "program_id"), "run_key")
                   .join(final, ["program_id", "position_id"])
                   .join(names, ["program_id", "position_id"], "left")
-                  .join(F.broadcast(halves), "half_name")
+                  .join(bounded_broadcast(halves, MAX_PROGRAMS), "half_name")
                   .select("position_name", "quota_name", F.col("half_start").alias("valid_from"),
                           F.col("half_end").alias("valid_to"), F.col("final").alias("value")))
 
