@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comptide import constants as K
+from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
 from comptide.session import new_work_path
@@ -74,7 +75,7 @@ def payment_worklist(txns: DataFrame, assignments: DataFrame, positions: DataFra
                 .select("txn_id", "order_no", "policy_no", "comp_date", "last_payment_date"))
     in_force = (positions.filter(is_live() & within(F.lit(period.start), "valid_from", "valid_to"))
                          .select("position_id").distinct())
-    rows = (pays.join(assignments.select("txn_id", "position_id").distinct(), "txn_id")
+    rows = (with_distinct_links(pays, assignments, "txn_id", "position_id")
                 .join(in_force, "position_id", "left_semi"))
     points = rows.select("position_id").distinct() \
                  .withColumn("m_start", F.lit(period.start)).withColumn("m_end", F.lit(period.end))
