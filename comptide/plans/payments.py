@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
+from comptide.operators.asof import asof_nearest
 from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
@@ -111,20 +112,25 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
 
     Credits of the policy's sales and summaries dated in
     ``[last_payment_date, payment date)`` count when their position was held
-    by the payee of the worklist position during the credit's period.
-    Credits are summed per policy, day, position and period before the date
-    range is applied, so a large policy contributes one row per distinct day.
+    by the payee of the worklist position during the credit's period; the
+    sum is null when no credit counts.
+
+    Only the worklist's policies are read.  Credits are summed per policy,
+    worklist position and day, and a running total per policy and worklist
+    position turns each payment's date range into the difference of two
+    as-of lookups, so a policy with many payments and many credit days is
+    never expanded into payment x day pairs.
     """
-    src = txns.filter(F.col("event_type").isin(K.SALE, K.SUMMARY)).select("txn_id", F.col("policy_no").alias("_pol"))
+    w = worklist.select("txn_id", "position_id", "policy_no", "comp_date", "last_payment_date")
+    pols = w.select(F.col("policy_no").alias("_pol")).where(F.col("_pol").isNotNull()).distinct()
+    src = (txns.filter(F.col("event_type").isin(K.SALE, K.SUMMARY))
+               .select("txn_id", F.col("policy_no").alias("_pol"))
+               .join(pols, "_pol", "left_semi"))
     daily = (credits.select("txn_id", "comp_date", "position_id", "period_id", "value")
                     .join(src, "txn_id")
-                    .filter(F.col("_pol").isNotNull())
                     .groupBy("_pol", F.col("comp_date").alias("_cdate"), F.col("position_id").alias("_cpos"),
                              F.col("period_id").alias("_cper"))
-                    .agg(F.sum("value").alias("_v")))
-    w = worklist.select("txn_id", "position_id", "policy_no", "comp_date", "last_payment_date")
-    pairs = (w.join(daily, (w.policy_no == daily._pol) & (daily._cdate >= w.last_payment_date)
-                    & (daily._cdate < w.comp_date)))
+                    .agg(F.sum("value").alias("_v"), F.count(F.lit(1)).alias("_n")))
     # Payee of the worklist position during the credit's period, then the positions it held.
     v = live_versions(positions)
     per = periods.select(F.col("period_id").alias("_cper"), "start_date", "end_date")
@@ -132,10 +138,34 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
                  .select(F.col("position_id").alias("_wpos"), "_cper", "payee_id").distinct())
     held = held_positions(positions).withColumnRenamed("held_position_id", "_cpos")
     allowed = payee_in.join(held, "payee_id").select("_wpos", "_cper", "_cpos").distinct()
-    counted = pairs.join(allowed, (pairs.position_id == allowed._wpos) & (pairs._cper == allowed._cper)
-                         & (pairs._cpos == allowed._cpos), "left_semi")
-    sums = counted.groupBy("txn_id", "position_id").agg(F.sum("_v").cast(MONEY).alias("credit"))
-    return w.select("txn_id", "position_id").join(sums, ["txn_id", "position_id"], "left")
+    needed = w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos")).distinct()
+    usable = (daily.join(allowed, ["_cper", "_cpos"])
+                   .join(needed, ["_pol", "_wpos"], "left_semi")
+                   .groupBy("_pol", "_wpos", "_cdate")
+                   .agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n")))
+    upto = Window.partitionBy("_pol", "_wpos").orderBy("_cdate").rowsBetween(Window.unboundedPreceding, 0)
+    running = usable.select("_pol", "_wpos", F.col("_cdate").alias("_t"),
+                            F.struct(F.sum("_v").over(upto).alias("v"), F.sum("_n").over(upto).alias("n")).alias("_cum"))
+    probes = (w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos"),
+                       F.col("comp_date").alias("_t"))
+               .unionByName(w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos"),
+                                     F.col("last_payment_date").alias("_t")))
+               .where(F.col("_pol").isNotNull() & F.col("_t").isNotNull()))
+    before = asof_nearest(probes, running, ["_pol", "_wpos"], "_t", "_cum", direction="backward",
+                          inclusive=False, out="_before")
+    at_pay = before.select("_pol", "_wpos", F.col("_t").alias("comp_date"), F.col("_before").alias("_to"))
+    at_last = before.select("_pol", "_wpos", F.col("_t").alias("last_payment_date"), F.col("_before").alias("_from"))
+    j = (w.join(at_pay, (w.policy_no == at_pay._pol) & (w.position_id == at_pay._wpos)
+                & (w.comp_date == at_pay.comp_date), "left")
+          .drop("_pol", "_wpos").drop(at_pay.comp_date)
+          .join(at_last, (w.policy_no == at_last._pol) & (w.position_id == at_last._wpos)
+                & (w.last_payment_date == at_last.last_payment_date), "left")
+          .drop("_pol", "_wpos").drop(at_last.last_payment_date))
+    n = F.coalesce(F.col("_to.n"), F.lit(0)) - F.coalesce(F.col("_from.n"), F.lit(0))
+    total = F.coalesce(F.col("_to.v"), F.lit(0)) - F.coalesce(F.col("_from.v"), F.lit(0))
+    credit = F.when(F.col("last_payment_date").isNull() | (F.col("last_payment_date") >= F.col("comp_date"))
+                    | (n <= 0), F.lit(None)).otherwise(total)
+    return j.select("txn_id", "position_id", credit.cast(MONEY).alias("credit"))
 
 
 def apply_payment_credit(assignments: DataFrame, txns: DataFrame, credit: DataFrame, period: Period) -> DataFrame:

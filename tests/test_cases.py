@@ -1,5 +1,7 @@
 """Hand-built boundary cases across the jobs (all keys and names are made up for the tests)."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from comptide.operators.temporal import in_force_at_end, overlaps, whole_months
@@ -174,3 +176,42 @@ def test_invoice_statuses(spark):
     got = {r.invoice_no: (r.status, r.reason) for r in lineage.diagnose_invoices(txns, credits, products, asked).collect()}
     assert got == {"INV1": ("CREDITED", None), "INV2": ("UNCREDITED_REASON", "Missing  & late"),
                    "INV3": ("UNCREDITED", None), "NOPE": ("NOT_FOUND", None)}
+
+
+def test_credit_since_last_payment_matches_brute_force_on_one_busy_policy(spark):
+    # One policy with many payments whose windows overlap, credits on shared days, a payee holding two
+    # positions, a payment without a last payment date and one whose last payment date is after it.
+    import random
+    rnd = random.Random(7)
+    sales = [dict(txn_id=1, order_no="S", line=1, subline=1, event_type=SALE, policy_no="P-1", comp_date=D(2023, 1, 1))]
+    pays, wl_rows = [], []
+    for i in range(40):
+        day = D(2023, 1, 1) + dt.timedelta(days=rnd.randrange(0, 170))
+        last = None if i == 0 else (day + dt.timedelta(days=5) if i == 1 else day - dt.timedelta(days=rnd.randrange(0, 90)))
+        pays.append(dict(txn_id=100 + i, order_no=f"PAY{i}", line=1, subline=1, event_type=PAY, policy_no="P-1",
+                         comp_date=day, last_payment_date=last))
+        wl_rows.append((100 + i, 7 if i % 3 else 8, "P-1", day, last))
+    txns = make(spark, "txns", sales + pays)
+    live = dict(valid_from=D(2020, 1, 1), valid_to=D(2200, 1, 1), remove_date=D(2200, 1, 1), is_last=True)
+    positions = make(spark, "positions", [dict(live, position_id=7, name="A", payee_id=70),
+                                          dict(live, position_id=8, name="B", payee_id=70),
+                                          dict(live, position_id=9, name="C", payee_id=90)])
+    periods = make(spark, "periods", [dict(period_id=p, name=f"m{p}", period_type="month", calendar="C",
+                                           start_date=D(2023, p, 1), end_date=D(2023, p + 1, 1),
+                                           remove_date=D(2200, 1, 1)) for p in range(1, 12)])
+    cred_rows = []
+    for c in range(120):
+        day = D(2023, 1, 1) + dt.timedelta(days=rnd.randrange(0, 180))
+        cred_rows.append(dict(credit_id=c, txn_id=1, position_id=rnd.choice([7, 8, 9]), period_id=day.month,
+                              comp_date=day, value=rnd.randrange(-50, 100)))
+    credits = make(spark, "credits", cred_rows)
+    wl = spark.createDataFrame(wl_rows, "txn_id long, position_id long, policy_no string, comp_date date, "
+                                        "last_payment_date date")
+    got = {(r.txn_id, r.position_id): (None if r.credit is None else float(r.credit))
+           for r in payments.credit_since_last_payment(wl, txns, credits, positions, periods).collect()}
+    want = {}
+    for txn_id, pos, _, day, last in wl_rows:
+        hits = [c["value"] for c in cred_rows
+                if last is not None and last <= c["comp_date"] < day and c["position_id"] in (7, 8)]
+        want[(txn_id, pos)] = float(sum(hits)) if hits else None
+    assert got == want
