@@ -1,90 +1,86 @@
-"""A Parquet table kept current by key, written copy-on-write per key bucket.
-
-Rows are spread over ``buckets`` by a hash of the natural key.  Every merge
-writes a new epoch folder ``<root>/epoch=<n>/bucket=<b>/`` holding the full
-new contents of only the buckets it touched; a bucket's current contents are
-in the newest committed epoch that holds it.  An epoch is committed once its
-write finished (``_SUCCESS``).  Rewriting an epoch from the same inputs
-gives the same files, so replaying a micro-batch after a failure neither
-loses nor repeats rows.
+"""A Parquet table kept current by key: merge-on-read deltas with periodic compaction.
+
+Each merge (one streaming micro-batch, numbered by its epoch) writes only
+its own rows, the latest per key within the batch, as ``<root>/epoch=<n>/``.
+Every ``compact_every`` epochs the epochs since the last base are folded
+with that base into a new base ``<root>/base=<n>/`` holding one row per
+key.  A folder counts once its write finished (``_SUCCESS``).  Reading folds
+the newest base with the later epochs, keeping the row with the greatest
+``order`` per key (a ``max_by`` aggregate, combined map-side).
+
+A micro-batch therefore costs a write of its own size, and the whole table
+is rewritten only once per ``compact_every`` batches, however the keys of a
+batch are spread.  Writing an epoch or a base again from the same inputs
+gives the same contents, so replaying a micro-batch after a failure neither
+loses nor repeats rows.  Folders older than the newest base are no longer
+read; a retention job may remove them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comptide.operators.windows import latest_per_key
 
 
-def bucket_of(keys, buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
-
-
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def committed_epochs(spark: SparkSession, root: str) -> list[int]:
-    """Epoch numbers whose write completed, ascending."""
+def committed(spark: SparkSession, root: str, kind: str) -> list[int]:
+    """Numbers of the ``kind`` folders (``epoch`` or ``base``) whose write completed, ascending."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
         return []
     out = []
+    prefix = f"{kind}="
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("epoch="):
+        if st.isDirectory() and name.startswith(prefix):
             if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name.split("=", 1)[1]))
+                out.append(int(name[len(prefix):]))
     return sorted(out)
 
 
-def current_bucket_paths(spark: SparkSession, root: str, before: int | None = None,
-                         only=None) -> dict[int, str]:
-    """Path of each bucket's current contents (newest committed epoch holding it)."""
-    wanted = set(only) if only is not None else None
-    paths: dict[int, str] = {}
-    for epoch in committed_epochs(spark, root):
-        if before is not None and epoch >= before:
-            continue
-        p, fs = _fs(spark, f"{root}/epoch={epoch}")
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if st.isDirectory() and name.startswith("bucket="):
-                b = int(name.split("=", 1)[1])
-                if wanted is None or b in wanted:
-                    paths[b] = st.getPath().toString()
-    return paths
-
-
-def read_table(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Current contents of the table."""
-    paths = list(current_bucket_paths(spark, root).values())
+def _fold(spark: SparkSession, root: str, schema: StructType, keys, order,
+          upto: int | None = None, below_base: int | None = None) -> DataFrame | None:
+    """The newest base (below ``below_base``) folded with the later epochs up to ``upto``."""
+    bases = [b for b in committed(spark, root, "base") if below_base is None or b < below_base]
+    base = bases[-1] if bases else None
+    epochs = [e for e in committed(spark, root, "epoch")
+              if (base is None or e > base) and (upto is None or e <= upto)]
+    paths = ([f"{root}/base={base}"] if base is not None else []) + [f"{root}/epoch={e}" for e in epochs]
     if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+        return None
+    rows = spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
+    return rows if len(paths) == 1 else latest_per_key(rows, keys, order)
+
+
+def read_table(spark: SparkSession, root: str, schema: StructType, keys, order) -> DataFrame:
+    """Current contents of the table: one row per key."""
+    folded = _fold(spark, root, schema, keys, order)
+    return folded if folded is not None else spark.createDataFrame([], schema)
+
+
+def compact(spark: SparkSession, root: str, schema: StructType, keys, order, upto: int) -> None:
+    """Fold the newest earlier base and the epochs up to ``upto`` into ``base=<upto>``."""
+    folded = _fold(spark, root, schema, keys, order, upto=upto, below_base=upto)
+    if folded is not None:
+        folded.write.mode("overwrite").parquet(f"{root}/base={upto}")
 
 
-def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, buckets: int) -> None:
+def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, compact_every: int = 8) -> None:
     """Merge one batch of rows into the table as epoch ``epoch``.
 
-    Within the batch and against the stored rows, the row with the greatest
-    ``order`` wins per key.  Only buckets the batch touches are rewritten.
+    Within the batch, and later against the stored rows, the row with the
+    greatest ``order`` wins per key.  Every ``compact_every``-th epoch also
+    compacts, so the decision depends only on the epoch number and a
+    replayed epoch repeats it.
     """
     spark = batch.sparkSession
-    cols = batch.columns
-    latest = latest_per_key(batch, keys, order).withColumn("bucket", bucket_of(keys, buckets))
-    touched = [r["bucket"] for r in latest.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    paths = current_bucket_paths(spark, root, before=epoch, only=touched)
-    merged = latest
-    if paths:
-        stored = spark.read.schema(batch.schema).parquet(*paths.values()).select(*cols) \
-                      .withColumn("bucket", bucket_of(keys, buckets))
-        merged = latest_per_key(stored.unionByName(latest), keys, order)
-    (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
-           .parquet(f"{root}/epoch={epoch}"))
+    latest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    if (epoch + 1) % compact_every == 0:
+        compact(spark, root, batch.schema, keys, order, epoch)

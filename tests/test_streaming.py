@@ -34,11 +34,11 @@ def test_stream_upsert_resumes_without_loss_or_repeats(spark):
         _row(0, "A", 1, T(2022, 1, 1)),           # stale version of A/1
     ]
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(landing)
-    start_txn_upsert(spark, landing, target, ckpt, buckets=4).awaitTermination()
+    start_txn_upsert(spark, landing, target, ckpt, compact_every=2).awaitTermination()
     spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(landing)
-    start_txn_upsert(spark, landing, target, ckpt, buckets=4).awaitTermination()
+    start_txn_upsert(spark, landing, target, ckpt, compact_every=2).awaitTermination()
     # A restart with nothing new changes nothing.
-    start_txn_upsert(spark, landing, target, ckpt, buckets=4).awaitTermination()
+    start_txn_upsert(spark, landing, target, ckpt, compact_every=2).awaitTermination()
     got = sorted((r.order_no, r.line, r.txn_id) for r in upserted_txns(spark, target).collect())
     assert got == [("A", 1, 1), ("B", 1, 4), ("C", 2, 5)]
 
@@ -50,7 +50,28 @@ def test_replaying_an_epoch_gives_the_same_table(spark):
     b1 = spark.createDataFrame([_row(3, "A", 1, T(2023, 2, 1))], schema)
     merge_epoch(b0, root, 0, KEY, ORDER, 4)
     merge_epoch(b1, root, 1, KEY, ORDER, 4)
-    once = sorted(r.txn_id for r in read_table(spark, root, schema).collect())
+    once = sorted(r.txn_id for r in read_table(spark, root, schema, KEY, ORDER).collect())
     merge_epoch(b1, root, 1, KEY, ORDER, 4)   # the same micro-batch delivered again after a failure
-    twice = sorted(r.txn_id for r in read_table(spark, root, schema).collect())
+    twice = sorted(r.txn_id for r in read_table(spark, root, schema, KEY, ORDER).collect())
     assert once == twice == [2, 3]
+
+
+def test_compaction_keeps_the_latest_row_per_key_across_bases_and_epochs(spark):
+    root = tempfile.mkdtemp(prefix="keyed-test-")
+    schema = SCHEMAS["txns"]
+    batches = [
+        [_row(1, "A", 1, T(2023, 1, 1)), _row(2, "B", 1, T(2023, 1, 1))],
+        [_row(3, "A", 1, T(2023, 2, 1))],                                   # compacted into base=1
+        [_row(4, "B", 1, T(2022, 1, 1)), _row(5, "C", 1, T(2023, 1, 1))],   # stale B arrives late
+        [_row(6, "A", 1, T(2023, 2, 1))],                                   # base=3; ties on loaded_at
+        [_row(7, "C", 1, T(2024, 1, 1))],                                   # after the newest base
+    ]
+    for epoch, rows in enumerate(batches):
+        merge_epoch(spark.createDataFrame(rows, schema), root, epoch, KEY, ORDER, 2)
+    from comptide.streaming.keyed_table import committed
+    assert committed(spark, root, "base") == [1, 3]
+    got = sorted((r.order_no, r.txn_id) for r in read_table(spark, root, schema, KEY, ORDER).collect())
+    assert got == [("A", 6), ("B", 2), ("C", 7)]
+    merge_epoch(spark.createDataFrame(batches[3], schema), root, 3, KEY, ORDER, 2)   # replay a compacting epoch
+    again = sorted((r.order_no, r.txn_id) for r in read_table(spark, root, schema, KEY, ORDER).collect())
+    assert again == got
