@@ -33,6 +33,18 @@ def earliest_per_key(df: DataFrame, keys, order) -> DataFrame:
     return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
 
 
+def latest_with_ties(df: DataFrame, keys, order_col: str) -> DataFrame:
+    """All rows whose ``order_col`` equals the greatest value of their key (the newest run, with ties).
+
+    The per-key maximum is an aggregate joined back on the key, so a key
+    holding many rows is reduced map-side rather than ranked in one task.
+    """
+    newest = df.groupBy(*keys).agg(F.max(order_col).alias("_newest"))
+    return (df.join(newest, list(keys))
+              .filter(F.col(order_col) == F.col("_newest"))
+              .drop("_newest"))
+
+
 def top_k(df: DataFrame, keys, order, k: int, rank_col: str = "rank") -> DataFrame:
     """First ``k`` rows per key by ``order`` (list of Columns, e.g. desc()).
 
