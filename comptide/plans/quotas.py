@@ -204,6 +204,60 @@ def quota_chain(t: Tables):
     return rows, orig, mins, final_quotas(orig, mins)
 
 
+# ----- versioned snapshot -----------------------------------------------------------------------
+
+WINDOWS = (("quota_from", "quota_to"), ("tpos_from", "tpos_to"), ("t_valid_from", "t_valid_to"))
+
+
+def versioned_quota_rows(runs: DataFrame, territory_quotas: DataFrame, positions: DataFrame) -> DataFrame:
+    """Snapshot rows of every run: territory, quota and position link with their own windows.
+
+    Territory windows span the territory's quota rows in its program; the
+    territory must overlap the program and the quota and link must overlap
+    the territory.  The position version is the live one in force at the
+    link's end.
+    """
+    from comptide.plans.territories import territories
+    r = runs.select("run_key", "program_id", "program_start", "program_end")
+    tq = territory_quotas.filter(F.col("position_id").isNotNull()).select(
+        "program_id", "territory_id", "target", F.col("tq_valid_from").alias("quota_from"),
+        F.col("tq_valid_to").alias("quota_to"), "quota", "unit", "final_quota", "case_status",
+        F.col("link_valid_from").alias("tpos_from"), F.col("link_valid_to").alias("tpos_to"), "split", "position_id")
+    t = (r.join(territories(territory_quotas), "program_id")
+          .filter(overlaps("program_start", "program_end", "t_valid_from", "t_valid_to")))
+    v = _live_versions(positions).select("position_id", F.col("name").alias("position_name"), "payee_id",
+                                         F.col("valid_from").alias("_p_from"), F.col("valid_to").alias("_p_to"))
+    rows = (t.join(tq, ["program_id", "territory_id"])
+             .filter(overlaps("t_valid_from", "t_valid_to", "quota_from", "quota_to")
+                     & overlaps("t_valid_from", "t_valid_to", "tpos_from", "tpos_to"))
+             .join(v, "position_id")
+             .filter(in_force_at_end("_p_from", "_p_to", "tpos_to")))
+    return rows.select("run_key", "territory_name", "t_valid_from", "t_valid_to", "target", "quota_from", "quota_to",
+                       "quota", "unit", "final_quota", "case_status", "tpos_from", "tpos_to", "split",
+                       "position_id", "position_name", "payee_id")
+
+
+def close_previous_versions(snapshot: DataFrame, keys=("territory_name", "target", "position_name"),
+                            run_col: str = "run_key", windows=WINDOWS) -> DataFrame:
+    """End each run's rows where the next run holding the same key starts.
+
+    For every key and run, the next higher run with rows for that key gives
+    the latest start of each window.  A row's window ends are cut to those
+    starts when every one of its windows still runs past them; otherwise
+    the row is unchanged.  The latest run of a key stays open.
+    """
+    keys = list(keys)
+    starts = snapshot.groupBy(*keys, run_col).agg(*[F.max(s).alias(f"_s_{s}") for s, _ in windows])
+    nxt = Window.partitionBy(*keys).orderBy(run_col)
+    following = starts.select(*keys, run_col, *[F.lead(f"_s_{s}").over(nxt).alias(f"_n_{s}") for s, _ in windows])
+    j = snapshot.join(following, keys + [run_col], "left")
+    cut = F.lit(True)
+    for s, e in windows:
+        cut = cut & F.coalesce(F.col(e) > F.col(f"_n_{s}"), F.lit(False))
+    return j.withColumns({e: F.when(cut, F.col(f"_n_{s}")).otherwise(F.col(e)) for s, e in windows}) \
+            .select(*snapshot.columns)
+
+
 # ----- lookup grid ----------------------------------------------------------------------------
 
 def minimum_lookup_grid(quota_minimums: DataFrame) -> DataFrame:
@@ -586,6 +640,11 @@ def run_changed_quotas(spark, base: str) -> DataFrame:
     return changed_quotas(staged, in_force)
 
 
+def run_close_previous_quota_versions(spark, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return close_previous_versions(versioned_quota_rows(_runs(t), t["territory_quotas"], t["positions"]))
+
+
 def run_quota_breakdown(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     return quota_breakdown(t["territory_quotas"], t["positions"])

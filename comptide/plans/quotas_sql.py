@@ -192,3 +192,39 @@ t AS (SELECT position_name, '<table>' || string_agg('<tr><td>' || {_ESC.format(x
 SELECT n.position_name, COALESCE(t.html, 'No accepted quota found') AS html
 FROM names n LEFT JOIN t ON t.position_name = n.position_name
 """
+
+
+CLOSE_PREVIOUS_QUOTA_VERSIONS_SQL = f"""
+WITH {_RUNS},
+terr AS (SELECT program_id, territory_id, min(territory_name) AS territory_name,
+                min(tq_valid_from) AS t_valid_from, max(tq_valid_to) AS t_valid_to
+         FROM territory_quotas GROUP BY program_id, territory_id),
+snap AS (SELECT r.run_key, t.territory_name, t.t_valid_from, t.t_valid_to, q.target,
+                q.tq_valid_from AS quota_from, q.tq_valid_to AS quota_to, q.quota, q.unit, q.final_quota,
+                q.case_status, q.link_valid_from AS tpos_from, q.link_valid_to AS tpos_to, q.split,
+                q.position_id, p.name AS position_name, p.payee_id
+         FROM runs r
+         JOIN terr t ON t.program_id = r.program_id AND t.t_valid_from < r.program_end
+              AND t.t_valid_to > r.program_start
+         JOIN territory_quotas q ON q.program_id = t.program_id AND q.territory_id = t.territory_id
+              AND q.position_id IS NOT NULL
+              AND q.tq_valid_from < t.t_valid_to AND q.tq_valid_to > t.t_valid_from
+              AND q.link_valid_from < t.t_valid_to AND q.link_valid_to > t.t_valid_from
+         JOIN positions p ON p.position_id = q.position_id AND p.remove_date = {_LIVE}
+              AND p.valid_from < q.link_valid_to AND q.link_valid_to <= p.valid_to),
+nxt AS (SELECT s.*, (SELECT min(s2.run_key) FROM snap s2 WHERE s2.territory_name = s.territory_name
+                       AND s2.target = s.target AND s2.position_name = s.position_name
+                       AND s2.run_key > s.run_key) AS next_run
+        FROM snap s),
+st AS (SELECT territory_name, target, position_name, run_key, max(quota_from) AS qf, max(tpos_from) AS pf,
+              max(t_valid_from) AS tf
+       FROM snap GROUP BY territory_name, target, position_name, run_key),
+j AS (SELECT n.*, st.qf, st.pf, st.tf,
+             COALESCE(n.quota_to > st.qf AND n.tpos_to > st.pf AND n.t_valid_to > st.tf, false) AS cut
+      FROM nxt n LEFT JOIN st ON st.territory_name = n.territory_name AND st.target = n.target
+           AND st.position_name = n.position_name AND st.run_key = n.next_run)
+SELECT run_key, territory_name, t_valid_from, CASE WHEN cut THEN tf ELSE t_valid_to END AS t_valid_to, target,
+       quota_from, CASE WHEN cut THEN qf ELSE quota_to END AS quota_to, quota, unit, final_quota, case_status,
+       tpos_from, CASE WHEN cut THEN pf ELSE tpos_to END AS tpos_to, split, position_id, position_name, payee_id
+FROM j
+"""

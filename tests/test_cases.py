@@ -215,3 +215,26 @@ def test_credit_since_last_payment_matches_brute_force_on_one_busy_policy(spark)
                 if last is not None and last <= c["comp_date"] < day and c["position_id"] in (7, 8)]
         want[(txn_id, pos)] = float(sum(hits)) if hits else None
     assert got == want
+
+
+def test_previous_run_rows_end_where_the_next_run_starts(spark):
+    cols = ("run_key long, territory_name string, t_valid_from date, t_valid_to date, target string, "
+            "quota_from date, quota_to date, tpos_from date, tpos_to date, position_name string")
+    open_end = D(2200, 1, 1)
+    snap = spark.createDataFrame([
+        (1, "T", D(2023, 1, 1), open_end, "Revenue", D(2023, 1, 1), open_end, D(2023, 1, 1), open_end, "P"),
+        (2, "T", D(2023, 7, 1), open_end, "Revenue", D(2023, 7, 1), open_end, D(2023, 8, 1), open_end, "P"),
+        (3, "T", D(2024, 1, 1), open_end, "Revenue", D(2024, 1, 1), open_end, D(2024, 1, 1), open_end, "P"),
+        # run 1 of another target: its quota ends before the next run's quota starts, so it is kept
+        (1, "T", D(2023, 1, 1), open_end, "Profit", D(2023, 1, 1), D(2023, 6, 1), D(2023, 1, 1), open_end, "P"),
+        (2, "T", D(2023, 7, 1), open_end, "Profit", D(2023, 7, 1), open_end, D(2023, 7, 1), open_end, "P"),
+    ], cols)
+    got = {(r.run_key, r.target): (r.t_valid_to, r.quota_to, r.tpos_to)
+           for r in quotas.close_previous_versions(snap).collect()}
+    assert got == {
+        (1, "Revenue"): (D(2023, 7, 1), D(2023, 7, 1), D(2023, 8, 1)),
+        (2, "Revenue"): (D(2024, 1, 1), D(2024, 1, 1), D(2024, 1, 1)),
+        (3, "Revenue"): (open_end, open_end, open_end),
+        (1, "Profit"): (open_end, D(2023, 6, 1), open_end),
+        (2, "Profit"): (open_end, open_end, open_end),
+    }

@@ -22,6 +22,7 @@ CASES = [
     ("document_status", qt.run_document_status, sql.DOCUMENT_STATUS_SQL),
     ("batch_for_document", qt.run_batch_for_document, sql.BATCH_FOR_DOCUMENT_SQL),
     ("quota_statements", qt.run_quota_statements, sql.QUOTA_STATEMENTS_SQL),
+    ("close_previous_quota_versions", qt.run_close_previous_quota_versions, sql.CLOSE_PREVIOUS_QUOTA_VERSIONS_SQL),
 ]
 
 
