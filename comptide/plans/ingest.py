@@ -44,9 +44,15 @@ def last_payment_dates(payments: DataFrame, probes: DataFrame | None = None) ->
     points of ``probes`` (default: the payments themselves); no earlier
     payment gives null.
     """
-    pts = payments.filter(F.col("policy_no").isNotNull()).select("policy_no", "comp_date").distinct()
+    pts = payments.filter(F.col("policy_no").isNotNull()).select("policy_no", "comp_date")
+    probe_pts = None
+    if probes is not None:
+        # Only the probed policies' payment history is needed.
+        probe_pts = probes.filter(F.col("policy_no").isNotNull()).select("policy_no", "comp_date")
+        pts = pts.join(probe_pts.select("policy_no").distinct(), "policy_no", "left_semi")
+    pts = pts.distinct()
     events = pts.withColumn("paid_on", F.col("comp_date"))
-    probe_pts = pts if probes is None else probes.filter(F.col("policy_no").isNotNull()).select("policy_no", "comp_date")
+    probe_pts = pts if probe_pts is None else probe_pts
     return asof_nearest(probe_pts, events, ["policy_no"], "comp_date", "paid_on",
                         direction="backward", inclusive=False, out="last_payment_date")
 
@@ -93,14 +99,18 @@ def staged_max_id(stage: DataFrame) -> int:
     return int(v) if v is not None else 0
 
 
-def restage(stage: DataFrame, batch: str, new_rows: DataFrame) -> DataFrame:
-    """Next staging table: drop the batch and every row re-delivered in it, then insert.
+def restage_changes(stage: DataFrame, batch: str, new_rows: DataFrame):
+    """Change set of loading a batch: ``(inserted, superseded)``.
 
-    ``new_rows`` carries ``stage_seq``; new ids continue after the largest
-    stage_id that remains, so rerunning the same batch gives the same table.
+    ``inserted`` are the batch's new staging rows with their final ids;
+    ``superseded`` holds the ``stage_id`` of every row of other batches that
+    the batch re-delivers.  ``new_rows`` carries ``stage_seq``; new ids
+    continue after the largest stage_id that remains, so rerunning the same
+    batch gives the same ids.
     """
     keys = new_rows.select(*KEY).distinct()
     others = stage.filter(F.col("batch") != batch)
+    superseded = others.join(keys, null_safe_on(others, keys, KEY), "left_semi").select("stage_id")
     remaining = others.join(keys, null_safe_on(others, keys, KEY), "left_anti")
     top = staged_max_id(remaining)
     inserted = new_rows.withColumn("stage_id", (F.lit(top) + F.col("stage_seq")).cast("long"))
@@ -108,15 +118,34 @@ def restage(stage: DataFrame, batch: str, new_rows: DataFrame) -> DataFrame:
     for c in cols:
         if c not in inserted.columns:
             inserted = inserted.withColumn(c, F.lit(None).cast(stage.schema[c].dataType))
-    return remaining.unionByName(inserted.select(*cols))
+    return inserted.select(*cols), superseded
+
+
+def apply_restage(stage: DataFrame, batch: str, inserted: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Next staging table from a change set: drop the batch and superseded rows, then insert."""
+    kept = stage.filter(F.col("batch") != batch).join(superseded, "stage_id", "left_anti")
+    return kept.unionByName(inserted.select(*stage.columns))
+
+
+def restage(stage: DataFrame, batch: str, new_rows: DataFrame) -> DataFrame:
+    """Next staging table: drop the batch and every row re-delivered in it, then insert."""
+    inserted, superseded = restage_changes(stage, batch, new_rows)
+    return apply_restage(stage, batch, inserted, superseded)
+
 
+def inherit_payment_positions(stage: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
+    """Every distinct position credited on a strictly earlier sale of the payment's policy.
 
-def inherit_payment_positions(stage: DataFrame) -> DataFrame:
-    """Every distinct position credited on a strictly earlier sale of the payment's policy."""
-    first_sale = (stage.filter((F.col("event_type") == K.SALE) & F.col("policy_no").isNotNull()
-                               & F.col("position_name").isNotNull())
-                       .groupBy("policy_no", "position_name").agg(F.min("comp_date").alias("first_sale")))
+    With ``only_ids`` (a ``stage_id`` column) only those payments are
+    answered, and only their policies' sales are read.
+    """
     pays = payment_lines(stage).filter(F.col("policy_no").isNotNull()).select("stage_id", "policy_no", "comp_date")
+    sales = stage.filter((F.col("event_type") == K.SALE) & F.col("policy_no").isNotNull()
+                         & F.col("position_name").isNotNull())
+    if only_ids is not None:
+        pays = pays.join(only_ids.select("stage_id"), "stage_id", "left_semi")
+        sales = sales.join(pays.select("policy_no").distinct(), "policy_no", "left_semi")
+    first_sale = sales.groupBy("policy_no", "position_name").agg(F.min("comp_date").alias("first_sale"))
     return (pays.join(first_sale, "policy_no")
                 .filter(F.col("first_sale") < F.col("comp_date"))
                 .select("stage_id", "policy_no", "position_name", "first_sale"))
@@ -124,7 +153,7 @@ def inherit_payment_positions(stage: DataFrame) -> DataFrame:
 
 def stage_payment_assignments(stage: DataFrame, staged: DataFrame, batch: str) -> DataFrame:
     """Positions of each staged payment key, numbered 1..k by name."""
-    inherited = inherit_payment_positions(stage).select("stage_id", "position_name")
+    inherited = inherit_payment_positions(stage, staged.select("stage_id")).select("stage_id", "position_name")
     rows = staged.select("stage_id", *KEY).join(inherited, "stage_id").drop("stage_id").distinct()
     return (number_within(rows, KEY, ["position_name"], col="set_number")
             .withColumn("set_number", F.col("set_number").cast("int"))
@@ -257,7 +286,7 @@ def policy_premium_totals(txns: DataFrame) -> DataFrame:
 def unmatched_stage_lines(stage: DataFrame, txns: DataFrame) -> DataFrame:
     """Staged lines whose key and policy match no fact transaction (nulls equal)."""
     cols = KEY + ["policy_no"]
-    t = txns.select(*cols).distinct()
+    t = txns.select(*cols)
     s = stage.select("stage_id", *cols)
     return s.join(t, null_safe_on(s, t, cols), "left_anti").select("stage_id")
 
@@ -285,18 +314,21 @@ def run_inherit_payment_positions(spark, base: str) -> DataFrame:
 
 
 def run_stage_payment_batch(spark, base: str, batch: str = DEFAULT_BATCH, out: str | None = None) -> DataFrame:
-    """Stage one landing batch of payments and write the next staging table.
-
-    The landing batch is read with the declared staging schema.  The next
-    staging table (batch and re-delivered keys replaced, ids continuing
-    after the staged maximum) is written to ``out``; the staged batch rows
-    are returned.
+    """Stage one landing batch of payments and write its change set.
+
+    The landing batch is read with the declared staging schema.  Below
+    ``out`` the job writes the batch's new staging rows (ids continuing
+    after the staged maximum, under ``stage_lines/batch=<batch>``) and the
+    ids of re-delivered rows of other batches (``superseded``), so a load
+    costs a write of the batch's size; ``apply_restage`` gives the next
+    staging table.  The staged batch rows are returned.
     """
     stage = Tables(spark, base)["stage_lines"]
-    staged = stage_payment_batch(stage, batch)
     out = out or new_work_path(spark, "stage_payment_batch")
-    nxt = restage(stage, batch, staged.drop("stage_id"))
-    nxt.write.mode("overwrite").parquet(f"{out}/stage_lines")
+    staged = write_and_read(stage_payment_batch(stage, batch), f"{out}/staged")
+    inserted, superseded = restage_changes(stage, batch, staged.drop("stage_id"))
+    inserted.drop("batch").write.mode("overwrite").parquet(f"{out}/stage_lines/batch={batch}")
+    superseded.write.mode("overwrite").parquet(f"{out}/superseded")
     return staged.select(*STAGE_PAYMENT_COLUMNS)
 
 

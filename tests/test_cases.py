@@ -238,3 +238,17 @@ def test_previous_run_rows_end_where_the_next_run_starts(spark):
         (1, "Profit"): (open_end, D(2023, 6, 1), open_end),
         (2, "Profit"): (open_end, open_end, open_end),
     }
+
+
+def test_restage_change_set_gives_the_same_table_as_restaging(spark):
+    stage = make(spark, "stage_lines", [
+        _stage(1, PAY, D(2023, 1, 10), batch="B0", order_no="X"),
+        _stage(2, PAY, D(2023, 1, 11), batch="B0", order_no="W"),
+        _stage(5, PAY, D(2023, 2, 10), batch="B1", order_no="X"),      # re-delivers X of B0
+        _stage(6, PAY, D(2023, 2, 11), batch="B1", order_no="Y")])
+    new_rows = ingest.stage_payment_batch(stage, "B1").drop("stage_id")
+    inserted, superseded = ingest.restage_changes(stage, "B1", new_rows)
+    assert [r.stage_id for r in superseded.collect()] == [1]
+    key = lambda df: sorted((r.stage_id, r.order_no, r.batch) for r in df.collect())
+    assert key(ingest.apply_restage(stage, "B1", inserted, superseded)) == key(ingest.restage(stage, "B1", new_rows))
+    assert key(inserted) == [(3, "X", "B1"), (4, "Y", "B1")]
