@@ -519,7 +519,7 @@ def sync_quotas(t: Tables, out: str):
     cell) is marked failed with a message; the others are done.  Writes the
     snapshot and run tables below ``out`` and returns the run table.
     """
-    runs = register_quota_runs(t["territory_quotas"], t["periods"])
+    runs = quota_runs(t)
     pending = runs.filter(F.col("status") == K.STATUS_PENDING)
     rows, orig, mins, final = quota_chain(t)
     snap = (final.join(pending.select("run_key", "program_id"), "program_id")
@@ -542,17 +542,18 @@ def sync_quotas(t: Tables, out: str):
 
 # ----- jobs over a folder of tables -------------------------------------------------------------
 
-def _runs(t: Tables) -> DataFrame:
-    return register_quota_runs(t["territory_quotas"], t["periods"])
+def quota_runs(t: Tables) -> DataFrame:
+    """The numbered quota runs of these tables, built once and shared by the steps of a job."""
+    return t.derived("quota_runs", lambda x: register_quota_runs(x["territory_quotas"], x["periods"]))
 
 
 def _trace(t: Tables, rows: DataFrame | None = None) -> DataFrame:
     rows = rows if rows is not None else territory_quota_rows(t["territory_quotas"], t["positions"])
-    return trace_plan_documents(t["plan_documents"], t["periods"], _runs(t), rows)
+    return trace_plan_documents(t["plan_documents"], t["periods"], quota_runs(t), rows)
 
 
 def run_register_quota_runs(spark, base: str) -> DataFrame:
-    return _runs(Tables(spark, base))
+    return quota_runs(Tables(spark, base))
 
 
 def run_territory_quota_rows(spark, base: str) -> DataFrame:
@@ -600,7 +601,7 @@ def run_trace_plan_documents(spark, base: str) -> DataFrame:
 def _staged(t: Tables):
     rows, orig, mins, final = quota_chain(t)
     trace = _trace(t, rows)
-    return trace, final, stage_accepted_quotas(trace, final, _runs(t), t["periods"], t["positions"],
+    return trace, final, stage_accepted_quotas(trace, final, quota_runs(t), t["periods"], t["positions"],
                                                t["territory_quotas"])
 
 
@@ -624,25 +625,25 @@ def run_activate_quota_versions(spark, base: str, out: str | None = None) -> Dat
 def run_accept_quota_items(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     rows, orig, mins, final = quota_chain(t)
-    return accept_quota_items(_trace(t, rows), final, _runs(t))
+    return accept_quota_items(_trace(t, rows), final, quota_runs(t))
 
 
 def run_latest_quota_snapshot(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     rows, orig, mins, final = quota_chain(t)
-    return latest_quota_snapshot(_trace(t, rows), final, _runs(t))
+    return latest_quota_snapshot(_trace(t, rows), final, quota_runs(t))
 
 
 def run_changed_quotas(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     trace, final, staged = _staged(t)
-    in_force = quotas_in_force(trace, final, _runs(t), t["periods"], t["positions"], t["territory_quotas"])
+    in_force = quotas_in_force(trace, final, quota_runs(t), t["periods"], t["positions"], t["territory_quotas"])
     return changed_quotas(staged, in_force)
 
 
 def run_close_previous_quota_versions(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return close_previous_versions(versioned_quota_rows(_runs(t), t["territory_quotas"], t["positions"]))
+    return close_previous_versions(versioned_quota_rows(quota_runs(t), t["territory_quotas"], t["positions"]))
 
 
 def run_quota_breakdown(spark, base: str) -> DataFrame:

@@ -31,6 +31,17 @@ class Tables:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from these tables, built once per ``Tables`` and reused.
+
+        For small derived sets (such as numbered quota runs) that several
+        steps of one job read; ``build`` takes this ``Tables``.
+        """
+        key = f"derived:{name}"
+        if key not in self._cache:
+            self._cache[key] = build(self)
+        return self._cache[key]
+
     def scan(self, name: str, *columns: str) -> DataFrame:
         """Projected read of one table (``scan_table``)."""
         df = self[name]
