@@ -117,3 +117,22 @@ SELECT t.txn_id, t.event_type, t.policy_no FROM txns t
 WHERE t.event_type <> 'SC-DK-002-004'
   AND NOT EXISTS (SELECT 1 FROM assignments a WHERE a.txn_id = t.txn_id)
 """
+
+
+def _month_rows(month: str) -> str:
+    """Decrease clawback rows of one month, with the month's id and start."""
+    body = DECREASE_CLAWBACK_BASE_SQL.replace("September 2023", month)
+    return f"""SELECT r.*, m.period_id, m.start_date FROM ({body}) r,
+        (SELECT period_id, start_date FROM periods WHERE name = '{month}' AND period_type = 'month'
+           AND remove_date = DATE '2200-01-01') m"""
+
+
+CLAWBACK_EXPOSURE_BY_MANAGER_SQL = f"""
+WITH r AS ({_month_rows("July 2023")} UNION ALL {_month_rows("August 2023")} UNION ALL {_month_rows("September 2023")})
+SELECT v.manager_id, r.period_id, CAST(sum(r.clawback_base) AS DECIMAL(25,10)) AS base,
+       count(DISTINCT r.txn_id) AS decreases
+FROM r JOIN positions v ON v.position_id = r.position_id AND v.remove_date = DATE '2200-01-01'
+     AND v.valid_from <= r.start_date AND r.start_date < v.valid_to
+WHERE v.manager_id IS NOT NULL
+GROUP BY v.manager_id, r.period_id
+"""
