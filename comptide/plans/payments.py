@@ -16,11 +16,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
-from comptide.operators.asof import asof_nearest
 from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
-from comptide.session import new_work_path
+from comptide.session import ensure_checkpoint_dir, new_work_path
 from comptide.sources.sinks import write_and_read
 from comptide.sources.tables import Tables
 
@@ -116,13 +115,18 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
     sum is null when no credit counts.
 
     Only the worklist's policies are read.  Credits are summed per policy,
-    worklist position and day, and a running total per policy and worklist
-    position turns each payment's date range into the difference of two
-    as-of lookups, so a policy with many payments and many credit days is
-    never expanded into payment x day pairs.
+    worklist position and day; one window pass per policy and worklist
+    position keeps a running total over those days and reads it at each
+    payment's two range ends, so a policy with many payments and many credit
+    days is never expanded into payment x day pairs.
     """
-    w = worklist.select("txn_id", "position_id", "policy_no", "comp_date", "last_payment_date")
-    pols = w.select(F.col("policy_no").alias("_pol")).where(F.col("_pol").isNotNull()).distinct()
+    ensure_checkpoint_dir(worklist.sparkSession)
+    # One month of payment lines, read by several steps below: stored once.
+    w = worklist.select("txn_id", "position_id", "policy_no", "comp_date", "last_payment_date").checkpoint(eager=True)
+    # Worklist rows that can have credit: a policy and a non-empty [last payment, payment) range.
+    ok = w.filter(F.col("policy_no").isNotNull() & F.col("last_payment_date").isNotNull()
+                  & (F.col("last_payment_date") < F.col("comp_date")))
+    pols = ok.select(F.col("policy_no").alias("_pol")).distinct()
     src = (txns.filter(F.col("event_type").isin(K.SALE, K.SUMMARY))
                .select("txn_id", F.col("policy_no").alias("_pol"))
                .join(pols, "_pol", "left_semi"))
@@ -138,34 +142,34 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
                  .select(F.col("position_id").alias("_wpos"), "_cper", "payee_id").distinct())
     held = held_positions(positions).withColumnRenamed("held_position_id", "_cpos")
     allowed = payee_in.join(held, "payee_id").select("_wpos", "_cper", "_cpos").distinct()
-    needed = w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos")).distinct()
+    needed = ok.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos")).distinct()
     usable = (daily.join(allowed, ["_cper", "_cpos"])
                    .join(needed, ["_pol", "_wpos"], "left_semi")
-                   .groupBy("_pol", "_wpos", "_cdate")
+                   .groupBy("_pol", "_wpos", F.col("_cdate").alias("_t"))
                    .agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n")))
-    upto = Window.partitionBy("_pol", "_wpos").orderBy("_cdate").rowsBetween(Window.unboundedPreceding, 0)
-    running = usable.select("_pol", "_wpos", F.col("_cdate").alias("_t"),
-                            F.struct(F.sum("_v").over(upto).alias("v"), F.sum("_n").over(upto).alias("n")).alias("_cum"))
-    probes = (w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos"),
-                       F.col("comp_date").alias("_t"))
-               .unionByName(w.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos"),
-                                     F.col("last_payment_date").alias("_t")))
-               .where(F.col("_pol").isNotNull() & F.col("_t").isNotNull()))
-    before = asof_nearest(probes, running, ["_pol", "_wpos"], "_t", "_cum", direction="backward",
-                          inclusive=False, out="_before")
-    at_pay = before.select("_pol", "_wpos", F.col("_t").alias("comp_date"), F.col("_before").alias("_to"))
-    at_last = before.select("_pol", "_wpos", F.col("_t").alias("last_payment_date"), F.col("_before").alias("_from"))
-    j = (w.join(at_pay, (w.policy_no == at_pay._pol) & (w.position_id == at_pay._wpos)
-                & (w.comp_date == at_pay.comp_date), "left")
-          .drop("_pol", "_wpos").drop(at_pay.comp_date)
-          .join(at_last, (w.policy_no == at_last._pol) & (w.position_id == at_last._wpos)
-                & (w.last_payment_date == at_last.last_payment_date), "left")
-          .drop("_pol", "_wpos").drop(at_last.last_payment_date))
-    n = F.coalesce(F.col("_to.n"), F.lit(0)) - F.coalesce(F.col("_from.n"), F.lit(0))
-    total = F.coalesce(F.col("_to.v"), F.lit(0)) - F.coalesce(F.col("_from.v"), F.lit(0))
-    credit = F.when(F.col("last_payment_date").isNull() | (F.col("last_payment_date") >= F.col("comp_date"))
-                    | (n <= 0), F.lit(None)).otherwise(total)
-    return j.select("txn_id", "position_id", credit.cast(MONEY).alias("credit"))
+    # Each worklist row probes the running totals twice: at its payment date (+) and at its last
+    # payment date (-).  A probe sorts before credits of its own day, so the running total at a
+    # probe covers the days strictly before it; the signed sum of both probes is the range total.
+    probe = lambda t, sign: ok.select("txn_id", "position_id", F.col("policy_no").alias("_pol"),
+                                      F.col("position_id").alias("_wpos"), F.col(t).alias("_t"),
+                                      F.lit(sign).alias("_sign"))
+    probes = probe("comp_date", 1).unionByName(probe("last_payment_date", -1))
+    events = usable.select(F.lit(None).cast("long").alias("txn_id"), F.lit(None).cast("long").alias("position_id"),
+                           "_pol", "_wpos", "_t", F.lit(0).alias("_sign"), "_v", "_n")
+    both = probes.withColumn("_v", F.lit(0).cast(events.schema["_v"].dataType)) \
+                 .withColumn("_n", F.lit(0).cast("long")).unionByName(events)
+    upto = (Window.partitionBy("_pol", "_wpos").orderBy("_t", F.abs("_sign").desc())
+                  .rowsBetween(Window.unboundedPreceding, 0))
+    running = (both.withColumn("_cv", F.sum("_v").over(upto)).withColumn("_cn", F.sum("_n").over(upto))
+                   .filter(F.col("_sign") != 0))
+    per_row = running.groupBy("txn_id", "position_id").agg(
+        F.sum(F.when(F.col("_sign") > 0, F.col("_cv")).otherwise(-F.col("_cv"))).alias("_total"),
+        F.sum(F.col("_cn") * F.col("_sign")).alias("_count"))
+    credited = per_row.select("txn_id", "position_id",
+                              F.when(F.col("_count") > 0, F.col("_total")).cast(MONEY).alias("credit"))
+    without = w.join(ok.select("txn_id", "position_id"), ["txn_id", "position_id"], "left_anti") \
+               .select("txn_id", "position_id", F.lit(None).cast(MONEY).alias("credit"))
+    return credited.unionByName(without)
 
 
 def apply_payment_credit(assignments: DataFrame, txns: DataFrame, credit: DataFrame, period: Period) -> DataFrame:
