@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
+from comptide.operators.asof import running_totals_before
 from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
@@ -147,21 +148,14 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
                    .join(needed, ["_pol", "_wpos"], "left_semi")
                    .groupBy("_pol", "_wpos", F.col("_cdate").alias("_t"))
                    .agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n")))
-    # Each worklist row probes the running totals twice: at its payment date (+) and at its last
-    # payment date (-).  A probe sorts before credits of its own day, so the running total at a
-    # probe covers the days strictly before it; the signed sum of both probes is the range total.
+    # Each worklist row reads the running totals twice: at its payment date (+) and at its last
+    # payment date (-); the signed sum of both readings is the total of its range.
     probe = lambda t, sign: ok.select("txn_id", "position_id", F.col("policy_no").alias("_pol"),
                                       F.col("position_id").alias("_wpos"), F.col(t).alias("_t"),
                                       F.lit(sign).alias("_sign"))
     probes = probe("comp_date", 1).unionByName(probe("last_payment_date", -1))
-    events = usable.select(F.lit(None).cast("long").alias("txn_id"), F.lit(None).cast("long").alias("position_id"),
-                           "_pol", "_wpos", "_t", F.lit(0).alias("_sign"), "_v", "_n")
-    both = probes.withColumn("_v", F.lit(0).cast(events.schema["_v"].dataType)) \
-                 .withColumn("_n", F.lit(0).cast("long")).unionByName(events)
-    upto = (Window.partitionBy("_pol", "_wpos").orderBy("_t", F.abs("_sign").desc())
-                  .rowsBetween(Window.unboundedPreceding, 0))
-    running = (both.withColumn("_cv", F.sum("_v").over(upto)).withColumn("_cn", F.sum("_n").over(upto))
-                   .filter(F.col("_sign") != 0))
+    running = (running_totals_before(probes, usable, ["_pol", "_wpos"], "_t", ["_v", "_n"])
+                   .withColumnsRenamed({"_v": "_cv", "_n": "_cn"}))
     per_row = running.groupBy("txn_id", "position_id").agg(
         F.sum(F.when(F.col("_sign") > 0, F.col("_cv")).otherwise(-F.col("_cv"))).alias("_total"),
         F.sum(F.col("_cn") * F.col("_sign")).alias("_count"))

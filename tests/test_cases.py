@@ -252,3 +252,20 @@ def test_restage_change_set_gives_the_same_table_as_restaging(spark):
     key = lambda df: sorted((r.stage_id, r.order_no, r.batch) for r in df.collect())
     assert key(ingest.apply_restage(stage, "B1", inserted, superseded)) == key(ingest.restage(stage, "B1", new_rows))
     assert key(inserted) == [(3, "X", "B1"), (4, "Y", "B1")]
+
+
+def test_running_totals_before_split_hot_groups_match_brute_force(spark):
+    # One hot key with many probes is split into several salts; a second key stays whole.
+    from comptide.operators.asof import running_totals_before
+    import random
+    rnd = random.Random(3)
+    events = [("H", D(2023, 1, 1) + dt.timedelta(days=d), float(rnd.randrange(1, 9))) for d in range(0, 60, 3)]
+    events += [("C", D(2023, 1, 10), 5.0)]
+    probes = [(i, "H", D(2023, 1, 1) + dt.timedelta(days=rnd.randrange(0, 70))) for i in range(40)]
+    probes += [(100, "C", D(2023, 1, 10)), (101, "C", D(2023, 1, 11)), (102, "Z", D(2023, 1, 11))]
+    ev = spark.createDataFrame(events, "k string, t date, v double")
+    pr = spark.createDataFrame(probes, "id long, k string, t date")
+    for bound in (1_000_000, 7):
+        got = {r.id: r.v for r in running_totals_before(pr, ev, ["k"], "t", ["v"], max_group_rows=bound).collect()}
+        want = {i: sum(v for k2, t2, v in events if k2 == k and t2 < t) for i, k, t in probes}
+        assert got == want
