@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from comptide.functions.text import norm_key
+from comptide.functions.text import norm_key, replace_all
 from comptide.session import new_work_path
 from comptide.sources.sinks import JSON_TIME_OPTIONS, export_json
 from comptide.sources.tables import Tables
@@ -87,49 +87,74 @@ def quote_attribute_rows(lines: DataFrame) -> DataFrame:
                     "value")
 
 
-def _heading(c1: Column, c2: Column) -> Column:
-    """Heading text: brand, level-3 category, name and remarks, by category rules.
+# Notation codes used in quote texts and the characters they print as:
+# squared, cubed, trade mark, degrees Celsius.
+SPECIAL_CHARACTERS = {"^2": "\u00b2", "^3": "\u00b3", "^TM": "\u2122", "^OC": "\u00b0C"}
 
-    Air receivers drop the brand; parts and services also drop the category;
-    placeholder articles show only their name.
-    """
-    placeholder = F.col("product_name").isin(MAIN_PLACEHOLDER, CHILD_PLACEHOLDER)
-    drop_brand = c2 == LOCAL_LEVEL2
-    drop_category = drop_brand | c1.isin("PARTS", LOCAL_LEVEL1)
-    brand = F.when(drop_brand, F.lit(None)).otherwise(F.col("brand"))
-    category = F.when(drop_category, F.lit(None)).otherwise(F.col("category_l3"))
-    full = F.concat_ws(" ", brand, category, F.col("product_name"), F.col("remarks"))
-    return F.when(placeholder, F.col("product_name")).otherwise(full)
+
+def display_name() -> Column:
+    """Name shown for a main item: a placeholder's description, else the
+    customer's description when not blank, else the product name."""
+    customer = F.trim(F.col("customer_description"))
+    return (F.when(F.col("product_name") == MAIN_PLACEHOLDER, F.col("description"))
+             .when(F.coalesce(customer != "", F.lit(False)), customer)
+             .otherwise(F.col("product_name")))
 
 
-def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES) -> DataFrame:
-    """Technical blocks per quote: one per distinct part, placeholders repeated.
+def _heading() -> Column:
+    """Heading of a technical block, lines joined by newlines.
 
-    Each block has a heading row, one row per listed attribute (the first
-    ``max_attributes``, last value wins), the placeholder's own name-value
-    rows, and a closing spacer.  Blocks are numbered per quote in item order.
+    Air receivers show the level-3 category and the name (no brand); other
+    placeholders show only the name; parts and services show the name; all
+    others show brand and level-3 category, then the name.  Non-blank remarks
+    follow as a last line, except for placeholders.
     """
-    q = quote_lines(lines)
-    placeholder = F.col("product_name").isin(MAIN_PLACEHOLDER, CHILD_PLACEHOLDER)
-    q = q.withColumn("_part", F.when(placeholder, F.concat(F.lit("#"), F.col("item_order").cast("string")))
-                                .otherwise(F.col("part_no")))
-    first = q.groupBy("quote_id", "_part").agg(F.min_by(F.struct(*q.columns), "item_order").alias("r")) \
-             .select("r.*")
-    w = Window.partitionBy("quote_id").orderBy("item_order")
-    blocks = first.withColumn("block", F.row_number().over(w).cast("int"))
     c1, c2 = norm_key("category_l1"), norm_key("category_l2")
-    heading = blocks.select("quote_id", "block", F.lit(0).alias("line_no"), F.lit("heading").alias("kind"),
-                            F.lit(None).cast("string").alias("name"), _heading(c1, c2).alias("value"))
+    name = display_name()
+    remarks = F.when(F.trim(F.col("remarks")) != "", F.col("remarks"))
+    text = (F.when(c2 == LOCAL_LEVEL2, F.concat_ws("\n", F.col("category_l3"), name, remarks))
+             .when(F.col("product_name") == MAIN_PLACEHOLDER, F.concat_ws("\n", name))
+             .when(c1.isin("PARTS", LOCAL_LEVEL1), F.concat_ws("\n", name, remarks))
+             .otherwise(F.concat_ws("\n", F.concat_ws(" ", F.col("brand"), F.col("category_l3")), name, remarks)))
+    return replace_all(text, SPECIAL_CHARACTERS)
+
+
+def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES, local_parts=None,
+                   sales_org=None, channel=None) -> DataFrame:
+    """Technical blocks per quote and pricing route, one per distinct main part.
+
+    Only main items get blocks; a part already shown in the quote and route
+    is skipped, while placeholder articles repeat.  Each block has a heading
+    row, one row per listed attribute of the item (the first
+    ``max_attributes``, last value wins), a placeholder's own name-value rows
+    instead of attributes, and a closing spacer.  Blocks are numbered per
+    quote and route in item order; notation codes print as their characters.
+    """
+    routed = route_quote_items(lines, local_parts, sales_org, channel)
+    placeholder = F.col("product_name") == MAIN_PLACEHOLDER
+    mains = (routed.filter(F.col("is_main"))
+                   .withColumn("_part", F.when(placeholder, F.concat(F.lit("#"), F.col("item_order").cast("string")))
+                                         .otherwise(F.col("part_no"))))
+    first = (mains.groupBy("quote_id", "route", "_part")
+                  .agg(F.min_by(F.struct(*mains.columns), "item_order").alias("r"))
+                  .select("r.*"))
+    w = Window.partitionBy("quote_id", "route").orderBy("item_order")
+    blocks = first.withColumn("block", F.row_number().over(w).cast("int"))
+    keys = ["quote_id", "route", "block"]
+    heading = blocks.select(*keys, F.lit(0).alias("line_no"), F.lit("heading").alias("kind"),
+                            F.lit(None).cast("string").alias("name"), _heading().alias("value"))
     attrs = (blocks.filter(~placeholder)
-                   .select("quote_id", "block", F.posexplode("attributes").alias("_p", "_a"))
+                   .select(*keys, F.posexplode("attributes").alias("_p", "_a"))
                    .filter(F.col("_p") < max_attributes)
-                   .select("quote_id", "block", (F.col("_p") + 1).alias("line_no"), F.lit("attribute").alias("kind"),
-                           F.col("_a.name").alias("name"), F.element_at(F.col("_a.values"), -1).alias("value")))
+                   .select(*keys, (F.col("_p") + 1).alias("line_no"), F.lit("attribute").alias("kind"),
+                           replace_all(F.col("_a.name"), SPECIAL_CHARACTERS).alias("name"),
+                           replace_all(F.try_element_at(F.col("_a.values"), F.lit(-1)), SPECIAL_CHARACTERS)
+                           .alias("value")))
     own = (blocks.filter(placeholder)
-                 .select("quote_id", "block", F.posexplode("own_rows").alias("_p", "_o"))
-                 .select("quote_id", "block", (F.col("_p") + 1).alias("line_no"), F.lit("own").alias("kind"),
-                         F.col("_o.name").alias("name"), F.col("_o.value").alias("value")))
-    spacer = blocks.select("quote_id", "block", F.lit(10_000).alias("line_no"), F.lit("spacer").alias("kind"),
+                 .select(*keys, F.posexplode("own_rows").alias("_p", "_o"))
+                 .select(*keys, (F.col("_p") + 1).alias("line_no"), F.lit("own").alias("kind"),
+                         replace_all(F.col("_o.name"), SPECIAL_CHARACTERS).alias("name"), F.col("_o.value").alias("value")))
+    spacer = blocks.select(*keys, F.lit(10_000).alias("line_no"), F.lit("spacer").alias("kind"),
                            F.lit(None).cast("string").alias("name"), F.lit("").alias("value"))
     out = heading.unionByName(attrs).unionByName(own).unionByName(spacer)
     return out.withColumn("line_no", F.col("line_no").cast("int"))
