@@ -247,8 +247,10 @@ def attainment(credits: DataFrame) -> DataFrame:
 
 
 def commission_rates(credits: DataFrame) -> DataFrame:
-    """Distinct incentive name, attainment and rate per position and period."""
-    return incentives(credits).select("position_id", "period_id", "name", "attainment", "rate").distinct()
+    """Distinct incentive name (upper case), attainment to two places and rate per position and period."""
+    return incentives(credits).select(
+        "position_id", "period_id", F.upper("name").alias("name"),
+        F.bround("attainment", 2).cast("decimal(25,2)").alias("attainment"), "rate").distinct()
 
 
 # ----- jobs over a folder of tables -------------------------------------------------------------

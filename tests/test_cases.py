@@ -269,3 +269,20 @@ def test_running_totals_before_split_hot_groups_match_brute_force(spark):
         got = {r.id: r.v for r in running_totals_before(pr, ev, ["k"], "t", ["v"], max_group_rows=bound).collect()}
         want = {i: sum(v for k2, t2, v in events if k2 == k and t2 < t) for i, k, t in probes}
         assert got == want
+
+
+def test_attainment_and_rates_per_incentive(spark):
+    # Made-up credits: two incentives of one position and period, one name in mixed case and padded.
+    credits = make(spark, "credits", [
+        dict(credit_id=1, txn_id=1, order_no="O1", position_id=7, period_id=1, name="Revenue bonus",
+             value=30, comp_date=D(2023, 1, 5), contribution=12.345),
+        dict(credit_id=2, txn_id=2, order_no="O2", position_id=7, period_id=1, name="Revenue bonus",
+             value=10, comp_date=D(2023, 1, 6), contribution=7.655),
+        dict(credit_id=3, txn_id=3, order_no="O3", position_id=7, period_id=1, name=" signings Kicker",
+             value=5, comp_date=D(2023, 1, 7), contribution=None)])
+    att = sorted((r.incentive, None if r.attainment is None else float(r.attainment))
+                 for r in lineage.attainment(credits).collect())
+    assert att == [("REVENUE", 20.0), ("SIGNINGS", None)]
+    rates = sorted((r.name, None if r.attainment is None else float(r.attainment),
+                    None if r.rate is None else float(r.rate)) for r in lineage.commission_rates(credits).collect())
+    assert rates == [(" SIGNINGS KICKER", None, None), ("REVENUE BONUS", 20.0, 2.0)]
