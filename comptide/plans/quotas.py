@@ -416,8 +416,8 @@ def latest_quota_snapshot(trace: DataFrame, final: DataFrame, runs: DataFrame) -
 
 
 def changed_quotas(staged: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Staged rows whose (position, quota, window, value) differs from the quotas in force."""
-    cols = ["position_name", "quota_name", "valid_from", "valid_to", "value"]
+    """Staged rows whose (position, quota, window, value, unit) differs from the quotas in force."""
+    cols = ["position_name", "quota_name", "valid_from", "valid_to", "value", "unit"]
     return difference(staged, in_force.select(*cols), cols)
 
 
@@ -433,7 +433,7 @@ def quotas_in_force(trace: DataFrame, final: DataFrame, runs: DataFrame, periods
                   .join(names, ["program_id", "position_id"], "left")
                   .join(bounded_broadcast(halves, MAX_PROGRAMS), "half_name")
                   .select("position_name", "quota_name", F.col("half_start").alias("valid_from"),
-                          F.col("half_end").alias("valid_to"), F.col("final").alias("value")))
+                          F.col("half_end").alias("valid_to"), F.col("final").alias("value"), "unit"))
 
 
 # ----- reports --------------------------------------------------------------------------------

@@ -286,3 +286,21 @@ def test_attainment_and_rates_per_incentive(spark):
     rates = sorted((r.name, None if r.attainment is None else float(r.attainment),
                     None if r.rate is None else float(r.rate)) for r in lineage.commission_rates(credits).collect())
     assert rates == [(" SIGNINGS KICKER", None, None), ("REVENUE BONUS", 20.0, 2.0)]
+
+
+def test_changed_quotas_compare_value_unit_and_window_null_safely(spark):
+    cols = "position_name string, quota_name string, valid_from date, valid_to date, value double, unit string"
+    h1, h2 = D(2024, 1, 1), D(2024, 7, 1)
+    staged = spark.createDataFrame([
+        ("P", "Q_Revenue_Final", h1, h2, 10.0, "EUR"),     # same as in force: not staged
+        ("P", "Q_Profit_Final", h1, h2, 11.0, "EUR"),      # value changed
+        ("P", "Q_Signings_Final", h1, h2, 12.0, "USD"),    # unit changed
+        ("Q", "Q_Revenue_Final", h1, h2, None, "EUR"),     # null value equal to null value: not staged
+        ("R", "Q_Revenue_Final", h1, h2, 5.0, "EUR"),      # nothing in force
+    ], cols)
+    in_force = spark.createDataFrame([
+        ("P", "Q_Revenue_Final", h1, h2, 10.0, "EUR"), ("P", "Q_Profit_Final", h1, h2, 9.0, "EUR"),
+        ("P", "Q_Signings_Final", h1, h2, 12.0, "EUR"), ("Q", "Q_Revenue_Final", h1, h2, None, "EUR"),
+    ], cols)
+    got = sorted((r.position_name, r.quota_name) for r in quotas.changed_quotas(staged, in_force).collect())
+    assert got == [("P", "Q_Profit_Final"), ("P", "Q_Signings_Final"), ("R", "Q_Revenue_Final")]
