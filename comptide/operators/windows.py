@@ -90,6 +90,7 @@ def dense_ids(df: DataFrame, order, start=0, id_col: str = "seq", partitions: in
         F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     start_col = start if isinstance(start, Column) else F.lit(start)
+    # One offset row per partition: the broadcast is bounded by the partition count.
     return (ordered.join(F.broadcast(offsets.select("_part", "_offset")), "_part")
                    .withColumn(id_col, (start_col + F.col("_offset") + F.col("_local") + 1).cast("long"))
                    .drop("_part", "_local", "_offset"))

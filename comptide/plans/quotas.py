@@ -100,6 +100,7 @@ def scope_quota_run(rows: DataFrame, territory_quotas: DataFrame, filters) -> Da
     if not filters:
         return rows
     spark = rows.sparkSession
+    # The filter values are the run's own parameter list, so broadcasting them is bounded by it.
     values = spark.createDataFrame([(v,) for _, v in filters], "filter_value string")
     if any(c == "TERRITORY" for c, _ in filters):
         paths = rows.join(territory_quotas.select("tq_id", "territory_path"), "tq_id")
