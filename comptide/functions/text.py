@@ -16,8 +16,9 @@ def norm_key(col) -> Column:
 
 
 def before_first(col, sep: str) -> Column:
-    """Text before the first ``sep``; the whole text when ``sep`` is absent."""
-    return F.substring_index(_c(col), sep, 1)
+    """Text before the first ``sep``; empty when ``sep`` is absent (not the whole text)."""
+    c = _c(col)
+    return F.when(F.instr(c, sep) > 0, F.substring_index(c, sep, 1)).when(c.isNotNull(), F.lit(""))
 
 
 def last_token(col, sep: str) -> Column:

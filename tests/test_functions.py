@@ -43,3 +43,17 @@ def test_drop_incomplete_and_newest_with_ties(spark):
     assert drop_incomplete(rows, ["k"]).count() == 4
     got = sorted(r.v for r in latest_with_ties(drop_incomplete(rows, ["k"]), ["k"], "run").collect())
     assert got == ["b", "c", "d"]
+
+
+def test_text_helpers(spark):
+    from comptide.functions.text import (before_first, capitalize_first, first_word, html_escape, last_token,
+                                         norm_key, two_places)
+    df = spark.createDataFrame([("PL-0001-SUM", " revenue bonus ", "a<b & \"c\"", 2.345), ("NOSEP", "x", None, None),
+                                (None, None, None, -1.005)], "t string, n string, h string, v double")
+    rows = df.select(before_first("t", "-").alias("b"), last_token("t", "-").alias("l"), first_word("n").alias("w"),
+                     capitalize_first("n").alias("c"), norm_key("n").alias("k"), html_escape("h").alias("e"),
+                     two_places("v").alias("p")).collect()
+    assert [tuple(r) for r in rows] == [
+        ("PL", "SUM", "revenue", " revenue bonus ", "REVENUE BONUS", "a&lt;b &amp; &quot;c&quot;", "2.35"),
+        ("", "NOSEP", "x", "X", "X", None, None),
+        (None, None, None, None, None, None, "-1.01")]
