@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from comptide.operators.sizing import bounded_broadcast
 from comptide.operators.temporal import is_live, overlaps
 
-# Bound on run x territory x position rows for the broadcast side.
-MAX_TERRITORY_POSITIONS = 2_000_000
+# Bound on run x territory x position rows for the broadcast side (about 100 bytes a row, so
+# at most about 50 MB is shipped to each executor).
+MAX_TERRITORY_POSITIONS = 500_000
 
 
 def territories(territory_quotas: DataFrame) -> DataFrame:
