@@ -327,8 +327,8 @@ def run_stage_payment_batch(spark, base: str, batch: str = DEFAULT_BATCH, out: s
     out = out or new_work_path(spark, "stage_payment_batch")
     staged = write_and_read(stage_payment_batch(stage, batch), f"{out}/staged")
     inserted, superseded = restage_changes(stage, batch, staged.drop("stage_id"))
-    inserted.drop("batch").write.mode("overwrite").parquet(f"{out}/stage_lines/batch={batch}")
-    superseded.write.mode("overwrite").parquet(f"{out}/superseded")
+    inserted.drop("batch").write.parquet(f"{out}/stage_lines/batch={batch}")
+    superseded.write.parquet(f"{out}/superseded")
     return staged.select(*STAGE_PAYMENT_COLUMNS)
 
 

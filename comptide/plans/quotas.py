@@ -281,15 +281,42 @@ def _modified_ms(spark, path: str):
     return latest
 
 
+def _committed_builds(spark, cache_path: str) -> list[tuple[int, str]]:
+    """(source time, path) of every completed build below ``cache_path``."""
+    jvm = spark._jvm
+    root = jvm.org.apache.hadoop.fs.Path(cache_path)
+    fs = root.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    builds = []
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith("build=") \
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            builds.append((int(name[len("build="):].split("-", 1)[0]), st.getPath().toString()))
+    return builds
+
+
 def cached_minimum_grid(spark, source_path: str, cache_path: str) -> DataFrame:
-    """The lookup grid, rebuilt only when the source is newer than the cached copy."""
+    """The lookup grid, rebuilt only when the source changed after the newest cached build.
+
+    Each build goes to its own new folder below ``cache_path``, named after
+    the source's modification time, so an earlier build is never removed;
+    the newest build that is at least as new as the source is read.
+    """
+    import uuid
+
     src_time = _modified_ms(spark, source_path)
-    cache_time = _modified_ms(spark, cache_path)
-    if cache_time is None or src_time is None or src_time >= cache_time:
-        from comptide.sources.schemas import SCHEMAS
-        source = spark.read.schema(SCHEMAS["quota_minimums"]).parquet(source_path)
-        minimum_lookup_grid(source).write.mode("overwrite").parquet(cache_path)
-    return spark.read.parquet(cache_path)
+    if src_time is None:
+        raise FileNotFoundError(source_path)
+    fresh = [b for b in _committed_builds(spark, cache_path) if b[0] >= src_time]
+    if fresh:
+        return spark.read.parquet(max(fresh)[1])
+    from comptide.sources.schemas import SCHEMAS
+    source = spark.read.schema(SCHEMAS["quota_minimums"]).parquet(source_path)
+    path = f"{cache_path}/build={src_time}-{uuid.uuid4().hex[:12]}"
+    minimum_lookup_grid(source).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 # ----- plan documents and versions -------------------------------------------------------------
@@ -612,7 +639,7 @@ def run_stage_accepted_quotas(spark, base: str, out: str | None = None) -> DataF
     trace, final, staged = _staged(t)
     out = out or new_work_path(spark, "stage_accepted_quotas")
     staged = write_and_read(staged, f"{out}/stage_quotas")
-    mark_trace_done(trace, staged).write.mode("overwrite").parquet(f"{out}/trace")
+    mark_trace_done(trace, staged).write.parquet(f"{out}/trace")
     return staged
 
 

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_and_read(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` and return the table as stored."""
+def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
+    """Write ``df`` to a new ``path`` and return the table as stored.
+
+    The path must not exist yet: jobs write below fresh folders and never
+    replace data they did not create.
+    """
     df.write.mode(mode).format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
 
 
 def materialize(df: DataFrame, path: str, append: bool = False, partition_by=()) -> None:
-    """Create a table from a query, or append to it."""
-    w = df.write.mode("append" if append else "overwrite")
+    """Create a table from a query (the path must be new), or append to it."""
+    w = df.write.mode("append" if append else "errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
@@ -27,5 +31,5 @@ JSON_TIME_OPTIONS = {
 
 
 def export_json(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row, replacing earlier output in ``path``."""
-    df.write.mode("overwrite").options(**JSON_TIME_OPTIONS).json(path)
+    """Write one JSON object per row to a new folder ``path``."""
+    df.write.mode("errorifexists").options(**JSON_TIME_OPTIONS).json(path)

@@ -10,14 +10,18 @@ the newest base with the later epochs, keeping the row with the greatest
 
 A micro-batch therefore costs a write of its own size, and the whole table
 is rewritten only once per ``compact_every`` batches, however the keys of a
-batch are spread.  Writing an epoch or a base again from the same inputs
-gives the same contents, so replaying a micro-batch after a failure neither
-loses nor repeats rows.  Folders older than the newest base are no longer
-read; a retention job may remove them.
+batch are spread.  Every write goes to a new ``attempt=<id>`` folder below
+its epoch or base and nothing is ever deleted; writing an epoch or a base
+again from the same inputs gives the same rows, and a read takes one
+completed attempt of each, so replaying a micro-batch after a failure
+neither loses nor repeats rows.  Folders older than the newest base are no
+longer read; a retention job may remove them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,29 +34,48 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
+def _attempts(spark: SparkSession, folder) -> list[str]:
+    """Paths of the completed attempts below one epoch or base folder, by name."""
+    jvm = spark._jvm
+    p, fs = _fs(spark, folder)
+    done = []
+    for st in fs.listStatus(p):
+        if st.isDirectory() and st.getPath().getName().startswith("attempt=") \
+                and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            done.append(st.getPath().toString())
+    return sorted(done)
+
+
 def committed(spark: SparkSession, root: str, kind: str) -> list[int]:
-    """Numbers of the ``kind`` folders (``epoch`` or ``base``) whose write completed, ascending."""
+    """Numbers of the ``kind`` folders (``epoch`` or ``base``) with a completed attempt, ascending."""
+    return sorted(committed_paths(spark, root, kind))
+
+
+def committed_paths(spark: SparkSession, root: str, kind: str) -> dict[int, str]:
+    """For each completed ``kind`` folder, the path of its first completed attempt."""
     p, fs = _fs(spark, root)
     if not fs.exists(p):
-        return []
-    out = []
+        return {}
+    out = {}
     prefix = f"{kind}="
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if st.isDirectory() and name.startswith(prefix):
-            if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                out.append(int(name[len(prefix):]))
-    return sorted(out)
+            done = _attempts(spark, st.getPath().toString())
+            if done:
+                out[int(name[len(prefix):])] = done[0]
+    return out
 
 
 def _fold(spark: SparkSession, root: str, schema: StructType, keys, order,
           upto: int | None = None, below_base: int | None = None) -> DataFrame | None:
     """The newest base (below ``below_base``) folded with the later epochs up to ``upto``."""
-    bases = [b for b in committed(spark, root, "base") if below_base is None or b < below_base]
+    base_paths = committed_paths(spark, root, "base")
+    bases = sorted(b for b in base_paths if below_base is None or b < below_base)
     base = bases[-1] if bases else None
-    epochs = [e for e in committed(spark, root, "epoch")
-              if (base is None or e > base) and (upto is None or e <= upto)]
-    paths = ([f"{root}/base={base}"] if base is not None else []) + [f"{root}/epoch={e}" for e in epochs]
+    epoch_paths = committed_paths(spark, root, "epoch")
+    epochs = [e for e in sorted(epoch_paths) if (base is None or e > base) and (upto is None or e <= upto)]
+    paths = ([base_paths[base]] if base is not None else []) + [epoch_paths[e] for e in epochs]
     if not paths:
         return None
     rows = spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
@@ -69,7 +92,7 @@ def compact(spark: SparkSession, root: str, schema: StructType, keys, order, upt
     """Fold the newest earlier base and the epochs up to ``upto`` into ``base=<upto>``."""
     folded = _fold(spark, root, schema, keys, order, upto=upto, below_base=upto)
     if folded is not None:
-        folded.write.mode("overwrite").parquet(f"{root}/base={upto}")
+        folded.write.parquet(f"{root}/base={upto}/attempt={uuid.uuid4().hex}")
 
 
 def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, compact_every: int = 8) -> None:
@@ -81,6 +104,6 @@ def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, compact_ev
     replayed epoch repeats it.
     """
     spark = batch.sparkSession
-    latest_per_key(batch, keys, order).write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
+    latest_per_key(batch, keys, order).write.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
     if (epoch + 1) % compact_every == 0:
         compact(spark, root, batch.schema, keys, order, epoch)

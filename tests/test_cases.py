@@ -304,3 +304,23 @@ def test_changed_quotas_compare_value_unit_and_window_null_safely(spark):
     ], cols)
     got = sorted((r.position_name, r.quota_name) for r in quotas.changed_quotas(staged, in_force).collect())
     assert got == [("P", "Q_Profit_Final"), ("P", "Q_Signings_Final"), ("R", "Q_Revenue_Final")]
+
+
+def test_lookup_grid_cache_is_rebuilt_only_when_the_source_is_newer(spark, tmp_path):
+    import os
+    import time
+
+    source, cache = str(tmp_path / "quota_minimums.parquet"), str(tmp_path / "grid")
+    first = make(spark, "quota_minimums", [dict(element="Revenue", country="DK", cycle=1, value=100),
+                                           dict(element="Profit", country="SE", cycle=2, value=50)])
+    first.write.parquet(source)
+    grid = quotas.cached_minimum_grid(spark, source, cache)
+    assert grid.count() == 8                                   # 2 elements x 2 countries x 2 cycles
+    assert len(os.listdir(cache)) == 1
+    quotas.cached_minimum_grid(spark, source, cache).count()
+    assert len(os.listdir(cache)) == 1                         # source unchanged: the build is reused
+    time.sleep(1.1)
+    make(spark, "quota_minimums", [dict(element="Signings", country="DK", cycle=1, value=7)]) \
+        .write.mode("overwrite").parquet(source)               # the test replaces its own source file
+    assert quotas.cached_minimum_grid(spark, source, cache).count() == 1
+    assert len(os.listdir(cache)) == 2                         # a new build beside the old one
