@@ -57,3 +57,10 @@ def test_text_helpers(spark):
         ("PL", "SUM", "revenue", " revenue bonus ", "REVENUE BONUS", "a&lt;b &amp; &quot;c&quot;", "2.35"),
         ("", "NOSEP", "x", "X", "X", None, None),
         (None, None, None, None, None, None, "-1.01")]
+
+
+def test_partitioned_database_read_needs_both_bounds(spark):
+    # The check happens before any connection; the URL is made up and never contacted.
+    from comptide.sources.database import scan_database
+    with pytest.raises(ValueError):
+        scan_database(spark, "jdbc:example://nowhere/db", "(select 1) q", partition_column="id", lower=1)
