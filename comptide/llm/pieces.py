@@ -39,7 +39,8 @@ from sentencepiece import SentencePieceProcessor
 MARK = "▁"
 #: Ways to cut a text, the finest first; the first that keeps every piece whole is used.
 CUTS = (rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^\w{MARK}]|[\d_²])+|{MARK}+", rf"{MARK}*[^{MARK}]+|{MARK}+", r".+")
-MEMORY = 400_000
+#: Parts kept for good (the first seen, so most of the frequent ones), and others kept for a while.
+FREQUENT, MEMORY = 30_000, 400_000
 #: A part, and the highest rank merged before it came and before it went.
 Edge = tuple[str, float, float]
 
@@ -72,7 +73,8 @@ class PrefixTableCodec:
                 self.edges[i] = edges
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
-        self.together: dict[tuple[int, int], bool] = {}
+        self.together: dict[int, bool] = {}
+        self.frequent: dict[str, tuple[bytes, str]] = {}
         self.seen: dict[str, tuple[bytes, str]] = {}
 
     def _finest_cut(self) -> re.Pattern:
@@ -120,13 +122,10 @@ class PrefixTableCodec:
 
     def _fits(self, left: int, right: int) -> bool:
         """Whether merging both pieces' characters from scratch leaves the two side by side."""
-        known = self.together.get((left, right))
-        if known is None:
-            known = self.together[left, right] = not any(
-                (rank := self.rank.get(a + b)) is not None and max(a_came, b_came, rank) < a_went
-                and max(a_came, b_came, rank) <= b_went
-                for a, a_came, a_went in self.edges[left][1] for b, b_came, b_went in self.edges[right][0])
-        return known
+        return not any(
+            (rank := self.rank.get(a + b)) is not None and max(a_came, b_came, rank) < a_went
+            and max(a_came, b_came, rank) <= b_went
+            for a, a_came, a_went in self.edges[left][1] for b, b_came, b_went in self.edges[right][0])
 
     def _unknown(self, char: str) -> list[int]:
         return [self.bytes[b] for b in char.encode()] if self.has_bytes else [self.model.unk_id()]
@@ -135,11 +134,17 @@ class PrefixTableCodec:
         if self.tied and self.tied.search(part):
             return [i for p in self.merge(part) for i in ([self.id[p]] if p in self.id else self._unknown(p))]
         last: list[int | None] = [None] * len(part)
+        together = self.together
         for end, (piece, size) in self.automaton.iter(part):
             if last[end] is None:
-                at = end - size
-                if at < 0 or (left := last[at]) is None or self._fits(left, piece):
-                    last[end] = piece
+                if size <= end and (left := last[end - size]) is not None:
+                    pair = left << 32 | piece
+                    fits = together.get(pair)
+                    if fits is None:
+                        fits = together[pair] = self._fits(left, piece)
+                    if not fits:
+                        continue
+                last[end] = piece
         ids: list[int] = []
         end = len(part) - 1
         while end >= 0:
@@ -169,7 +174,7 @@ class PrefixTableCodec:
     def encode(self, text: str) -> tuple[bytes, str]:
         """Ids as 32-bit integers, with the end id, and the text they decode to."""
         parts = self.cut.findall(self.model.normalize(text)) if text else []
-        coded = list(map(self.seen.get, parts))
+        coded = list(map(self.frequent.get, parts))
         if None in coded:
             coded = [known or self._remembered(part) for known, part in zip(coded, parts, strict=True)]
         coded.append((array("i", [self.model.eos_id()]).tobytes(), ""))
@@ -181,9 +186,10 @@ class PrefixTableCodec:
             ids = self._ids(part)
             known = array("i", ids).tobytes(), self._decoded(ids)
             if len(part) < 40:
-                if len(self.seen) >= MEMORY:
-                    self.seen.clear()
-                self.seen[part] = known
+                memory = self.seen if len(self.frequent) >= FREQUENT else self.frequent
+                if len(memory) >= MEMORY:
+                    memory.clear()
+                memory[part] = known
         return known
 
 
