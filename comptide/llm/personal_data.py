@@ -156,8 +156,9 @@ def run_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(name: str) -> Column:
+        return F.size(F.filter("sure", lambda s: s["kind"] == name)).cast("long").alias(f"n_{name}")
+
     found = find_spans(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-    counts = [F.size(F.filter("sure", lambda s, k=kind.name: s["kind"] == k)).cast("long").alias(f"n_{kind.name}")
-              for kind in SURE]
-    return found.select("doc_id", *counts, F.sha2(joined(F.col("sure")), 256).alias("base_sha256"),
+    return found.select("doc_id", *(count(kind.name) for kind in SURE), F.sha2(joined(F.col("sure")), 256).alias("base_sha256"),
                         joined(F.concat("sure", "scored")).alias("spans"))
