@@ -21,8 +21,8 @@ So every link between different components is found, whatever the size of a buck
 Defined results: letters A to Z count as small.  A text with fewer words than an n-gram
 has one n-gram of all of them; a text without words, or a null one, has none and is linked
 with nothing.  A component is named by its smallest ``doc_id``; rows repeated in ``doc_id``
-are given the same component if their texts are similar.  Null ids are linked like others but
-name no component unless all of it is null.  An empty table gives an empty result.
+are judged by their own texts.  Null ids are linked like others, but a component is named null
+only if it has no other id.  An empty table gives an empty result.
 ``find_groups`` keeps ``doc_id`` alone; ``keep_one`` keeps all columns, whatever their names.
 """
 
@@ -46,7 +46,7 @@ from comptide.sources.sinks import write_and_read
 BAND = 1.4
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
-SETS = f"doc_id long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}, signatures array<long>"
+SETS = f"doc_id long, text_key long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}, signatures array<long>"
 
 
 def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,12 +141,12 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for part, block in blocks(batch["text"]):
                 grams, bounds = ngram_sets(block, n)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][part], pa.array(np.diff(bounds)), _set_ids(grams, bounds),
+                    [batch["doc_id"][part], batch["text_key"][part], pa.array(np.diff(bounds)), _set_ids(grams, bounds),
                      *map(pa.array, np.ascontiguousarray(_sketches(grams, bounds).T)),
                      _lists(*signatures(grams, bounds, percent))],
-                    names=["doc_id", "set_size", "set_id", *SKETCH, "signatures"])
+                    names=["doc_id", "text_key", "set_size", "set_id", *SKETCH, "signatures"])
 
-    return docs.select("doc_id", "text").mapInArrow(read, SETS)
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(read, SETS)
 
 
 def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -182,12 +182,8 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
-def find_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs``.
-
-    Documents link when their sets of ``n``-word grams have a Jaccard similarity of at least
-    ``percent`` hundredths; a component is what links reach.
-    """
+def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``find_groups`` with the hash of each row's text, and whether the row is its component's first."""
     path = new_work_path(docs.sparkSession, "near_duplicates")
     sets = write_and_read(document_sets(docs, n, percent), f"{path}/sets")
     classes = sets.where("set_size > 0").groupBy("set_id").agg(
@@ -231,24 +227,39 @@ def find_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     links = links.union(write_and_read(_linked(more, members, percent), f"{path}/links=2"))
 
     found = connected_components(links)
-    rows = sets.select("doc_id", F.col("set_size").alias("n_shingles"), "set_id")
-    smallest = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = sets.select("doc_id", "text_key", F.col("set_size").alias("n_shingles"), "set_id", first.alias("place"))
+    smallest = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("place").alias("place"))
                 .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
-    named = smallest.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = smallest.join(named, "component").select("set_id", "component_id")
-    empty = rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return rows.where("n_shingles > 0").join(named, "set_id").select("doc_id", "n_shingles", "component_id").union(empty)
+    named = smallest.groupBy("component").agg(F.min("place").alias("first"))
+    named = smallest.join(named, "component").select("set_id", "first")
+    full = rows.where("n_shingles > 0").join(named, "set_id").select(
+        "doc_id", "text_key", "n_shingles", F.col("first.doc_id").alias("component_id"),
+        (F.col("place") == F.col("first")).alias("stays"))
+    return full.union(rows.where("n_shingles = 0").select(
+        "doc_id", "text_key", "n_shingles", F.col("doc_id").alias("component_id"), F.lit(True)))
+
+
+def find_groups(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """doc_id, n_shingles and component_id of every row of ``docs``.
+
+    Documents link when their sets of ``n``-word grams have a Jaccard similarity of at least
+    ``percent`` hundredths; a component is what links reach.
+    """
+    return _grouped(docs, n, percent).select("doc_id", "n_shingles", "component_id")
 
 
 def keep_one(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the near duplicates: of each component the row with the smallest ``doc_id`` stays.
+    """``docs`` without near duplicates: of each component the row with the smallest ``doc_id`` stays.
 
-    Rows with a null ``doc_id`` stay.
+    Rows that repeat both ``doc_id`` and text count as one.
     """
-    gone = find_groups(docs, n, percent).where("component_id < doc_id").select("doc_id").distinct()
-    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
-    return rows.join(gone, "doc_id", "left_anti").select("row.*")
+    gone = _grouped(docs, n, percent).where("NOT stays").select(F.struct("doc_id", "text_key").alias("key")).distinct()
+    rows = docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_key")).alias("key"),
+                       F.struct(*docs.columns).alias("row"))
+    nth = F.row_number().over(Window.partitionBy("key").orderBy("key"))
+    return rows.join(gone, "key", "left_anti").withColumn("nth", nth).where("nth = 1").select("row.*")
 
 
 def run_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
