@@ -25,14 +25,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
     powers = np.full(n, base & (2**64 - 1), np.uint64)
     powers[0] = 1
     return np.multiply.accumulate(powers)
 
 
-_UP = _powers(ODD_BASE, BLOCK_BYTES)
-_DOWN = _powers(pow(ODD_BASE, -1, 2**64), BLOCK_BYTES)
+_UP = powers(ODD_BASE, BLOCK_BYTES)
+_DOWN = powers(pow(ODD_BASE, -1, 2**64), BLOCK_BYTES)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD_BASE))
 _ASCII_LOWER = np.arange(256)
 _ASCII_LOWER[65:91] += 32
@@ -68,7 +68,7 @@ class TextBlock:
             base = starts[at]
             to = max(at + 1, int(np.searchsorted(ends, base + BLOCK_BYTES, "right")))
             size = int(ends[to - 1] - base)
-            up, down = (_UP, _DOWN) if size <= BLOCK_BYTES else (_powers(ODD_BASE, size), _DOWN)
+            up, down = (_UP, _DOWN) if size <= BLOCK_BYTES else (powers(ODD_BASE, size), _DOWN)
             sums = np.zeros(size + 1, np.uint64)
             np.cumsum(values[self.data[base : base + size]] * up[:size], out=sums[1:])
             low, high = starts[at:to] - base, ends[at:to] - base
