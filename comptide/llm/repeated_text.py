@@ -36,7 +36,7 @@ from comptide.sources.sinks import write_and_read
 
 LENGTH = 400
 GRAM = 32
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 KEY = ["doc_id", "text_key"]
 LOW = np.uint64(2**32 - 1)
 
@@ -50,7 +50,7 @@ class Substrings:
     """Hashes of any substrings of some bytes, overlapping ones too."""
 
     def __init__(self, data: np.ndarray):
-        up, self.down = _scales(1 << max(22, len(data).bit_length()))
+        up, self.down = _scales(1 << max(21, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[data] * up[: len(data)], out=self.sums[1:])
 
@@ -120,7 +120,7 @@ def repeated_stretches(texts: list[bytes], copies: np.ndarray, length: int = LEN
     signs = data.astype(np.uint16) + np.uint16(1)
     signs[start + size] = 0
     substring = Substrings(data)
-    text = np.repeat(np.arange(len(texts)), size + 1)
+    text = np.repeat(np.arange(len(texts), dtype=np.int32), size + 1)
     whole = np.arange(len(data)) + length <= (start + size)[text]
     order = suffix_order(signs, substring, length)
     order = order[whole[order]]
@@ -145,7 +145,7 @@ def _judge(cut: DataFrame) -> DataFrame:
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         enough = SHARD_BYTES
-        for batch in batches:
+        for batch in (b.slice(at, 500) for b in batches for at in range(0, len(b), 500)):
             held.append(batch)
             if (size := sum(b.nbytes for b in held)) > enough:
                 rows = pa.Table.from_batches(held)
@@ -153,7 +153,7 @@ def _judge(cut: DataFrame) -> DataFrame:
                 cut_at = int(np.searchsorted(anchors, anchors[-1]))  # the last anchor may have more pieces
                 if cut_at:
                     yield shard(rows[:cut_at])
-                    held = rows[cut_at:].to_batches()
+                    held = rows[cut_at:].combine_chunks().to_batches()
                 enough = SHARD_BYTES if cut_at else 2 * size
         if sum(map(len, held)):
             yield shard(pa.Table.from_batches(held))

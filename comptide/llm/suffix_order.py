@@ -8,8 +8,8 @@ of its own first sign, first for the larger suffixes, upwards, then for the smal
 downwards.  A queue hands its positions out in the order they came, by sign, which is what a
 priority queue on (sign, time) does.
 
-Per sign of the text, memory holds the sign and a few bits.  The queues, with 8 bytes for
-each position, move to unnamed files of the task beyond ``QUEUE_BYTES``.
+Per sign of the text, memory holds the sign and a few bits.  The queues, with 4 or 8 bytes
+for each position, move to unnamed files of the task beyond ``QUEUE_BYTES``.
 """
 
 from __future__ import annotations
@@ -25,7 +25,8 @@ QUEUE_BYTES = 128 << 20
 class SignQueues:
     """Positions queued by sign, kept in order of arrival; on disk once they are many."""
 
-    def __init__(self, signs: int, limit: int = QUEUE_BYTES):
+    def __init__(self, signs: int, kind: np.dtype, limit: int = QUEUE_BYTES):
+        self.kind = kind
         self.parts: list[list[np.ndarray | tuple[int, int]]] = [[] for _ in range(signs)]
         self.limit, self.held, self.file = limit, 0, None
 
@@ -58,21 +59,21 @@ class SignQueues:
         for part in self.parts[sign]:
             if isinstance(part, tuple):
                 self.file.seek(part[0])
-                part = np.frombuffer(self.file.read(8 * part[1]), np.int64)
+                part = np.frombuffer(self.file.read(self.kind.itemsize * part[1]), self.kind)
             else:
                 self.held -= part.nbytes
             out.append(part)
         self.parts[sign] = []
-        return np.concatenate(out) if out else np.zeros(0, np.int64)
+        return np.concatenate(out) if out else np.zeros(0, self.kind)
 
 
 def _induce(text: np.ndarray, small: np.ndarray, seeds: np.ndarray, limit: int) -> np.ndarray:
     """Order of all suffixes from that of the ``seeds``, the leftmost small suffix of each run."""
     signs = int(text.max()) + 1
-    ordered = SignQueues(signs, limit)
+    ordered = SignQueues(signs, seeds.dtype, limit)
     ordered.put(text[seeds], seeds)
-    queues, large = SignQueues(signs, limit), SignQueues(signs, limit)
-    last = np.array([len(text) - 1])
+    queues, large = SignQueues(signs, seeds.dtype, limit), SignQueues(signs, seeds.dtype, limit)
+    last = np.array([len(text) - 1], seeds.dtype)
     queues.put(text[last], last)
 
     def follow(wave: np.ndarray, sign: int, kind: bool) -> np.ndarray:
@@ -126,12 +127,14 @@ def suffix_order(text: np.ndarray, hashes: Callable[[np.ndarray, np.ndarray], np
     n, text = len(text), text.astype(np.uint16)  # which numpy sorts by digits
     if n < 2:
         return np.arange(n)
-    at = np.where(text[:-1] != text[1:], np.arange(n - 1), n)
+    kind = np.dtype(np.int32 if n < 2**31 else np.int64)
+    at = np.where(text[:-1] != text[1:], np.arange(n - 1, dtype=kind), kind.type(n))
     at = np.minimum.accumulate(at[::-1])[::-1]
     small = np.zeros(n, bool)
     known = at < n
     small[:-1][known] = text[at[known]] < text[at[known] + 1]
-    seeds = np.flatnonzero(small[1:] & ~small[:-1]) + 1
+    seeds = (np.flatnonzero(small[1:] & ~small[:-1]) + 1).astype(kind)
+    del at, known
     if len(seeds) > 1:
         number = np.full(n, -1, np.int32)
         number[seeds] = np.arange(len(seeds))
