@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comptide.constants import LIVE_UNTIL
-from comptide.operators.sizing import bounded_broadcast
 
 
 def _c(x) -> Column:
@@ -95,14 +94,11 @@ def period_days(periods: DataFrame, start="start_date", end="end_date") -> DataF
         "day", F.explode(F.sequence(F.col(start), F.date_sub(F.col(end), 1))))
 
 
-def assign_period(df: DataFrame, date_col: str, periods: DataFrame, keep=("period_id",),
-                  max_days: int = 200_000) -> DataFrame:
+def assign_period(df: DataFrame, date_col: str, periods: DataFrame, keep=("period_id",)) -> DataFrame:
     """Attach the period whose ``[start_date, end_date)`` holds ``date_col``.
 
     A point-in-interval join has no equality key, so the (small, fixed)
-    period table is expanded to days and joined on the date; the day table
-    is broadcast only when its size is within ``max_days``.
+    period table is expanded to days and joined on the date.
     """
     days = period_days(periods).select(F.col("day").alias("_day"), *keep)
-    days = bounded_broadcast(days, max_days)
     return df.join(days, F.col(date_col) == F.col("_day"), "inner").drop("_day")

@@ -21,7 +21,7 @@ from comptide.operators.asof import asof_nearest
 from comptide.operators.changes import null_safe_on
 from comptide.operators.windows import dense_ids, latest_per_key, number_within
 from comptide.sources.schemas import SCHEMAS
-from comptide.sources.sinks import write_and_read
+from comptide.sources.sinks import newest_version, write_and_read, write_version
 from comptide.sources.tables import Tables
 from comptide.session import new_work_path
 
@@ -70,6 +70,11 @@ def payment_last_date(stage: DataFrame) -> DataFrame:
         .select("stage_id", "policy_no", "comp_date", "last_payment_date")
 
 
+def winning_payments(stage: DataFrame, batch: str) -> DataFrame:
+    """The payment lines of one landing batch, one per natural key: the highest stage_id wins."""
+    return latest_per_key(payment_lines(stage).filter(F.col("batch") == batch), KEY, ["stage_id"])
+
+
 def stage_payment_batch(stage: DataFrame, batch: str) -> DataFrame:
     """The staged payment rows of one landing batch, one per natural key.
 
@@ -77,9 +82,7 @@ def stage_payment_batch(stage: DataFrame, batch: str) -> DataFrame:
     DKK; status resets to 0.  ``stage_seq`` numbers the rows in key order and
     ``stage_id`` keeps the winning landing row's id.
     """
-    lines = payment_lines(stage).filter(F.col("batch") == batch)
-    winners = latest_per_key(lines, KEY, ["stage_id"])
-    rows = (winners
+    rows = (winning_payments(stage, batch)
             .withColumn("value", F.coalesce(F.col("value"), F.lit(0).cast(MONEY)).cast(MONEY))
             .withColumn("unit", F.coalesce(F.col("unit"), F.lit(K.DEFAULT_CURRENCY)))
             .withColumn("status", F.lit(K.STATUS_PENDING).cast("tinyint"))
@@ -102,15 +105,18 @@ def staged_max_id(stage: DataFrame) -> int:
 def restage_changes(stage: DataFrame, batch: str, new_rows: DataFrame):
     """Change set of loading a batch: ``(inserted, superseded)``.
 
-    ``inserted`` are the batch's new staging rows with their final ids;
-    ``superseded`` holds the ``stage_id`` of every row of other batches that
-    the batch re-delivers.  ``new_rows`` carries ``stage_seq``; new ids
+    ``inserted`` are the batch's new payment rows with their final ids;
+    ``superseded`` holds the ``stage_id`` of every row they replace: the
+    batch's own payments and those of other batches that it re-delivers.
+    Sales of the batch stay.  ``new_rows`` carries ``stage_seq``; new ids
     continue after the largest stage_id that remains, so rerunning the same
     batch gives the same ids.
     """
     keys = new_rows.select(*KEY).distinct()
-    others = stage.filter(F.col("batch") != batch)
-    superseded = others.join(keys, null_safe_on(others, keys, KEY), "left_semi").select("stage_id")
+    own = (F.col("batch") == batch) & (F.col("event_type") == K.PAYMENT)
+    others = stage.filter(~F.coalesce(own, F.lit(False)))
+    again = others.join(keys, null_safe_on(others, keys, KEY), "left_semi").select("stage_id")
+    superseded = stage.filter(own).select("stage_id").unionByName(again)
     remaining = others.join(keys, null_safe_on(others, keys, KEY), "left_anti")
     top = staged_max_id(remaining)
     inserted = new_rows.withColumn("stage_id", (F.lit(top) + F.col("stage_seq")).cast("long"))
@@ -121,16 +127,15 @@ def restage_changes(stage: DataFrame, batch: str, new_rows: DataFrame):
     return inserted.select(*cols), superseded
 
 
-def apply_restage(stage: DataFrame, batch: str, inserted: DataFrame, superseded: DataFrame) -> DataFrame:
-    """Next staging table from a change set: drop the batch and superseded rows, then insert."""
-    kept = stage.filter(F.col("batch") != batch).join(superseded, "stage_id", "left_anti")
+def apply_restage(stage: DataFrame, inserted: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Next staging table from a change set: drop the superseded rows, then insert."""
+    kept = stage.join(superseded, "stage_id", "left_anti")
     return kept.unionByName(inserted.select(*stage.columns))
 
 
 def restage(stage: DataFrame, batch: str, new_rows: DataFrame) -> DataFrame:
-    """Next staging table: drop the batch and every row re-delivered in it, then insert."""
-    inserted, superseded = restage_changes(stage, batch, new_rows)
-    return apply_restage(stage, batch, inserted, superseded)
+    """Next staging table: drop the batch's payments and every row re-delivered in it, then insert."""
+    return apply_restage(stage, *restage_changes(stage, batch, new_rows))
 
 
 def inherit_payment_positions(stage: DataFrame, only_ids: DataFrame | None = None) -> DataFrame:
@@ -160,6 +165,12 @@ def stage_payment_assignments(stage: DataFrame, staged: DataFrame, batch: str) -
             .withColumn("batch", F.lit(batch)))
 
 
+def replace_assignments(earlier: DataFrame, rows: DataFrame, keys: DataFrame, batch: str) -> DataFrame:
+    """Staged assignments after a batch's load: its earlier rows and those of re-delivered ``keys`` go."""
+    kept = earlier.filter(~F.col("batch").eqNullSafe(batch))
+    return kept.join(keys, null_safe_on(kept, keys, KEY), "left_anti").unionByName(rows)
+
+
 # ----- summaries ------------------------------------------------------------------------------
 
 def _rule_predicate(columns, rule):
@@ -295,7 +306,8 @@ def purge_expired(txns: DataFrame, assignments: DataFrame, credits: DataFrame, a
     """Drop transactions loaded more than ``days`` before ``as_of`` with their children."""
     if days <= 0:
         raise ValueError("retention days must be positive")
-    cutoff = F.lit(as_of) - F.make_dt_interval(F.lit(days))
+    # Load times have no zone, so the limit must not depend on the session's.
+    cutoff = F.lit((as_of - _dt.timedelta(days=days)).isoformat(" ")).cast("timestamp_ntz")
     expired_ids = txns.filter(F.col("loaded_at") < cutoff).select("txn_id")
     kept_txns = txns.filter(~(F.col("loaded_at") < cutoff))
     kept_asg = assignments.join(expired_ids, "txn_id", "left_anti")
@@ -317,26 +329,35 @@ def run_stage_payment_batch(spark, base: str, batch: str = DEFAULT_BATCH, out: s
     """Stage one landing batch of payments and write its change set.
 
     The landing batch is read with the declared staging schema.  Below
-    ``out`` the job writes the batch's new staging rows (ids continuing
-    after the staged maximum, under ``stage_lines/batch=<batch>``) and the
-    ids of re-delivered rows of other batches (``superseded``), so a load
-    costs a write of the batch's size; ``apply_restage`` gives the next
-    staging table.  The staged batch rows are returned.
+    ``out`` the job writes the batch's new staging rows (``inserted``, ids
+    continuing after the staged maximum) and the ids of the rows that they
+    replace (``superseded``), so a load costs a write of the batch's size;
+    ``apply_restage`` gives the next staging table.  A second run writes new
+    versions of both.  The staged batch rows are returned.
     """
     stage = Tables(spark, base)["stage_lines"]
     out = out or new_work_path(spark, "stage_payment_batch")
-    staged = write_and_read(stage_payment_batch(stage, batch), f"{out}/staged")
+    staged = write_version(stage_payment_batch(stage, batch), f"{out}/staged")
     inserted, superseded = restage_changes(stage, batch, staged.drop("stage_id"))
-    inserted.drop("batch").write.parquet(f"{out}/stage_lines/batch={batch}")
-    superseded.write.parquet(f"{out}/superseded")
+    write_version(inserted, f"{out}/inserted")
+    write_version(superseded, f"{out}/superseded")
     return staged.select(*STAGE_PAYMENT_COLUMNS)
 
 
-def run_stage_payment_assignments(spark, base: str, batch: str = DEFAULT_BATCH) -> DataFrame:
+def run_stage_payment_assignments(spark, base: str, batch: str = DEFAULT_BATCH, out: str | None = None) -> DataFrame:
+    """Stage the positions of one batch's payments; returns the batch's rows.
+
+    The table ``staged_assignments`` below ``out`` gets a new version, in which they replace
+    earlier rows of the batch and of lines that it re-delivers.
+    """
     stage = Tables(spark, base)["stage_lines"]
-    staged = stage_payment_batch(stage, batch)
-    return stage_payment_assignments(stage, staged, batch).select(
-        *KEY, "position_name", "set_number", "batch")
+    winners = winning_payments(stage, batch)
+    rows = stage_payment_assignments(stage, winners, batch).select(*KEY, "position_name", "set_number", "batch")
+    path = f"{out or new_work_path(spark, 'stage_payment_assignments')}/staged_assignments"
+    before = newest_version(spark, path)
+    earlier = spark.read.schema(rows.schema).parquet(before) if before else rows.limit(0)
+    table = write_version(replace_assignments(earlier, rows, winners.select(*KEY), batch), path)
+    return table.filter(F.col("batch") == batch)
 
 
 def run_redemption_summaries(spark, base: str, batch: str = DEFAULT_BATCH) -> DataFrame:
@@ -352,7 +373,7 @@ def run_publish_summary_batch(spark, base: str, batch: str = DEFAULT_BATCH,
     """Publish a batch's summaries and write the staged batch to ``out``."""
     stage = Tables(spark, base)["stage_lines"]
     out = out or new_work_path(spark, "publish_summary_batch")
-    return write_and_read(publish_summary_batch(stage, batch, business_unit), f"{out}/staged_batch")
+    return write_version(publish_summary_batch(stage, batch, business_unit), f"{out}/staged_batch")
 
 
 def run_summary_position_assignments(spark, base: str, batch: str = DEFAULT_BATCH,

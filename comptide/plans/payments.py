@@ -21,7 +21,7 @@ from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
 from comptide.session import ensure_checkpoint_dir, new_work_path
-from comptide.sources.sinks import write_and_read
+from comptide.sources.sinks import write_version
 from comptide.sources.tables import Tables
 
 MONEY = "decimal(25,10)"
@@ -138,12 +138,15 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
                     .agg(F.sum("value").alias("_v"), F.count(F.lit(1)).alias("_n")))
     # Payee of the worklist position during the credit's period, then the positions it held.
     v = live_versions(positions)
+    needed = ok.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos")).distinct()
+    asked = daily.select("_pol", "_cper").distinct().join(needed, "_pol").select("_wpos", "_cper").distinct()
     per = periods.select(F.col("period_id").alias("_cper"), "start_date", "end_date")
-    payee_in = (v.join(per, overlaps("start_date", "end_date", "valid_from", "valid_to"))
-                 .select(F.col("position_id").alias("_wpos"), "_cper", "payee_id").distinct())
+    payee_in = (asked.join(per, "_cper")
+                     .join(v.select(F.col("position_id").alias("_wpos"), "payee_id", "valid_from", "valid_to"), "_wpos")
+                     .filter(overlaps("start_date", "end_date", "valid_from", "valid_to"))
+                     .select("_wpos", "_cper", "payee_id").distinct())
     held = held_positions(positions).withColumnRenamed("held_position_id", "_cpos")
     allowed = payee_in.join(held, "payee_id").select("_wpos", "_cper", "_cpos").distinct()
-    needed = ok.select(F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos")).distinct()
     usable = (daily.join(allowed, ["_cper", "_cpos"])
                    .join(needed, ["_pol", "_wpos"], "left_semi")
                    .groupBy("_pol", "_wpos", F.col("_cdate").alias("_t"))
@@ -172,7 +175,8 @@ def apply_payment_credit(assignments: DataFrame, txns: DataFrame, credit: DataFr
     Assignments of the month's payments take the credit of their
     (txn_id, position_id) worklist row with unit DKK, or null amount and unit
     when the pair has no worklist row; all of them become processed.  Other
-    rows keep their values.  No row is added or removed.
+    rows keep their values.  No row is added or removed, and all columns stay;
+    ``unit`` comes last.
     """
     month_pays = (txns.filter((F.col("event_type") == K.PAYMENT) & within("comp_date", period.start, period.end))
                       .select("txn_id").withColumn("_listed", F.lit(True)))
@@ -180,12 +184,12 @@ def apply_payment_credit(assignments: DataFrame, txns: DataFrame, credit: DataFr
     j = assignments.join(month_pays, "txn_id", "left").join(src, ["txn_id", "position_id"], "left")
     listed = F.coalesce(F.col("_listed"), F.lit(False))
     matched = F.coalesce(F.col("_matched"), F.lit(False))
-    return j.select(
-        "txn_id", "position_id", "set_number",
-        F.when(listed & matched, F.col("_credit")).when(listed, F.lit(None)).otherwise(F.col("payable_credit"))
-         .cast(MONEY).alias("payable_credit"),
-        F.when(listed & matched, F.lit(K.DEFAULT_CURRENCY)).otherwise(F.lit(None).cast("string")).alias("unit"),
-        F.when(listed, F.lit(True)).otherwise(F.col("is_processed")).alias("is_processed"))
+    return j.withColumns({
+        "payable_credit": F.when(listed & matched, F.col("_credit")).when(listed, F.lit(None))
+                           .otherwise(F.col("payable_credit")).cast(MONEY),
+        "unit": F.when(listed & matched, F.lit(K.DEFAULT_CURRENCY)).otherwise(F.lit(None).cast("string")),
+        "is_processed": F.when(listed, F.lit(True)).otherwise(F.col("is_processed")),
+    }).select(*assignments.columns, "unit")
 
 
 def flag_departures(txns: DataFrame, months: int = 3) -> DataFrame:
@@ -243,7 +247,8 @@ def run_apply_payment_credit(spark, base: str, month: str = DEFAULT_MONTH, out:
     credit = credit_since_last_payment(wl, t["txns"], t["credits"], t["positions"], t["periods"])
     nxt = apply_payment_credit(t["assignments"], t["txns"], credit, p)
     out = out or new_work_path(spark, "apply_payment_credit")
-    return write_and_read(nxt, f"{out}/assignments")
+    return write_version(nxt, f"{out}/assignments").select(
+        "txn_id", "position_id", "set_number", "payable_credit", "unit", "is_processed")
 
 
 def run_flag_departures(spark, base: str, months: int = 3) -> DataFrame:

@@ -8,33 +8,31 @@ the larger absolute value as the final quota.  Plan documents link
 positions and half-years to runs; accepting a document activates that run's
 version for the position and half-year and closes the previous one.
 
-Programs, half-years and the minimum lookup are small fixed dimensions;
-joins against them are broadcast behind a size check, while positions,
-territory quota rows and documents are joined by key.
+The calendar keeps its size and is broadcast where a join has no equality
+key; everything else is joined by key.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
 from comptide.functions.text import html_escape, norm_key, two_places
 from comptide.operators.asof import asof_nearest
-from comptide.operators.changes import difference, insert_new
+from comptide.operators.changes import insert_new, null_safe_on
 from comptide.operators.lookups import flatten_grid
-from comptide.operators.sizing import bounded_broadcast
 from comptide.operators.temporal import covers_inclusive, in_force_at_end, is_live, overlaps
 from comptide.operators.windows import dense_ids, latest_per_key
 from comptide.session import checkpoint_root, new_work_path
-from comptide.sources.sinks import write_and_read
+from comptide.sources.sinks import newest_version, write_version
 from comptide.sources.tables import Tables
 
 MONEY = "decimal(25,10)"
-MAX_PROGRAMS = 100_000
-MAX_LOOKUP_CELLS = 1_000_000
 DEFAULT_SCOPE = (("TERRITORY", "/DK/"),)
 DEFAULT_REPORT_WINDOW = (_dt.date(2024, 1, 1), _dt.date(2024, 7, 1))
 DEFAULT_COUNTRY = "AE"
@@ -61,7 +59,7 @@ def register_quota_runs(territory_quotas: DataFrame, periods: DataFrame) -> Data
     half_prefix = (F.when(F.col("program_name").like("FY%H1%"), F.lit("HY1"))
                     .when(F.col("program_name").like("FY%H2%"), F.lit("HY2")))
     tagged = progs.withColumn("_half_prefix", half_prefix)
-    j = tagged.join(bounded_broadcast(halves, MAX_PROGRAMS),
+    j = tagged.join(F.broadcast(halves),
                     F.col("_half_prefix").isNotNull() & (F.col("_h_start") == F.col("program_start"))
                     & F.col("half_name").startswith(F.col("_half_prefix")), "left")
     runs = j.groupBy("program_id", "program_name", "program_start", "program_end").agg(
@@ -133,13 +131,18 @@ def direct_report_counts(positions: DataFrame, a: _dt.date, b: _dt.date) -> Data
         "position_id", F.coalesce(F.col("reports"), F.lit(0)).cast("long").alias("reports"))
 
 
-def program_report_counts(positions: DataFrame, progs: DataFrame) -> DataFrame:
-    """Direct reports per (program, manager) over each program's window."""
-    v = _live_versions(positions).filter(F.col("manager_id").isNotNull()).select("manager_id", "valid_from", "valid_to")
-    p = bounded_broadcast(progs.select("program_id", "program_start", "program_end"), MAX_PROGRAMS)
-    return (v.join(p, covers_inclusive("valid_from", "valid_to", F.col("program_start"), F.col("program_end")))
-             .groupBy("program_id", F.col("manager_id").alias("position_id"))
-             .agg(F.count(F.lit(1)).alias("reports")))
+def _pairs(quotas: DataFrame, progs: DataFrame) -> DataFrame:
+    """The programs and positions that have a quota, with the program's window."""
+    return quotas.select("program_id", "position_id").distinct().join(
+        progs.select("program_id", "program_start", "program_end"), "program_id")
+
+
+def program_report_counts(positions: DataFrame, progs: DataFrame, quotas: DataFrame) -> DataFrame:
+    """Direct reports over the program's window for each program and position in ``quotas``."""
+    v = _live_versions(positions).select(F.col("manager_id").alias("position_id"), "valid_from", "valid_to")
+    return (_pairs(quotas, progs).join(v, "position_id")
+            .filter(covers_inclusive("valid_from", "valid_to", F.col("program_start"), F.col("program_end")))
+            .groupBy("program_id", "position_id").agg(F.count(F.lit(1)).alias("reports")))
 
 
 def lookup_cells(quota_minimums: DataFrame) -> DataFrame:
@@ -147,11 +150,13 @@ def lookup_cells(quota_minimums: DataFrame) -> DataFrame:
     return quota_minimums.groupBy("element", "country", "cycle").agg(F.first("value").alias("value"))
 
 
-def version_at_program_end(positions: DataFrame, progs: DataFrame) -> DataFrame:
-    """The live position version in force at each program's end (latest start when several)."""
-    v = _live_versions(positions)
-    p = bounded_broadcast(progs.select("program_id", "program_end"), MAX_PROGRAMS)
-    at_end = v.join(p, in_force_at_end("valid_from", "valid_to", F.col("program_end")))
+def version_at_program_end(positions: DataFrame, progs: DataFrame, quotas: DataFrame) -> DataFrame:
+    """For each program and position in ``quotas``, the live position version in force at the program's end.
+
+    The latest start counts when there are several.
+    """
+    at_end = _pairs(quotas, progs).join(_live_versions(positions), "position_id").filter(
+        in_force_at_end("valid_from", "valid_to", F.col("program_end")))
     return latest_per_key(at_end.select("program_id", "position_id", "name", "plan_name", "country", "valid_from"),
                           ["program_id", "position_id"], ["valid_from"])
 
@@ -165,12 +170,12 @@ def minimum_quotas(original: DataFrame, territory_quotas: DataFrame, positions:
     cell gives null.
     """
     progs = programs(territory_quotas)
-    ver = version_at_program_end(positions, progs).select(
+    ver = version_at_program_end(positions, progs, original).select(
         "program_id", "position_id",
         F.coalesce(F.col("country"), F.lit(default_country)).alias("country"),
         F.when(F.col("plan_name").endswith("_6"), F.lit(1)).otherwise(F.lit(2)).alias("cycle"))
-    reports = program_report_counts(positions, progs)
-    cells = bounded_broadcast(lookup_cells(quota_minimums), MAX_LOOKUP_CELLS)
+    reports = program_report_counts(positions, progs, original)
+    cells = lookup_cells(quota_minimums)
     j = (original.select("program_id", "position_id", "element", "unit")
                  .join(ver, ["program_id", "position_id"], "left")
                  .join(reports, ["program_id", "position_id"], "left")
@@ -335,7 +340,7 @@ def trace_plan_documents(documents: DataFrame, periods: DataFrame, runs: DataFra
     With ``existing`` trace rows, only unseen (document, half) pairs are
     added and pending rows take the document's current status.
     """
-    halves = bounded_broadcast(_halves(periods), MAX_PROGRAMS)
+    halves = F.broadcast(_halves(periods))
     docs = documents.select("document_id", "position_id", "start_date", "end_date", "generated", "accepted",
                             norm_key("status").alias("status"))
     pairs = docs.join(halves, (F.col("half_start") >= F.col("start_date")) & (F.col("half_end") <= F.col("end_date")))
@@ -363,12 +368,12 @@ def stage_accepted_quotas(trace: DataFrame, final: DataFrame, runs: DataFrame, p
     """Final quota rows of accepted documents, numbered by quota and position name."""
     accepted = trace.filter((F.col("status") == "ACCEPTED") & F.col("run_key").isNotNull())
     halves = _halves(periods)
-    names = version_at_program_end(positions, programs(territory_quotas)).select(
+    names = version_at_program_end(positions, programs(territory_quotas), final).select(
         "program_id", "position_id", F.col("name").alias("position_name"))
     rows = (accepted.join(runs.select("run_key", "program_id"), "run_key")
                     .join(final, ["program_id", "position_id"])
                     .join(names, ["program_id", "position_id"], "left")
-                    .join(bounded_broadcast(halves, MAX_PROGRAMS), "half_name"))
+                    .join(halves, "half_name"))
     staged = rows.select("document_id", "half_name", "element", "unit", "quota_name", "position_name",
                          F.col("final").alias("value"), F.col("half_start").alias("valid_from"),
                          F.col("half_end").alias("valid_to"),
@@ -385,6 +390,11 @@ def mark_trace_done(trace: DataFrame, staged: DataFrame) -> DataFrame:
                  .drop("_used"))
 
 
+def open_end() -> Column:
+    """The end of versions still active; like all times of these tables it has no zone."""
+    return F.lit(str(K.OPEN_END)).cast("timestamp_ntz")
+
+
 def activate_versions(snapshot: DataFrame, acceptances: DataFrame, scope, version: str = "run_key") -> DataFrame:
     """Active windows of versions after applying acceptances in time order.
 
@@ -398,9 +408,9 @@ def activate_versions(snapshot: DataFrame, acceptances: DataFrame, scope, versio
     scope = list(scope)
     first = acceptances.groupBy(*scope, version).agg(F.min("accepted").alias("active_start"))
     w = Window.partitionBy(*scope).orderBy("active_start", version)
-    windows = first.withColumn("active_end", F.coalesce(F.lead("active_start").over(w), F.lit(K.OPEN_END)))
+    windows = first.withColumn("active_end", F.coalesce(F.lead("active_start").over(w), open_end()))
     out = snapshot.join(windows, scope + [version], "left")
-    return out.withColumn("is_active", F.coalesce(F.col("active_end") == F.lit(K.OPEN_END), F.lit(False)))
+    return out.withColumn("is_active", F.coalesce(F.col("active_end") == open_end(), F.lit(False)))
 
 
 def activate_quota_versions(trace: DataFrame) -> DataFrame:
@@ -416,20 +426,22 @@ def accept_quota_items(trace: DataFrame, final: DataFrame, runs: DataFrame) -> D
     """Item-level acceptance: each accepted quota item activates the newest run's row.
 
     An item is a position's quota (element and unit) for a half-year.  An
-    acceptance names the item through its document; the newest run holding
-    that item as of the acceptance opens, older active rows close.
+    acceptance names the item through its document, whichever run that was
+    made for: the newest run's row of the item opens, older active rows close.
     """
     t = trace.filter(F.col("run_key").isNotNull())
-    items = (t.select("position_id", "half_name", "run_key").distinct()
-              .join(runs.select("run_key", "program_id"), "run_key")
-              .join(final.select("program_id", "position_id", "element", "unit", "quota_name"),
-                    ["program_id", "position_id"])
-              .drop("program_id"))
-    acc = (t.filter((F.col("status") == "ACCEPTED") & F.col("accepted").isNotNull())
-            .select("position_id", "half_name", "run_key", "accepted")
-            .join(items, ["position_id", "half_name", "run_key"])
-            .select("position_id", "half_name", "element", "unit", "run_key", "accepted"))
-    return activate_versions(items, acc, ["position_id", "half_name", "element", "unit"]).select(
+    item = ["position_id", "half_name", "element", "unit"]
+    items = (runs.filter(F.col("half_name").isNotNull()).select("run_key", "program_id", "half_name")
+                 .join(final.select("program_id", "position_id", "element", "unit", "quota_name"), "program_id")
+                 .join(t.select("position_id", "half_name").distinct(), ["position_id", "half_name"], "left_semi")
+                 .drop("program_id"))
+    newest = items.groupBy(*item).agg(F.max("run_key").alias("newest"))
+    accepted = (t.filter((F.col("status") == "ACCEPTED") & F.col("accepted").isNotNull())
+                 .select("position_id", "half_name", "run_key", "accepted")
+                 .join(items, ["position_id", "half_name", "run_key"]).drop("quota_name", "run_key"))
+    acc = accepted.join(newest, null_safe_on(accepted, newest, item)).select(
+        *[accepted[c] for c in item], F.col("newest").alias("run_key"), "accepted")
+    return activate_versions(items, acc, item).select(
         "position_id", "half_name", "element", "unit", "quota_name", "run_key", "is_active",
         "active_start", "active_end")
 
@@ -443,25 +455,25 @@ def latest_quota_snapshot(trace: DataFrame, final: DataFrame, runs: DataFrame) -
                   .select("position_id", "half_name", "run_key", "element", "unit", "final"))
 
 
-def changed_quotas(staged: DataFrame, in_force: DataFrame) -> DataFrame:
-    """Staged rows whose (position, quota, window, value, unit) differs from the quotas in force."""
-    cols = ["position_name", "quota_name", "valid_from", "valid_to", "value", "unit"]
-    return difference(staged, in_force.select(*cols), cols)
+QUOTA = ["element", "unit", "quota_name"]
 
 
-def quotas_in_force(trace: DataFrame, final: DataFrame, runs: DataFrame, periods: DataFrame,
-                    positions: DataFrame, territory_quotas: DataFrame) -> DataFrame:
-    """Final quotas of the active version per position and half-year."""
-    active = activate_quota_versions(trace).filter(F.col("is_active"))
-    halves = _halves(periods)
-    names = version_at_program_end(positions, programs(territory_quotas)).select(
-        "program_id", "position_id", F.col("name").alias("position_name"))
-    return (active.join(runs.select("run_key", "program_id"), "run_key")
-                  .join(final, ["program_id", "position_id"])
-                  .join(names, ["program_id", "position_id"], "left")
-                  .join(bounded_broadcast(halves, MAX_PROGRAMS), "half_name")
-                  .select("position_name", "quota_name", F.col("half_start").alias("valid_from"),
-                          F.col("half_end").alias("valid_to"), F.col("final").alias("value"), "unit"))
+def changed_quotas(staged: DataFrame, trace: DataFrame, final: DataFrame, runs: DataFrame) -> DataFrame:
+    """Staged rows whose value differs from the quota in force just before their own acceptance.
+
+    That is the quota of the version accepted last before it for the same position and
+    half-year.  Rows without such a version, or whose quota it lacks, are new and count as
+    changed.
+    """
+    accepted = trace.filter((F.col("status") == "ACCEPTED") & F.col("run_key").isNotNull())
+    before = Window.partitionBy("position_id", "half_name").orderBy("accepted", "run_key", "document_id")
+    earlier = (accepted.withColumn("run_key", F.lag("run_key").over(before))
+                       .select("document_id", "half_name", "position_id", "run_key")
+                       .join(runs.select("run_key", "program_id"), "run_key")
+                       .join(final, ["program_id", "position_id"])
+                       .select("document_id", "half_name", *QUOTA, F.col("final").alias("value")))
+    keys = ["document_id", "half_name", *QUOTA, "value"]
+    return staged.join(earlier, null_safe_on(staged, earlier, keys), "left_anti")
 
 
 # ----- reports --------------------------------------------------------------------------------
@@ -540,32 +552,56 @@ def lookup_statements(grid: DataFrame) -> DataFrame:
 
 # ----- whole job ------------------------------------------------------------------------------
 
-def sync_quotas(t: Tables, out: str):
-    """Run every pending run: expand, compute original, minimum and final, snapshot, record status.
+def _quota_snapshot(t: Tables, runs: DataFrame) -> DataFrame:
+    """Final quotas and minimums of each run in ``runs``."""
+    asked = t["territory_quotas"].join(runs.select("program_id").distinct(), "program_id", "left_semi")
+    orig = original_quotas(territory_quota_rows(asked, t["positions"]))
+    mins = minimum_quotas(orig, asked, t["positions"], t["quota_minimums"])
+    keys = ["program_id", "position_id", "element", "unit"]
+    return (final_quotas(orig, mins).join(runs.select("run_key", "program_id"), "program_id")
+            .join(mins.select(*keys, "minimum"), keys, "left"))
+
+
+def sync_quotas(t: Tables, out: str) -> DataFrame:
+    """Run every pending run: expand, compute original, minimum and final quotas, snapshot, record status.
 
-    A run whose minimum cannot be resolved for some row (missing lookup
-    cell) is marked failed with a message; the others are done.  Writes the
-    snapshot and run tables below ``out`` and returns the run table.
+    All runs are computed together.  Only if that fails, each is computed by itself, and
+    those that fail again are marked so, with the first line of the error.  Quotas without
+    a minimum in the lookup are normal; the message counts them.  Below ``out`` the job also
+    writes the trace of plan documents, the accepted quotas, those of them that changed, and
+    the activated versions.  Returns the run table.
     """
+    spark = t.spark
     runs = quota_runs(t)
     pending = runs.filter(F.col("status") == K.STATUS_PENDING)
-    rows, orig, mins, final = quota_chain(t)
-    snap = (final.join(pending.select("run_key", "program_id"), "program_id")
-                 .join(mins.select("program_id", "position_id", "element", "unit", "minimum"),
-                       ["program_id", "position_id", "element", "unit"], "left"))
-    snap = write_and_read(snap, f"{out}/quota_snapshot")
+    failed: list[tuple[int, str]] = []
+    try:
+        snap = write_version(_quota_snapshot(t, pending), f"{out}/quota_snapshot")
+    except PySparkException:
+        parts = []
+        for run in pending.select("run_key").orderBy("run_key").toLocalIterator():
+            try:
+                parts.append(write_version(_quota_snapshot(t, pending.filter(F.col("run_key") == run.run_key)),
+                                           f"{out}/quota_snapshot_by_run"))
+            except PySparkException as error:
+                failed.append((run.run_key, str(error).splitlines()[0]))
+        snap = reduce(DataFrame.unionByName, parts) if parts else _quota_snapshot(t, pending.limit(0))
+    errors = spark.createDataFrame(failed, "run_key long, error string")
+    done = t.with_table("territory_quotas", t["territory_quotas"].join(
+        runs.join(errors, "run_key").select("program_id"), "program_id", "left_anti")) if failed else t
+    trace, final, staged = _staged(done)
+    trace = write_version(trace, f"{out}/trace")
+    staged = write_version(staged, f"{out}/staged_quotas")
+    write_version(changed_quotas(staged, trace, final, quota_runs(t)), f"{out}/changed_quotas")
+    write_version(activate_quota_versions(trace), f"{out}/quota_versions")
     per_run = snap.groupBy("run_key").agg(F.count(F.lit(1)).alias("quota_rows"),
-                                          F.count(F.when(F.col("minimum").isNull(), 1)).alias("_missing"))
-    status = (F.when(F.col("quota_rows").isNull(), F.lit(K.STATUS_DONE))
-               .when(F.col("_missing") > 0, F.lit(K.STATUS_FAILED))
-               .otherwise(F.lit(K.STATUS_DONE)).cast("tinyint"))
-    message = F.when(F.col("_missing") > 0, F.format_string("%d quota rows without a minimum lookup cell",
-                                                            F.col("_missing")))
-    result = (runs.join(per_run, "run_key", "left")
-                  .select("run_key", "program_id", "program_name", "program_start", "program_end", "half_name",
-                          status.alias("status"), message.alias("message"),
-                          F.coalesce(F.col("quota_rows"), F.lit(0)).alias("quota_rows")))
-    return write_and_read(result, f"{out}/runs")
+                                          F.count_if(F.col("minimum").isNull()).alias("_missing"))
+    missing = F.when(F.col("_missing") > 0, F.format_string("%d quota rows without a minimum lookup cell", F.col("_missing")))
+    result = (runs.join(per_run, "run_key", "left").join(errors, "run_key", "left").select(
+        "run_key", "program_id", "program_name", "program_start", "program_end", "half_name",
+        F.when(F.col("error").isNotNull(), K.STATUS_FAILED).otherwise(K.STATUS_DONE).cast("tinyint").alias("status"),
+        F.coalesce("error", missing).alias("message"), F.coalesce(F.col("quota_rows"), F.lit(0)).alias("quota_rows")))
+    return write_version(result, f"{out}/runs")
 
 
 # ----- jobs over a folder of tables -------------------------------------------------------------
@@ -622,8 +658,18 @@ def run_minimum_lookup_grid(spark, base: str, cache: str | None = None) -> DataF
     return cached_minimum_grid(spark, t.path("quota_minimums"), cache)
 
 
-def run_trace_plan_documents(spark, base: str) -> DataFrame:
-    return _trace(Tables(spark, base))
+def run_trace_plan_documents(spark, base: str, out: str | None = None) -> DataFrame:
+    """Trace all plan documents; the table ``trace`` below ``out`` gets a new version.
+
+    A later run into the same ``out`` adds unseen documents and half-years and refreshes
+    pending rows.
+    """
+    t = Tables(spark, base)
+    path = f"{out or new_work_path(spark, 'trace_plan_documents')}/trace"
+    before = newest_version(spark, path)
+    rows = territory_quota_rows(t["territory_quotas"], t["positions"])
+    return write_version(trace_plan_documents(t["plan_documents"], t["periods"], quota_runs(t), rows,
+                                              spark.read.parquet(before) if before else None), path)
 
 
 def _staged(t: Tables):
@@ -638,8 +684,8 @@ def run_stage_accepted_quotas(spark, base: str, out: str | None = None) -> DataF
     t = Tables(spark, base)
     trace, final, staged = _staged(t)
     out = out or new_work_path(spark, "stage_accepted_quotas")
-    staged = write_and_read(staged, f"{out}/stage_quotas")
-    mark_trace_done(trace, staged).write.parquet(f"{out}/trace")
+    staged = write_version(staged, f"{out}/stage_quotas")
+    write_version(mark_trace_done(trace, staged), f"{out}/trace")
     return staged
 
 
@@ -647,7 +693,7 @@ def run_activate_quota_versions(spark, base: str, out: str | None = None) -> Dat
     """Activate accepted versions and write the new quota snapshot table."""
     t = Tables(spark, base)
     out = out or new_work_path(spark, "activate_quota_versions")
-    return write_and_read(activate_quota_versions(_trace(t)), f"{out}/quota_versions")
+    return write_version(activate_quota_versions(_trace(t)), f"{out}/quota_versions")
 
 
 def run_accept_quota_items(spark, base: str) -> DataFrame:
@@ -665,8 +711,7 @@ def run_latest_quota_snapshot(spark, base: str) -> DataFrame:
 def run_changed_quotas(spark, base: str) -> DataFrame:
     t = Tables(spark, base)
     trace, final, staged = _staged(t)
-    in_force = quotas_in_force(trace, final, quota_runs(t), t["periods"], t["positions"], t["territory_quotas"])
-    return changed_quotas(staged, in_force)
+    return changed_quotas(staged, trace, final, quota_runs(t))
 
 
 def run_close_previous_quota_versions(spark, base: str) -> DataFrame:

@@ -10,12 +10,15 @@ spreads the quotes across tasks.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide.functions.text import norm_key, replace_all
 from comptide.session import new_work_path
-from comptide.sources.sinks import JSON_TIME_OPTIONS, export_json
+from comptide.sources.sinks import export_json
 from comptide.sources.tables import Tables
 
 MAIN_PLACEHOLDER = "DUMMY ARTICLE GENERAL"
@@ -53,6 +56,19 @@ def route_quote_items(lines: DataFrame, local_parts=None, sales_org=None, channe
     return q.withColumn("route", F.when(F.col("is_main"), own).otherwise(F.coalesce(main_route, own)))
 
 
+def exact_product(a: str, b: str) -> Column:
+    """Product of two decimal(25,10) columns to ten places.
+
+    Spark would cut the places of a product this wide, so whole and
+    fractional parts are multiplied one by one.
+    """
+    def parts(name: str) -> tuple[Column, Column]:
+        whole = F.expr(f"`{name}` DIV 1").cast("decimal(15,0)")
+        return whole, (F.col(name) - whole).cast("decimal(10,10)")
+
+    return reduce(add, ((x * y).cast("decimal(35,10)") for x in parts(a) for y in parts(b)))
+
+
 def price_summary(routed: DataFrame) -> DataFrame:
     """Numbered priced lines and a total per quote and route.
 
@@ -70,7 +86,7 @@ def price_summary(routed: DataFrame) -> DataFrame:
     label = F.when(F.col("is_main") & (F.col("product_name") == MAIN_PLACEHOLDER), F.col("description")) \
              .when(F.col("is_main"), F.coalesce("customer_description", "description", "product_name")) \
              .otherwise(F.col("product_name"))
-    amount = (F.col("quantity").cast("decimal(18,10)") * F.col("unit_price").cast("decimal(19,10)")).cast(AMOUNT)
+    amount = exact_product("quantity", "unit_price").cast(AMOUNT)
     lines = numbered.select("quote_id", "route", number.alias("number"), label.alias("label"), amount.alias("amount"))
     totals = lines.groupBy("quote_id", "route").agg(F.sum("amount").cast(AMOUNT).alias("amount")) \
                   .select("quote_id", "route", F.lit("TOTAL").alias("number"), F.lit(None).cast("string").alias("label"),
@@ -165,9 +181,7 @@ def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES, local
 def export_statements_json(totals: DataFrame, path: str) -> DataFrame:
     """Write one JSON record per position and period; return the stored records."""
     records = totals.select("position_id", "period_id", "total", "first_run_date")
-    export_json(records, path)
-    spark = totals.sparkSession
-    return spark.read.schema(records.schema).options(**JSON_TIME_OPTIONS).json(path)
+    return export_json(records, path)
 
 
 # ----- jobs over a folder of tables -------------------------------------------------------------

@@ -22,13 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comptide.operators.sizing import bounded_broadcast
 from comptide.operators.temporal import is_live, overlaps
 
-# Bound on run x territory x position rows for the broadcast side (about 100 bytes a row, so
-# at most about 50 MB is shipped to each executor).
-MAX_TERRITORY_POSITIONS = 500_000
-
 
 def territories(territory_quotas: DataFrame) -> DataFrame:
     """One row per program and territory; its window spans the territory's quota rows."""
@@ -66,8 +61,7 @@ def run_territory_positions(runs: DataFrame, territory_quotas: DataFrame, positi
 
 def _linked(links: DataFrame, tpos: DataFrame) -> DataFrame:
     """Links joined to the run's territory positions on territory, windows overlapping."""
-    small = bounded_broadcast(tpos, MAX_TERRITORY_POSITIONS)
-    return (links.join(small, "territory_id")
+    return (links.join(tpos, "territory_id")
                  .filter(overlaps("t_valid_from", "t_valid_to", "link_valid_from", "link_valid_to")))
 
 
@@ -104,7 +98,7 @@ def territory_products(runs: DataFrame, territory_quotas: DataFrame, positions:
                           .join(live_products, "product_id", "left_semi"))
     cats = categories.filter(is_live()).select(F.col("category_id").alias("_c_id"), F.col("name").alias("category"),
                                                F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"))
-    with_cat = (links.join(bounded_broadcast(cats, MAX_TERRITORY_POSITIONS),
+    with_cat = (links.join(cats,
                            (F.col("category_id") == F.col("_c_id"))
                            & overlaps("link_valid_from", "link_valid_to", "_c_from", "_c_to"), "left")
                      .drop("_c_id", "_c_from", "_c_to"))
@@ -169,12 +163,12 @@ def current_quotas(quotas: DataFrame, variables: DataFrame, assignments: DataFra
                                            "start_date", "end_date")
     chain = (fv.join(a, "assignment_id").filter(overlaps("f_from", "f_to", "a_from", "a_to"))
                .join(v, "variable_id").filter(overlaps("a_from", "a_to", "v_from", "v_to"))
-               .join(bounded_broadcast(q, MAX_TERRITORY_POSITIONS), "quota_id")
+               .join(q, "quota_id")
                .filter(overlaps("v_from", "v_to", "q_from", "q_to"))
                .join(pos, "position_id")
                .filter((F.col("a_from") == F.col("p_from"))
                        & (F.col("p_from") < F.col("f_to")) & (F.col("p_to") >= F.col("f_to"))))
-    with_period = (chain.join(bounded_broadcast(per, MAX_TERRITORY_POSITIONS), ["period_type", "calendar"])
+    with_period = (chain.join(per, ["period_type", "calendar"])
                         .filter(overlaps("f_from", "f_to", "start_date", "end_date")))
     return with_period.select("position_id", "position_name", "quota_name", "unit", "period_type", "period_name",
                               "start_date", "end_date", "value")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -61,11 +60,3 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared work folder for one job's output."""
     root = checkpoint_root(spark)
     return f"{root}/comptide/{name}/{uuid.uuid4().hex}"
-
-
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.replace("file://", "").replace("file:", ""))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import time
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", fmt: str = "parquet") -> DataFrame:
@@ -15,6 +17,28 @@ def write_and_read(df: DataFrame, path: str, mode: str = "errorifexists", fmt: s
     return df.sparkSession.read.format(fmt).load(path)
 
 
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return it as stored.
+
+    A job that runs again thus replaces what readers see, and no file is deleted: each
+    version has a folder of its own, named by its time.
+    """
+    target = f"{path}/version={time.time_ns():020d}"
+    df.write.format(fmt).options(**options).save(target)
+    return df.sparkSession.read.schema(df.schema).format(fmt).options(**options).load(target)
+
+
+def newest_version(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest complete version at ``path``; None if there is none."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    found = [s.getPath().toString() for s in files.listStatus(folder) if s.getPath().getName().startswith("version=")]
+    done = [f for f in found if files.exists(spark._jvm.org.apache.hadoop.fs.Path(f, "_SUCCESS"))]
+    return max(done, default=None)
+
+
 def materialize(df: DataFrame, path: str, append: bool = False, partition_by=()) -> None:
     """Create a table from a query (the path must be new), or append to it."""
     w = df.write.mode("append" if append else "errorifexists")
@@ -30,6 +54,6 @@ JSON_TIME_OPTIONS = {
 }
 
 
-def export_json(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row to a new folder ``path``."""
-    df.write.mode("errorifexists").options(**JSON_TIME_OPTIONS).json(path)
+def export_json(df: DataFrame, path: str) -> DataFrame:
+    """Write one JSON object per row as the newest version of the export at ``path``."""
+    return write_version(df, path, "json", **JSON_TIME_OPTIONS)

@@ -31,6 +31,12 @@ class Tables:
             self._cache[name] = reader.parquet(self.path(name))
         return self._cache[name]
 
+    def with_table(self, name: str, table: DataFrame) -> Tables:
+        """The same tables with ``table`` in place of one of them; derived tables are kept."""
+        other = Tables(self.spark, self.base)
+        other._cache = self._cache | {name: table}
+        return other
+
     def derived(self, name: str, build) -> DataFrame:
         """A table derived from these tables, built once per ``Tables`` and reused.
 

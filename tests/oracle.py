@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["periods", "quota_minimums", "reason_products", "positions", "stage_lines", "txns",
-          "assignments", "credits", "payouts", "territory_quotas", "plan_documents", "quote_lines"]
+          "assignments", "credits", "payouts", "territory_quotas", "plan_documents", "quote_lines", "quota_runs", "attribute_order", "item_links",
+          "item_acceptances", "documents"]
 
 
 def duck(base: str, sql: str):

@@ -1,6 +1,7 @@
 """Hand-built boundary cases across the jobs (all keys and names are made up for the tests)."""
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import functions as F
 
@@ -245,13 +246,15 @@ def test_restage_change_set_gives_the_same_table_as_restaging(spark):
         _stage(1, PAY, D(2023, 1, 10), batch="B0", order_no="X"),
         _stage(2, PAY, D(2023, 1, 11), batch="B0", order_no="W"),
         _stage(5, PAY, D(2023, 2, 10), batch="B1", order_no="X"),      # re-delivers X of B0
-        _stage(6, PAY, D(2023, 2, 11), batch="B1", order_no="Y")])
+        _stage(6, PAY, D(2023, 2, 11), batch="B1", order_no="Y"),
+        _stage(3, SALE, D(2023, 2, 11), batch="B1", order_no="S")])     # the batch's sales stay
     new_rows = ingest.stage_payment_batch(stage, "B1").drop("stage_id")
     inserted, superseded = ingest.restage_changes(stage, "B1", new_rows)
-    assert [r.stage_id for r in superseded.collect()] == [1]
+    assert sorted(r.stage_id for r in superseded.collect()) == [1, 5, 6]
     key = lambda df: sorted((r.stage_id, r.order_no, r.batch) for r in df.collect())
-    assert key(ingest.apply_restage(stage, "B1", inserted, superseded)) == key(ingest.restage(stage, "B1", new_rows))
-    assert key(inserted) == [(3, "X", "B1"), (4, "Y", "B1")]
+    after = ingest.apply_restage(stage, inserted, superseded)
+    assert key(after) == key(ingest.restage(stage, "B1", new_rows))
+    assert key(after) == [(2, "W", "B0"), (3, "S", "B1"), (4, "X", "B1"), (5, "Y", "B1")]
 
 
 def test_running_totals_before_split_hot_groups_match_brute_force(spark):
@@ -288,22 +291,51 @@ def test_attainment_and_rates_per_incentive(spark):
     assert rates == [(" SIGNINGS KICKER", None, None), ("REVENUE BONUS", 20.0, 2.0)]
 
 
-def test_changed_quotas_compare_value_unit_and_window_null_safely(spark):
-    cols = "position_name string, quota_name string, valid_from date, valid_to date, value double, unit string"
-    h1, h2 = D(2024, 1, 1), D(2024, 7, 1)
-    staged = spark.createDataFrame([
-        ("P", "Q_Revenue_Final", h1, h2, 10.0, "EUR"),     # same as in force: not staged
-        ("P", "Q_Profit_Final", h1, h2, 11.0, "EUR"),      # value changed
-        ("P", "Q_Signings_Final", h1, h2, 12.0, "USD"),    # unit changed
-        ("Q", "Q_Revenue_Final", h1, h2, None, "EUR"),     # null value equal to null value: not staged
-        ("R", "Q_Revenue_Final", h1, h2, 5.0, "EUR"),      # nothing in force
-    ], cols)
-    in_force = spark.createDataFrame([
-        ("P", "Q_Revenue_Final", h1, h2, 10.0, "EUR"), ("P", "Q_Profit_Final", h1, h2, 9.0, "EUR"),
-        ("P", "Q_Signings_Final", h1, h2, 12.0, "EUR"), ("Q", "Q_Revenue_Final", h1, h2, None, "EUR"),
-    ], cols)
-    got = sorted((r.position_name, r.quota_name) for r in quotas.changed_quotas(staged, in_force).collect())
-    assert got == [("P", "Q_Profit_Final"), ("P", "Q_Signings_Final"), ("R", "Q_Revenue_Final")]
+def _two_runs(spark):
+    """Two runs of one half-year for position 7: profit changes, revenue does not, signings are new."""
+    runs = spark.createDataFrame([(1, 10, "HY1 2024"), (2, 20, "HY1 2024")], "run_key long, program_id long, half_name string")
+    final = spark.createDataFrame(
+        [(program, 7, element, "EUR", f"Q_{element}_Final", value) for program, element, value in [
+            (10, "Revenue", 10.0), (10, "Profit", 9.0), (20, "Revenue", 10.0), (20, "Profit", 11.0), (20, "Signings", 5.0)]],
+        "program_id long, position_id long, element string, unit string, quota_name string, final double")
+    trace = spark.createDataFrame(
+        [(1, 7, "HY1 2024", 1, "ACCEPTED", T(2024, 1, 5)), (2, 7, "HY1 2024", 2, "ACCEPTED", T(2024, 2, 5))],
+        "document_id long, position_id long, half_name string, run_key long, status string, accepted timestamp_ntz")
+    return runs, final, trace
+
+
+def test_changed_quotas_compare_with_the_version_accepted_before(spark):
+    runs, final, trace = _two_runs(spark)
+    staged = (trace.join(runs.drop("half_name"), "run_key").join(final, ["program_id", "position_id"])
+              .withColumnRenamed("final", "value"))
+    got = sorted((r.document_id, r.element) for r in quotas.changed_quotas(staged, trace, final, runs).collect())
+    assert got == [(1, "Profit"), (1, "Revenue"), (2, "Profit"), (2, "Signings")]
+
+
+def test_item_acceptance_opens_the_newest_run(spark):
+    runs, final, trace = _two_runs(spark)
+    rows = quotas.accept_quota_items(trace.filter("document_id = 1"), final, runs).collect()
+    assert sorted((r.element, r.run_key) for r in rows if r.is_active) == [("Profit", 2), ("Revenue", 2)]
+
+
+def test_exact_product_of_wide_decimals(spark):
+    from comptide.plans.statements import exact_product
+    rows = [("150000000.1234567891", "2000000000.0000000009"), ("-3.5000000001", "7.25"), ("0.3333333333", "0.3333333333"), (None, "1")]
+    wide = decimal.Context(prec=60)
+    df = spark.createDataFrame(rows, "a string, b string").selectExpr("a AS x", "CAST(a AS decimal(25,10)) a", "CAST(b AS decimal(25,10)) b")
+    got = {r.x: r.p for r in df.select("x", exact_product("a", "b").alias("p")).collect()}
+    for a, b in rows[:3]:
+        exact = wide.multiply(decimal.Decimal(a), decimal.Decimal(b))
+        assert got[a] == exact.quantize(decimal.Decimal("1e-10"), decimal.ROUND_HALF_UP, wide)
+    assert got[None] is None
+
+
+def test_lookup_grid_has_no_size_limit(spark):
+    from comptide.operators.lookups import flatten_grid
+    labels = spark.range(1100).selectExpr("id AS a", "id AS b", "1.5D AS value")
+    grid = flatten_grid(labels, ["a", "b"], "value")
+    assert grid.count() == 1100 * 1100
+    assert grid.filter("value IS NOT NULL").count() == 1100
 
 
 def test_lookup_grid_cache_is_rebuilt_only_when_the_source_is_newer(spark, tmp_path):
