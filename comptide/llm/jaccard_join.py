@@ -9,12 +9,14 @@ lowest); sets near a band's edge get the signatures of the next band too.
 Equal sets are joined to one class first, so thousands of copies cost one set.  Within a
 bucket of classes that share a signature, not all pairs are formed:
 
-1. Each class is paired with its neighbour in the order of a parity sketch; the pairs are
-   checked against the sets themselves, and those that link give first components.
+1. Each class is paired with its neighbour in the order of a parity sketch.  As many of the
+   pairs as connect all of them are checked against the sets themselves, and those that
+   link give first components.
 2. What is left are pairs across components.  The classes outside a bucket's largest
    component are joined with the bucket, under a condition on the sketches that no
    similar pair fails: the sketches of two sets never differ in more bits than the sets
-   in n-grams.  These pairs are checked in the same way.
+   in n-grams.  Similar sets also agree in a known number of partitions; pairs that
+   share fewer signatures are dropped, and the others checked in the same way.
 
 So every link between different components is found, whatever the size of a bucket.
 
@@ -38,7 +40,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptide.llm.components import connected_components
+from comptide.llm.components import connected_components, spanning_pairs
 from comptide.llm.text_blocks import LOWER_VALUES, TextBlock, blocks, mix
 from comptide.session import new_work_path
 from comptide.sources.sinks import write_and_read
@@ -46,7 +48,7 @@ from comptide.sources.sinks import write_and_read
 BAND = 1.4
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
-SETS = f"doc_id long, text_key long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}, signatures array<long>"
+SETS = f"doc_id long, text_key long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}"
 
 
 def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -76,16 +78,16 @@ def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         low.append(max(low[-1] + 1, int(low[-1] * BAND) + 1))
     partitions, spare = [], []
     for start, end in zip(low, low[1:], strict=False):
-        differ = (end - 1) * (100 - percent) // percent
+        differ = 2 * (end - 1) * (100 - percent) // (100 + percent)
         smallest = start * percent / 100
-        empty = 2 + int(2.5 * (differ + 1) * exp(-smallest / (1.2 * (differ + 1)))) if differ else 0
+        empty = 2 + int(1.3 * (differ + 1) * exp(-smallest / (1.2 * (differ + 1)))) if differ else 0
         partitions.append(differ + 1 + empty)
         spare.append(empty)
     return np.array(low), np.array(partitions), np.array(spare)
 
 
-def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Signatures of each set, in order of set, and where each set's begin.
+def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures of each set in order of set, where each set's begin, and how many it shares with any similar set.
 
     Two sets that differ in d partitions agree in all others.  A band has so many that some
     agree which are not empty, unless a set has more empty partitions than the band allows
@@ -95,6 +97,7 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
     size = np.diff(bounds)
     band = np.searchsorted(low, size, "right") - 1
     found, owners = [], []
+    agree = np.full(len(size), np.iinfo(np.int64).max)
     for shift in (0, 1):
         member = np.flatnonzero((size > 0) & ((shift == 0) | (size * 100 // percent >= low[np.minimum(band + 1, len(low) - 1)])))
         own = band[member] + shift
@@ -111,13 +114,14 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
         owner = np.repeat(np.arange(len(member)), counts)
         empty = counts - np.bincount(owner, filled, len(member)).astype(np.int64)
         keep = filled | (empty > spare[own])[owner]
+        agree[member] = np.minimum(agree[member], np.maximum(1, 1 + spare[own] - empty))
         part = np.arange(len(sums)) - np.repeat(starts, counts)
         key = mix(sums + mix(np.repeat(own, counts).astype(np.uint64) << np.uint64(40) | part.astype(np.uint64)))
         found.append(key[keep])
         owners.append(member[owner[keep]])
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
-    return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(size) + 1))
+    return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(size) + 1)), agree
 
 
 def _sketches(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -133,8 +137,8 @@ def _lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values.view(np.int64)))
 
 
-def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """Size, identity, sketch and signatures of every document's set."""
+def document_sets(docs: DataFrame, n: int) -> DataFrame:
+    """Size, identity and sketch of every document's set."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,13 +146,31 @@ def document_sets(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 grams, bounds = ngram_sets(block, n)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"][part], batch["text_key"][part], pa.array(np.diff(bounds)), _set_ids(grams, bounds),
-                     *map(pa.array, np.ascontiguousarray(_sketches(grams, bounds).T)),
-                     _lists(*signatures(grams, bounds, percent))],
-                    names=["doc_id", "text_key", "set_size", "set_id", *SKETCH, "signatures"])
+                     *map(pa.array, np.ascontiguousarray(_sketches(grams, bounds).T))],
+                    names=["doc_id", "text_key", "set_size", "set_id", *SKETCH])
 
     return docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).mapInArrow(read, SETS)
 
 
+def signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """(signature, set_id, agree) of all sets; a task gives those of equal sets once."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for _, block in blocks(batch["text"]):
+                grams, bounds = ngram_sets(block, n)
+                ids = _set_ids(grams, bounds).to_numpy()
+                new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
+                size = np.where(new, np.diff(bounds), 0)
+                grams = grams[np.repeat(new, np.diff(bounds))]
+                found, owner, agree = signatures(grams, np.concatenate([[0], np.cumsum(size)]), percent)
+                rows = (found.view(np.int64), np.repeat(ids, np.diff(owner)), np.repeat(agree, np.diff(owner)))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, rows)], names=["signature", "set_id", "agree"])
+
+    return docs.select("text").mapInArrow(read, "signature long, set_id long, agree long")
+
+
 def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One number for each set, whatever the order of its members."""
     sums = np.zeros(len(grams) + 1, np.uint64)
@@ -171,7 +193,9 @@ def _members(texts: DataFrame, n: int) -> DataFrame:
 def _sketches_allow(percent: int, a: str, b: str) -> Column:
     """False only for sets that are too different: similarity bounds the n-grams two sets differ in."""
     differ = reduce(add, (F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH))
-    return differ * (100 + percent) <= (F.col(f"{a}.set_size") + F.col(f"{b}.set_size")) * (100 - percent)
+    one, other = F.col(f"{a}.set_size"), F.col(f"{b}.set_size")
+    return ((100 * one >= percent * other) & (100 * other >= percent * one)
+            & (differ * (100 + percent) <= (one + other) * (100 - percent)))
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -185,16 +209,19 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
 def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``find_groups`` with the hash of each row's text, and whether the row is its component's first."""
     path = new_work_path(docs.sparkSession, "near_duplicates")
-    sets = write_and_read(document_sets(docs, n, percent), f"{path}/sets")
+    sets = write_and_read(document_sets(docs, n), f"{path}/sets")
     classes = sets.where("set_size > 0").groupBy("set_id").agg(
-        *(F.any_value(c).alias(c) for c in ("set_size", *SKETCH, "signatures")), F.min("doc_id").alias("doc_id"))
+        *(F.any_value(c).alias(c) for c in ("set_size", *SKETCH)), F.min("doc_id").alias("doc_id"))
     bucket = Window.partitionBy("signature")
-    shared = (classes.select("set_id", F.explode("signatures").alias("signature"))
-              .withColumn("size", F.count("*").over(bucket)).where("size > 1").drop("size"))
-    shared = write_and_read(shared.join(sets.groupBy("set_id").agg(
-        *(F.any_value(c).alias(c) for c in ("set_size", *SKETCH))), "set_id"), f"{path}/shared")
-
-    # One text of each class that shares a signature is read again for its set.
+    several = signature_rows(docs, n, percent).withColumns(
+        {"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)}).where("low != high")
+    sketched = several.select("signature", "set_id", "agree").distinct().join(classes.drop("doc_id"), "set_id")
+    # Only classes with a possible partner in the bucket go on.
+    partner = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") != F.col("y.set_id"))
+    shared = write_and_read(sketched.alias("x").join(
+        sketched.alias("y"), partner & _sketches_allow(percent, "x", "y"), "left_semi"), f"{path}/shared")
+
+    # One text of each such class is read again for its set.
     chosen = shared.select("set_id").distinct()
     owners = classes.join(chosen, "set_id", "left_semi").select("doc_id")
     texts = docs.alias("d").join(owners.alias("o"), F.col("d.doc_id").eqNullSafe(F.col("o.doc_id")), "left_semi")
@@ -206,13 +233,17 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     side = F.struct("set_id", "set_size", *SKETCH)
     near = (shared.select(side.alias("x"), F.lag(side).over(bucket.orderBy(*order, "set_id")).alias("y"))
             .where(F.col("y").isNotNull() & _sketches_allow(percent, "x", "y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = write_and_read(_linked(near, members, percent), f"{path}/links=1")
+            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
+            .agg(F.count("*").alias("times"), F.max("x.set_size").alias("size")))
+    # The sketches of large sets say little; there, meeting once is no sign of likeness.
+    telling = 64 * SKETCH_WORDS * (100 + percent) // (5 * (100 - percent))
+    near = near.where((F.col("times") > 1) | (F.col("size") < telling)).select("a", "b")
+    links = write_and_read(_linked(spanning_pairs(near), members, percent), f"{path}/links=1")
 
     first = connected_components(links)
     sizes = first.groupBy("component").agg(F.count("*").alias("weight"))
     placed = shared.join(first.join(sizes, "component").withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "signature", "set_id", "set_size", *SKETCH, F.coalesce("component", "set_id").alias("component"),
+        "signature", "set_id", "agree", "set_size", *SKETCH, F.coalesce("component", "set_id").alias("component"),
         F.coalesce("weight", F.lit(1)).alias("weight"))
     placed = write_and_read(placed, f"{path}/placed")
     mixed = placed.groupBy("signature").agg(
@@ -223,7 +254,9 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
                                      & (F.col("x.component") != F.col("y.component"))
                                      & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
                                      & _sketches_allow(percent, "x", "y"))
-    more = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    more = across.groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).agg(
+        F.count("*").alias("times"), F.max(F.greatest("x.agree", "y.agree")).alias("agree")).where("times >= agree")
+    more = more.select("a", "b")
     links = links.union(write_and_read(_linked(more, members, percent), f"{path}/links=2"))
 
     found = connected_components(links)
