@@ -2,14 +2,15 @@
 
 Each merge (one streaming micro-batch, numbered by its epoch) writes only
 its own rows, the latest per key within the batch, as ``<root>/epoch=<n>/``.
-Every ``compact_every`` epochs the epochs since the last base are folded
-with that base into a new base ``<root>/base=<n>/`` holding one row per
-key.  A folder counts once its write finished (``_SUCCESS``).  Reading folds
-the newest base with the later epochs, keeping the row with the greatest
-``order`` per key (a ``max_by`` aggregate, combined map-side).
-
-A micro-batch therefore costs a write of its own size, and the whole table
-is rewritten only once per ``compact_every`` batches, however the keys of a
+Every ``compact_every`` epochs these are folded into one part
+``<root>/base=<n>/`` with one row per key, every ``compact_every`` such parts
+into a larger one, and so on.  A folder counts once its write finished
+(``_SUCCESS``).  Reading folds the largest parts and the epochs after them,
+keeping the row with the greatest ``order`` per key (a ``max_by`` aggregate,
+combined map-side).
+
+A micro-batch therefore costs a write of its own size, and each row is
+written again only as often as the logarithm of the number of epochs, however the keys of a
 batch are spread.  Every write goes to a new ``attempt=<id>`` folder below
 its epoch or base and nothing is ever deleted; writing an epoch or a base
 again from the same inputs gives the same rows, and a read takes one
@@ -68,42 +69,54 @@ def committed_paths(spark: SparkSession, root: str, kind: str) -> dict[int, str]
 
 
 def _fold(spark: SparkSession, root: str, schema: StructType, keys, order,
-          upto: int | None = None, below_base: int | None = None) -> DataFrame | None:
-    """The newest base (below ``below_base``) folded with the later epochs up to ``upto``."""
-    base_paths = committed_paths(spark, root, "base")
-    bases = sorted(b for b in base_paths if below_base is None or b < below_base)
-    base = bases[-1] if bases else None
-    epoch_paths = committed_paths(spark, root, "epoch")
-    epochs = [e for e in sorted(epoch_paths) if (base is None or e > base) and (upto is None or e <= upto)]
-    paths = ([base_paths[base]] if base is not None else []) + [epoch_paths[e] for e in epochs]
+          last: int | None = None, span: int | None = None) -> DataFrame | None:
+    """The ``span`` epochs up to ``last`` (by default all), read from the largest parts below that span."""
+    epochs, bases = committed_paths(spark, root, "epoch"), committed_paths(spark, root, "base")
+    at = max([*epochs, *bases], default=-1) if last is None else last
+    end = -1 if span is None else at - span
+    paths = []
+    while at > end:
+        size = _span_of(bases[at]) if at in bases else 1
+        whole = size > 1 and (span is None or size < span)
+        if whole or at in epochs:
+            paths.append(bases[at] if whole else epochs[at])
+        at -= size if whole else 1
     if not paths:
         return None
     rows = spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
     return rows if len(paths) == 1 else latest_per_key(rows, keys, order)
 
 
+def _span_of(path: str) -> int:
+    """Number of epochs in a part, from its folder's name."""
+    return int(path.rsplit("attempt=", 1)[1].split("-")[0])
+
+
 def read_table(spark: SparkSession, root: str, schema: StructType, keys, order) -> DataFrame:
     """Current contents of the table: one row per key."""
     folded = _fold(spark, root, schema, keys, order)
     return folded if folded is not None else spark.createDataFrame([], schema)
 
 
-def compact(spark: SparkSession, root: str, schema: StructType, keys, order, upto: int) -> None:
-    """Fold the newest earlier base and the epochs up to ``upto`` into ``base=<upto>``."""
-    folded = _fold(spark, root, schema, keys, order, upto=upto, below_base=upto)
+def compact(spark: SparkSession, root: str, schema: StructType, keys, order, upto: int, span: int) -> None:
+    """Fold the ``span`` epochs up to ``upto`` into ``base=<upto>``."""
+    folded = _fold(spark, root, schema, keys, order, last=upto, span=span)
     if folded is not None:
-        folded.write.parquet(f"{root}/base={upto}/attempt={uuid.uuid4().hex}")
+        folded.write.parquet(f"{root}/base={upto}/attempt={span}-{uuid.uuid4().hex}")
 
 
 def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, compact_every: int = 8) -> None:
     """Merge one batch of rows into the table as epoch ``epoch``.
 
     Within the batch, and later against the stored rows, the row with the
-    greatest ``order`` wins per key.  Every ``compact_every``-th epoch also
-    compacts, so the decision depends only on the epoch number and a
-    replayed epoch repeats it.
+    greatest ``order`` wins per key.  An epoch also folds as many epochs as the
+    largest power of ``compact_every`` (2 or more) that divides their number, so
+    the decision depends only on the epoch number and a replayed epoch repeats it.
     """
     spark = batch.sparkSession
     latest_per_key(batch, keys, order).write.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
-    if (epoch + 1) % compact_every == 0:
-        compact(spark, root, batch.schema, keys, order, epoch)
+    span = 1
+    while (epoch + 1) % (span * compact_every) == 0:
+        span *= compact_every
+    if span > 1:
+        compact(spark, root, batch.schema, keys, order, epoch, span)

@@ -75,3 +75,15 @@ def test_compaction_keeps_the_latest_row_per_key_across_bases_and_epochs(spark):
     merge_epoch(spark.createDataFrame(batches[3], schema), root, 3, KEY, ORDER, 2)   # replay a compacting epoch
     again = sorted((r.order_no, r.txn_id) for r in read_table(spark, root, schema, KEY, ORDER).collect())
     assert again == got
+
+
+def test_parts_grow_with_the_number_of_epochs(spark):
+    """Each row is written once for its epoch and once for each size of part."""
+    from comptide.streaming.keyed_table import committed_paths
+    root = tempfile.mkdtemp(prefix="keyed-test-")
+    schema = SCHEMAS["txns"]
+    for epoch in range(9):
+        merge_epoch(spark.createDataFrame([_row(epoch, f"O{epoch}", 1, T(2023, 1, 1))], schema), root, epoch, KEY, ORDER, 2)
+    sizes = {e: spark.read.parquet(p).count() for e, p in committed_paths(spark, root, "base").items()}
+    assert sizes == {1: 2, 3: 4, 5: 2, 7: 8}
+    assert read_table(spark, root, schema, KEY, ORDER).count() == 9
