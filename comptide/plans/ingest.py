@@ -256,8 +256,8 @@ def publish_summary_batch(stage: DataFrame, batch: str, business_unit: str, rule
                  .select(*PUBLISH_COLUMNS))
 
 
-def summary_position_assignments(stage: DataFrame, published: DataFrame, batch: str) -> DataFrame:
-    """Distinct positions of each summary's source sale lines, numbered 1..k by name.
+def summary_position_assignments(stage: DataFrame, published: DataFrame, batch: str, highest: int = 0) -> DataFrame:
+    """Distinct positions of each summary's source sale lines, numbered by name after the batch's ``highest`` set.
 
     A summary's source lines are the batch's sale lines of its policy and
     subline.
@@ -267,7 +267,7 @@ def summary_position_assignments(stage: DataFrame, published: DataFrame, batch:
                                         .select("policy_no", "subline", "position_name"))
     rows = summaries.join(sales, ["policy_no", "subline"]).select("order_no", "subline", "position_name").distinct()
     return (number_within(rows, ["order_no", "subline"], ["position_name"], col="set_number")
-            .withColumn("set_number", F.col("set_number").cast("int")))
+            .withColumn("set_number", (F.col("set_number") + highest).cast("int")))
 
 
 def dense_stage_ids(stage: DataFrame, batch: str) -> DataFrame:
