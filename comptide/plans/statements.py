@@ -135,8 +135,27 @@ def _heading() -> Column:
     return replace_all(text, SPECIAL_CHARACTERS)
 
 
+def _listed_attributes(blocks: DataFrame, order: DataFrame, max_attributes: int) -> DataFrame:
+    """The attributes of ``blocks`` that their level-4 category lists, with place, name and value.
+
+    Where the list asks for it, the value's description follows on a line of its own.
+    """
+    place = Window.partitionBy("_category").orderBy("seq", "attribute_code")
+    listed = (order.select(norm_key("category_l4").alias("_category"), "seq", "attribute_code", "attribute_name", "more_desc",
+                           "descriptions")
+              .withColumn("line_no", F.row_number().over(place)).filter(F.col("line_no") <= max_attributes))
+    own = blocks.select("quote_id", "route", "block", norm_key("category_l4").alias("_category"), F.explode("attributes").alias("_a"))
+    found = own.join(listed, (own._category == listed._category) & (F.col("_a.name") == F.col("attribute_code")))
+    value = F.try_element_at(F.col("_a.values"), F.lit(-1))
+    told = F.filter("descriptions", lambda d: F.upper(F.trim(d["value"])) == F.upper(F.trim(value)))
+    more = F.when(F.upper(F.trim("more_desc")) == "Y", F.concat(F.lit("\n"), F.coalesce(F.get(told, F.lit(0))["description"], F.lit(""))))
+    return found.select("quote_id", "route", "block", "line_no", F.lit("attribute").alias("kind"),
+                        replace_all(F.col("attribute_name"), SPECIAL_CHARACTERS).alias("name"),
+                        F.concat(replace_all(value, SPECIAL_CHARACTERS), F.coalesce(more, F.lit(""))).alias("value"))
+
+
 def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES, local_parts=None,
-                   sales_org=None, channel=None) -> DataFrame:
+                   sales_org=None, channel=None, order: DataFrame | None = None) -> DataFrame:
     """Technical blocks per quote and pricing route, one per distinct main part.
 
     Only main items get blocks; a part already shown in the quote and route
@@ -145,6 +164,8 @@ def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES, local
     ``max_attributes``, last value wins), a placeholder's own name-value rows
     instead of attributes, and a closing spacer.  Blocks are numbered per
     quote and route in item order; notation codes print as their characters.
+    ``order`` lists the attributes to show per level-4 category; without it an
+    item shows its own in their order.
     """
     routed = route_quote_items(lines, local_parts, sales_org, channel)
     placeholder = F.col("product_name") == MAIN_PLACEHOLDER
@@ -166,6 +187,8 @@ def technical_data(lines: DataFrame, max_attributes: int = MAX_ATTRIBUTES, local
                            replace_all(F.col("_a.name"), SPECIAL_CHARACTERS).alias("name"),
                            replace_all(F.try_element_at(F.col("_a.values"), F.lit(-1)), SPECIAL_CHARACTERS)
                            .alias("value")))
+    if order is not None:
+        attrs = _listed_attributes(blocks.filter(~placeholder), order, max_attributes)
     own = (blocks.filter(placeholder)
                  .select(*keys, F.posexplode("own_rows").alias("_p", "_o"))
                  .select(*keys, (F.col("_p") + 1).alias("line_no"), F.lit("own").alias("kind"),
@@ -199,7 +222,8 @@ def run_quote_attribute_rows(spark, base: str) -> DataFrame:
 
 
 def run_technical_data(spark, base: str) -> DataFrame:
-    return technical_data(Tables(spark, base)["quote_lines"])
+    t = Tables(spark, base)
+    return technical_data(t["quote_lines"], order=t["attribute_order"])
 
 
 def run_export_statements_json(spark, base: str, out: str | None = None) -> DataFrame:

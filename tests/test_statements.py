@@ -18,7 +18,7 @@ def test_matches_reference_sql(spark, sf001, name, job, query):
     assert assert_same(job(spark, sf001), sf001, query) > 0
 
 
-def _expected_technical_data(rows):
+def _expected_technical_data(rows, attribute_order):
     """The technical blocks of collected quote lines, computed line by line in Python."""
     special = {"^2": "\u00b2", "^3": "\u00b3", "^TM": "\u2122", "^OC": "\u00b0C"}
 
@@ -66,8 +66,13 @@ def _expected_technical_data(rows):
             for i, o in enumerate(r.own_rows):
                 out.append((quote, route, block, i + 1, "own", fix(o.name), o.value))
         else:
-            for i, a in enumerate(r.attributes[:50]):
-                out.append((quote, route, block, i + 1, "attribute", fix(a.name), fix(a.values[-1]) if a.values else None))
+            listed = sorted((o.seq, o.attribute_code, o) for o in attribute_order if norm(o.category_l4) == norm(r.category_l4))
+            for i, (_, code, o) in enumerate(listed[:50]):
+                for a in r.attributes:
+                    if a.name == code:
+                        told = [d.description for d in o.descriptions or [] if norm(d.value) == norm(a.values[-1])]
+                        more = "\n" + "".join(told[:1]) if norm(o.more_desc) == "Y" else ""
+                        out.append((quote, route, block, i + 1, "attribute", fix(o.attribute_name), fix(a.values[-1]) + more))
         out.append((quote, route, block, 10_000, "spacer", None, ""))
     return sorted(out, key=repr)
 
@@ -76,7 +81,9 @@ def test_technical_blocks_match_a_line_by_line_computation(spark, sf001):
     lines = spark.read.parquet(f"{sf001}/quote_lines.parquet")
     got = sorted((tuple(r) for r in st.run_technical_data(spark, sf001)
                   .select("quote_id", "route", "block", "line_no", "kind", "name", "value").collect()), key=repr)
-    assert got == _expected_technical_data(lines.collect())
+    order = spark.read.parquet(f"{sf001}/attribute_order.parquet")
+    assert got == _expected_technical_data(lines.collect(), order.collect())
+    assert any("\n" in (r[6] or "") for r in got if r[4] == "attribute")
 
 
 def test_technical_heading_rules_on_made_up_lines(spark):
