@@ -40,7 +40,7 @@ MARK = "▁"
 #: Ways to cut a text, the finest first; the first that keeps every piece whole is used.
 CUTS = (rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^\w{MARK}]|[\d_²])+|{MARK}+", rf"{MARK}*[^{MARK}]+|{MARK}+", r".+")
 #: Parts kept for good (the first seen, so most of the frequent ones), and others kept for a while.
-FREQUENT, MEMORY = 30_000, 400_000
+FREQUENT, MEMORY = 30_000, 300_000
 #: A part, and the highest rank merged before it came and before it went.
 Edge = tuple[str, float, float]
 
@@ -76,6 +76,7 @@ class PrefixTableCodec:
         self.together: dict[int, bool] = {}
         self.frequent: dict[str, tuple[bytes, str]] = {}
         self.seen: dict[str, tuple[bytes, str]] = {}
+        self.before: dict[str, tuple[bytes, str]] = {}
 
     def _finest_cut(self) -> re.Pattern:
         for pattern in CUTS:
@@ -134,17 +135,19 @@ class PrefixTableCodec:
         if self.tied and self.tied.search(part):
             return [i for p in self.merge(part) for i in ([self.id[p]] if p in self.id else self._unknown(p))]
         last: list[int | None] = [None] * len(part)
-        together = self.together
+        together, done = self.together, -1
         for end, (piece, size) in self.automaton.iter(part):
-            if last[end] is None:
-                if size <= end and (left := last[end - size]) is not None:
-                    pair = left << 32 | piece
-                    fits = together.get(pair)
-                    if fits is None:
-                        fits = together[pair] = self._fits(left, piece)
-                    if not fits:
-                        continue
-                last[end] = piece
+            if end == done:
+                continue
+            if size <= end and (left := last[end - size]) is not None:
+                pair = left << 32 | piece
+                fits = together.get(pair)
+                if fits is None:
+                    fits = together[pair] = self._fits(left, piece)
+                if not fits:
+                    continue
+            last[end] = piece
+            done = end
         ids: list[int] = []
         end = len(part) - 1
         while end >= 0:
@@ -183,13 +186,17 @@ class PrefixTableCodec:
     def _remembered(self, part: str) -> tuple[bytes, str]:
         known = self.seen.get(part)
         if known is None:
-            ids = self._ids(part)
-            known = array("i", ids).tobytes(), self._decoded(ids)
+            known = self.before.get(part)
+            if known is None:
+                ids = self._ids(part)
+                known = array("i", ids).tobytes(), self._decoded(ids)
             if len(part) < 40:
-                memory = self.seen if len(self.frequent) >= FREQUENT else self.frequent
-                if len(memory) >= MEMORY:
-                    memory.clear()
-                memory[part] = known
+                if len(self.frequent) < FREQUENT:
+                    self.frequent[part] = known
+                else:
+                    self.seen[part] = known
+                    if len(self.seen) >= MEMORY:
+                        self.before, self.seen = self.seen, {}
         return known
 
 
