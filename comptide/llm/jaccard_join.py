@@ -215,7 +215,8 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     bucket = Window.partitionBy("signature")
     several = signature_rows(docs, n, percent).withColumns(
         {"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)}).where("low != high")
-    sketched = several.select("signature", "set_id", "agree").distinct().join(classes.drop("doc_id"), "set_id")
+    several = write_and_read(several.select("signature", "set_id", "agree").distinct(), f"{path}/several")
+    sketched = several.join(classes.drop("doc_id"), "set_id")
     # Only classes with a possible partner in the bucket go on.
     partner = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") != F.col("y.set_id"))
     shared = write_and_read(sketched.alias("x").join(
