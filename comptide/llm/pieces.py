@@ -40,7 +40,7 @@ MARK = "▁"
 #: Ways to cut a text, the finest first; the first that keeps every piece whole is used.
 CUTS = (rf"{MARK}*[^\W\d_²]+|{MARK}*(?:[^\w{MARK}]|[\d_²])+|{MARK}+", rf"{MARK}*[^{MARK}]+|{MARK}+", r".+")
 #: Parts kept for good (the first seen, so most of the frequent ones), and others kept for a while.
-FREQUENT, MEMORY = 30_000, 300_000
+FREQUENT, MEMORY = 30_000, 500_000
 #: A part, and the highest rank merged before it came and before it went.
 Edge = tuple[str, float, float]
 
