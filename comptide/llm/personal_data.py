@@ -7,12 +7,14 @@ and a telling word shortly before it raises that score; weak patterns, such as a
 national phone number, count only with such a word.  All of it is column
 expressions, row by row, so no data is moved.
 
-The patterns match the longest run from the left without overlap.  They are written
+The patterns match the longest run from the left without overlap.  Account numbers have
+their country's length, and are looked for at every word, as the words around them may
+look like parts of them.  The patterns are written
 with possessive quantifiers and bounded counts, so a very long text neither
 backtracks nor overflows the stack.
 
 Defined results: a null or empty text has no spans.  Positions count code points,
-ends are exclusive.  Spans of different kinds may overlap.  Repeated rows and null
+ends are exclusive.  Spans of different kinds, and account numbers, may overlap.  Repeated rows and null
 ids are handled like any others, and an empty table gives an empty result.
 ``find_spans`` keeps ``doc_id`` alone; ``redact`` keeps all columns, whatever their
 names, and changes ``text`` (and ``n_chars``, its length, where there is one).
@@ -30,6 +32,14 @@ THRESHOLD = 0.6
 CONTEXT_GAIN = 0.3
 CONTEXT_CHARS = 40
 
+#: Countries by the length of their account numbers.
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU"}
+
 
 def _digits(hit: Column) -> Column:
     return F.regexp_replace(hit, "[^0-9]", "")
@@ -67,13 +77,17 @@ class Kind:
     score: float
     context: str
     valid: Callable[[Column], Column] = lambda hit: F.lit(True)
+    #: Signs after which the search goes on, for patterns that take these and have the whole span as group 1.
+    step: int | None = None
 
 
 EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?+[A-Z0-9]){11,30}+(?![A-Za-z0-9])"
+IBAN = (r"(?<![A-Za-z0-9])(?=((?:" + "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
+    + r")(?![A-Za-z0-9])))[A-Z]{2}[0-9]{2}")
 LOCAL_PHONE = r"(?<![0-9+(.-])(?<![0-9+] )\(?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -]?[0-9]{4}(?![ -]?[0-9])"
 NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
@@ -87,7 +101,7 @@ SURE = (
 )
 #: Kinds that count from ``THRESHOLD`` on, with their context.
 SCORED = (
-    Kind("iban", IBAN, 0.8, r"iban|account|bank|konto", mod_97),
+    Kind("iban", IBAN, 0.8, r"iban|account|bank|konto", mod_97, step=4),
     Kind("local_phone", LOCAL_PHONE, 0.3, r"phone|call|\btel|mobile|fax", _digit_count(9, 12)),
     Kind("national_id", NATIONAL_ID, 0.3, r"\bssn\b|social security|national id|\bid no"),
 )
@@ -96,21 +110,26 @@ SCORED = (
 def _spans(text: Column, kind: Kind) -> Column:
     """Valid spans of one kind: array of (kind, start, end, score)."""
     parts = F.arrays_zip(F.split(text, kind.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0)).alias("hit"))
-    none = F.array().cast("array<struct<start:int,end:int,gap:string,hit:string>>")
+                         F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0)).alias("hit"))
+    none = F.array().cast("array<struct<start:int,end:int,told:boolean,hit:string>>")
+    near = F.lit(CONTEXT_CHARS)
+    hits = F.transform(F.filter(parts, lambda part: part["hit"].isNotNull()), lambda part: F.struct(
+        F.char_length(part["gap"]).alias("skip"), F.right(part["gap"], near).alias("gap"), part["hit"].alias("hit"),
+        (F.left(part["hit"], F.lit(kind.step)) if kind.step else part["hit"]).alias("taken")))
 
     def place(seen: Column, part: Column) -> Column:
-        start = seen["at"] + F.char_length(part["gap"])
-        end = start + F.char_length(part["hit"])
-        span = F.struct(start.alias("start"), end.alias("end"), F.right(part["gap"], F.lit(CONTEXT_CHARS)).alias("gap"),
+        start = seen["at"] + part["skip"]
+        told = F.lower(part["gap"]).rlike(kind.context)
+        span = F.struct(start.alias("start"), (start + F.char_length(part["hit"])).alias("end"), told.alias("told"),
                         part["hit"].alias("hit"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return F.struct((start + F.char_length(part["taken"])).alias("at"),
+                        F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    hits = F.filter(parts, lambda part: part["hit"].isNotNull())
-    placed = F.aggregate(hits, F.struct(F.lit(0).alias("at"), none.alias("spans")), place, lambda seen: seen["spans"])
+    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    placed = F.aggregate(hits, first, place, lambda seen: seen["spans"])
     scored = F.transform(F.filter(placed, lambda span: kind.valid(span["hit"])), lambda span: F.struct(
         F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
-        F.when(F.lower(span["gap"]).rlike(kind.context), F.least(F.lit(1.0), F.lit(kind.score + CONTEXT_GAIN)))
+        F.when(span["told"], F.least(F.lit(1.0), F.lit(kind.score + CONTEXT_GAIN)))
         .otherwise(F.lit(kind.score)).alias("score")))
     return scored if kind in SURE else F.filter(scored, lambda span: span["score"] >= THRESHOLD)
 
