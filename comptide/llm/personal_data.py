@@ -4,8 +4,9 @@ Regular expressions propose spans.  Validators drop what cannot be real: Luhn's
 sum for card numbers, the remainder modulo 97 for bank accounts, the range of
 address parts and the number of digits.  What passes starts with its kind's score,
 and a telling word shortly before it raises that score; weak patterns, such as a
-national phone number, count only with such a word.  All of it is column
-expressions, row by row, so no data is moved.
+national phone number, count only with such a word.  In a list of numbers the word
+before the first one tells of them all.  All of it is column expressions, row by row,
+so no data is moved.
 
 The patterns match the longest run from the left without overlap.  Account numbers have
 their country's length, and are looked for at every word, as the words around them may
@@ -31,6 +32,8 @@ from pyspark.sql import functions as F
 THRESHOLD = 0.6
 CONTEXT_GAIN = 0.3
 CONTEXT_CHARS = 40
+#: What parts the entries of a list: signs, or one short word between signs.
+LIST_GAP = r"^[^\p{L}\p{N}]{1,5}(?:\p{L}{1,5}[^\p{L}\p{N}]{1,5})?$"
 
 #: Countries by the length of their account numbers.
 IBAN_COUNTRIES = {
@@ -119,13 +122,15 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     def place(seen: Column, part: Column) -> Column:
         start = seen["at"] + part["skip"]
-        told = F.lower(part["gap"]).rlike(kind.context)
+        before = F.right(F.concat(seen["before"], part["gap"]), near)
+        told = F.lower(before).rlike(kind.context) | (seen["told"] & part["gap"].rlike(LIST_GAP))
         span = F.struct(start.alias("start"), (start + F.char_length(part["hit"])).alias("end"), told.alias("told"),
                         part["hit"].alias("hit"))
         return F.struct((start + F.char_length(part["taken"])).alias("at"),
+                        F.right(F.concat(before, part["taken"]), near).alias("before"), told.alias("told"),
                         F.concat(seen["spans"], F.array(span)).alias("spans"))
 
-    first = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    first = F.struct(F.lit(0).alias("at"), F.lit("").alias("before"), F.lit(False).alias("told"), none.alias("spans"))
     placed = F.aggregate(hits, first, place, lambda seen: seen["spans"])
     scored = F.transform(F.filter(placed, lambda span: kind.valid(span["hit"])), lambda span: F.struct(
         F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),

@@ -54,6 +54,15 @@ def test_account_numbers_end_where_their_country_says(spark):
                      4: ["NO93 8601 1117 947", number, "GB82 WEST 1234 5698 7654 32"], 5: [], 6: []}
 
 
+def test_one_telling_word_counts_for_a_list(spark):
+    phones = [f"555-{i}23-4567" for i in range(1, 9)]
+    texts = ["Phone: 555-123-4567 or 555-987-6543", "Phones: " + ", ".join(phones), "SSN 078-05-1120 and 078-05-1121",
+             "Phone: 555-123-4567. Of the many lots on sale today we liked 555-987-6543"]
+    found = {r.doc_id: len(r.scored) for r in find_spans(table(spark, list(enumerate(texts)))).collect()}
+    assert found == {0: 2, 1: 8, 2: 2, 3: 1}
+    assert redact(table(spark, [(1, texts[0])])).first().text == "Phone: [local_phone] or [local_phone]"
+
+
 def test_redaction_covers_overlapping_spans(spark):
     row = redact(table(spark, [(1, "é Write to ann@x.org or +45 12 34 56 78, from 10.1.2.3.")])).first()
     assert row.text == "é Write to [email] or [phone], from [ip]."
