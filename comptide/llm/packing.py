@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -40,6 +41,9 @@ WINDOW = 1024
 CLOSING_ID = 0
 #: How the vocabulary's byte-level texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space this long is split off first: ``SPLIT`` looks back over it, for which the library's memory is limited.
+LONG_RUN = 100_000
+WHITE_RUN = re.compile(rf"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{{{LONG_RUN},}}")
 
 PIECES = ("doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
           "ids binary")
@@ -118,12 +122,25 @@ class WindowPacker:
                 at, offset, free = at + n, offset + n, free - n
 
 
-@lru_cache(maxsize=2)
-def byte_encoding(vocabulary: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def byte_encoding(vocabulary: str, split: str = SPLIT) -> tiktoken.Encoding:
     """Encoding for a file of base64 tokens and their ranks; strings of special tokens are ordinary text."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=split, mergeable_ranks=ranks, special_tokens={})
+
+
+def token_ids(text: str, vocabulary: str) -> np.ndarray:
+    """The ids of a text of any length, whatever white space it holds."""
+    encode = byte_encoding(vocabulary).encode_to_numpy
+    if len(text) < LONG_RUN:
+        return encode(text)
+    parts, at = [], 0
+    for run in WHITE_RUN.finditer(text):
+        end = run.end() - (run.end() < len(text))  # the last sign goes with what follows
+        parts += [encode(text[at : run.start()]), byte_encoding(vocabulary, r"\s+").encode_to_numpy(text[run.start() : end])]
+        at = end
+    return np.concatenate([*parts, encode(text[at:])])
 
 
 def pack(docs: DataFrame, vocabulary: str, size: int = WINDOW) -> DataFrame:
@@ -136,13 +153,12 @@ def pack(docs: DataFrame, vocabulary: str, size: int = WINDOW) -> DataFrame:
     """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_encoding(vocabulary)
         packer = WindowPacker(size, TaskContext.get().partitionId() << 40)
         pieces: list[tuple] = []
         held = 0
         for batch in batches:
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.append(encoding.encode_to_numpy(text.as_py() or ""), np.uint32(CLOSING_ID))
+                ids = np.append(token_ids(text.as_py() or "", vocabulary), np.uint32(CLOSING_ID))
                 pieces += packer.add(doc.as_py(), ids)
                 held += len(ids)
                 if held > 1_000_000:

@@ -6,7 +6,7 @@ import numpy as np
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from comptide.llm.packing import WindowPacker, byte_encoding, pack
+from comptide.llm.packing import WindowPacker, byte_encoding, pack, token_ids
 from comptide.llm.pieces import PrefixTableCodec
 from tests.llm.rows import odd_rows, table
 
@@ -49,6 +49,16 @@ def test_packed_windows_hold_every_id_once(spark):
         assert at <= 1024 and at & (at - 1) == 0
 
 
+def test_very_long_white_space_equals_the_library():
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    for white in (" ", "\n", "\xa0", "\n \t"):
+        run = white * (1_000_000 // len(white))
+        for text in (run, f"one{run}two"):
+            ids = token_ids(text, os.path.join(FOLDER, "byte_bpe_50k.tiktoken"))
+            assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_few_documents_are_cut():
     rng = random.Random(3)
     packer, pieces = WindowPacker(1024), []
