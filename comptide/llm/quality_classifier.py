@@ -2,11 +2,12 @@
 
 Each heuristic votes good, bad or nothing on a document.  No single one is right all
 the time, so expectation-maximisation estimates how often each gives each vote on good
-and on bad documents, from the vote patterns of all documents and nothing else.  There
+and on bad documents, from the vote patterns of all texts and nothing else.  There
 are at most ``3 ** len(HEURISTICS)`` patterns; Spark counts them, and the driver works
 on the counts.  The estimates turn a pattern into a probability, and a linear scorer over
 hashed features of the text learns these probabilities from a sample of
-``TRAINING_DOCUMENTS`` documents.  It then scores every document.
+``TRAINING_DOCUMENTS`` texts.  It then scores every document.  Both steps count equal texts
+once, so one with many copies does not stand for all the others.
 
 The features are three-sign sequences of the text's shape (small letters, capitals and
 digits each count as one sign), and how much of the text repeats itself, so the scorer
@@ -163,21 +164,24 @@ def fit_scorer(features: np.ndarray, good: np.ndarray, rounds: int = 300) -> Sco
 
 
 def train(docs: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Scorer | None:
-    """A scorer learnt from all documents' votes and ``documents`` texts; None for an empty table."""
+    """A scorer learnt from the votes on all different texts and from ``documents`` of them; None for an empty table."""
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("hash"), "text")
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             cast = [votes(block) for _, block in blocks(batch["text"])]
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(cast) if cast else np.zeros(0, np.int64))], ["pattern"])
+            found = pa.array(np.concatenate(cast) if cast else np.zeros(0, np.int64))
+            yield pa.RecordBatch.from_arrays([batch["hash"], found], ["hash", "pattern"])
 
-    counted = docs.select("text").mapInArrow(vote, "pattern long").groupBy("pattern").count().toPandas()
+    counted = texts.mapInArrow(vote, "hash long, pattern long").distinct().groupBy("pattern").count().toPandas()
     if not len(counted):
         return None
     counted = counted.sort_values("pattern")
     patterns, counts = counted["pattern"].to_numpy(), counted["count"].to_numpy(float)
     good = estimate(patterns, counts)
-    order = F.xxhash64(F.coalesce("text", F.lit("")))
-    sample = docs.select("text").orderBy(order).limit(documents).toArrow()["text"].combine_chunks()
+    last = texts.select("hash").distinct().orderBy("hash").limit(documents).collect()[-1]["hash"]
+    chosen = texts.where(F.col("hash") <= last).groupBy("hash").agg(F.min("text").alias("text"))
+    sample = chosen.toArrow().sort_by("hash")["text"].combine_chunks()
     own = np.concatenate([votes(block) for _, block in blocks(sample)])
     return fit_scorer(_features(sample), good[np.searchsorted(patterns, own)])
 

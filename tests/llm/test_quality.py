@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from comptide.llm.line_quality import COUNTS, judge
 from comptide.llm.quality_classifier import HEURISTICS, estimate, score
@@ -78,6 +79,17 @@ def test_classifier_learns_without_labels(spark):
     assert np.mean([found[i] for i, (_, good) in enumerate(corpus) if good]) > 0.98
 
 
+@pytest.mark.parametrize("kind", [0, 1])
+def test_classifier_learns_beside_a_text_with_many_copies(spark, kind):
+    """The copied text, a bad or a good one, is the first by hash of its kind."""
+    corpus = _corpus(600, 2)
+    hashes = table(spark, list(enumerate(t for t, _ in corpus))).selectExpr("doc_id", "xxhash64(text) AS hash").orderBy("hash").collect()
+    copied = next(corpus[r.doc_id][0] for r in hashes if corpus[r.doc_id][1] == kind)
+    rows = [(i, t) for i, (t, _) in enumerate(corpus)] + [(-1, copied)] * 3000
+    found = {r.doc_id: r.kept for r in score(table(spark, rows)).collect()}
+    assert np.mean([found[i] == bool(good) for i, (_, good) in enumerate(corpus)]) > 0.97
+
+
 def test_clean_corpus_stays_whole(spark):
     rng = random.Random(9)
     assert all(r.kept for r in score(table(spark, [(i, _prose(rng)) for i in range(200)])).collect())
