@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 UNSEEN = "script|style|noscript|template|title|textarea|select|iframe|object|svg|math|canvas|audio|video"
 TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNSEEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]{0,5000}+"|'[^']{0,5000}+')*+|[^>]*+)>|<[!?/][^>]*>""", re.S | re.I)
+    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*+)>|<[!?/][^>]*>""", re.S | re.I)
 #: A tag that the end of the page cuts off.
 CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)

@@ -81,6 +81,13 @@ def test_page_keeps_the_article_alone():
     assert main_text(PAGE) == ("Big & title\n\nFirst para graph with bold text, long enough for prose.\n\nShort.\n\nLast words.")
 
 
+def test_long_attributes_are_no_text():
+    for quote in "\"'":
+        value = "a > b " * 2000 + "tail"
+        assert main_text(f"<article><p data-x={quote}{value}{quote}>Real text of the page.</p></article>") == "Real text of the page."
+    assert main_text('<article><p title="open>Real text of the page.</p></article>') == "Real text of the page."
+
+
 def test_page_without_telling_names():
     body = "".join(f"<div><p>Sentence number {i} of this page is long enough to be read as prose.</p></div>" for i in range(4))
     page = f"<div><a href=/>One</a></div><div><a href=/>Two</a></div>{body}<div><a href=/>Imprint</a></div>"
