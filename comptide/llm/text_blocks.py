@@ -1,7 +1,7 @@
 """Words, lines and their hashes for many texts at once, as numpy arrays.
 
 A block holds the UTF-8 bytes of some texts end to end.  Words are runs of
-bytes other than space and \\t \\n \\v \\f \\r.  Hashes are 64 bits long and depend
+bytes other than space and \\t \\n \\v \\f \\r, or other than those a caller names.  Hashes are 64 bits long and depend
 on the hashed bytes alone, so they agree between tasks and machines.
 """
 
@@ -34,9 +34,9 @@ def powers(base: int, n: int) -> np.ndarray:
 _UP = powers(ODD_BASE, BLOCK_BYTES)
 _DOWN = powers(pow(ODD_BASE, -1, 2**64), BLOCK_BYTES)
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(ODD_BASE))
-_ASCII_LOWER = np.arange(256)
-_ASCII_LOWER[65:91] += 32
-LOWER_VALUES = BYTE_VALUES[_ASCII_LOWER]
+ASCII_LOWER = np.arange(256, dtype=np.uint8)
+ASCII_LOWER[65:91] += 32
+LOWER_VALUES = BYTE_VALUES[ASCII_LOWER]
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -44,9 +44,9 @@ IS_SPACE[[9, 10, 11, 12, 13, 32]] = True
 class TextBlock:
     """Texts end to end: ``data`` (bytes) and ``bounds`` (where each text begins, and the last one ends)."""
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, is_space: np.ndarray = IS_SPACE):
         self.data, self.bounds = data, bounds
-        space = IS_SPACE[data]
+        space = is_space[data]
         before = np.concatenate(([True], space[:-1])) if len(data) else space
         before[bounds[:-1][bounds[:-1] < len(data)]] = True
         after = np.concatenate((space[1:], [True])) if len(data) else space
@@ -106,7 +106,7 @@ def span_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, sums, kind(0) if kind is np.int64 else 0)
 
 
-def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, TextBlock]]:
+def blocks(texts: pa.Array, size: int = BLOCK_BYTES, is_space: np.ndarray = IS_SPACE) -> Iterator[tuple[slice, TextBlock]]:
     """Cut a column of texts into blocks of about ``size`` bytes, never within a text; null counts as empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1] \
@@ -117,5 +117,5 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Te
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         to = min(to, len(texts))
-        yield slice(at, to), TextBlock(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at])
+        yield slice(at, to), TextBlock(data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at], is_space)
         at = to
