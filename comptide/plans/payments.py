@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
-from comptide.operators.asof import running_totals_before
+from comptide.operators.asof import events_in_ranges, running_totals_before
 from comptide.operators.lookups import with_distinct_links
 from comptide.operators.temporal import assign_period, is_live, overlaps, whole_months, within
 from comptide.plans.calendar import Period, live_months, resolve_period
@@ -106,20 +106,11 @@ def payee_history_for(positions: DataFrame, period: Period) -> DataFrame:
             .select("position_id", "held_position_id").distinct())
 
 
-def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: DataFrame,
-                              positions: DataFrame, periods: DataFrame) -> DataFrame:
-    """Credit on the paid policy between the last payment and this payment.
+def _creditable_days(worklist: DataFrame, txns: DataFrame, credits: DataFrame, positions: DataFrame,
+                     periods: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The worklist, its rows that can have credit, and the credits that can count for them.
 
-    Credits of the policy's sales and summaries dated in
-    ``[last_payment_date, payment date)`` count when their position was held
-    by the payee of the worklist position during the credit's period; the
-    sum is null when no credit counts.
-
-    Only the worklist's policies are read.  Credits are summed per policy,
-    worklist position and day; one window pass per policy and worklist
-    position keeps a running total over those days and reads it at each
-    payment's two range ends, so a policy with many payments and many credit
-    days is never expanded into payment x day pairs.
+    The last are sums ``_v`` and numbers ``_n`` per policy ``_pol``, worklist position ``_wpos`` and day ``_t``.
     """
     ensure_checkpoint_dir(worklist.sparkSession)
     # One month of payment lines, read by several steps below: stored once.
@@ -151,6 +142,25 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
                    .join(needed, ["_pol", "_wpos"], "left_semi")
                    .groupBy("_pol", "_wpos", F.col("_cdate").alias("_t"))
                    .agg(F.sum("_v").alias("_v"), F.sum("_n").alias("_n")))
+    return w, ok, usable
+
+
+def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: DataFrame,
+                              positions: DataFrame, periods: DataFrame) -> DataFrame:
+    """Credit on the paid policy between the last payment and this payment.
+
+    Credits of the policy's sales and summaries dated in
+    ``[last_payment_date, payment date)`` count when their position was held
+    by the payee of the worklist position during the credit's period; the
+    sum is null when no credit counts.
+
+    Only the worklist's policies are read.  Credits are summed per policy,
+    worklist position and day; one window pass per policy and worklist
+    position keeps a running total over those days and reads it at each
+    payment's two range ends, so a policy with many payments and many credit
+    days is never expanded into payment x day pairs.
+    """
+    w, ok, usable = _creditable_days(worklist, txns, credits, positions, periods)
     # Each worklist row reads the running totals twice: at its payment date (+) and at its last
     # payment date (-); the signed sum of both readings is the total of its range.
     probe = lambda t, sign: ok.select("txn_id", "position_id", F.col("policy_no").alias("_pol"),
@@ -169,6 +179,17 @@ def credit_since_last_payment(worklist: DataFrame, txns: DataFrame, credits: Dat
     return credited.unionByName(without)
 
 
+def credit_days(worklist: DataFrame, txns: DataFrame, credits: DataFrame, positions: DataFrame, periods: DataFrame) -> DataFrame:
+    """``credit_since_last_payment`` day by day, with the running sum; rows without credit are absent."""
+    _, ok, usable = _creditable_days(worklist, txns, credits, positions, periods)
+    ranges = ok.select("txn_id", "position_id", F.col("policy_no").alias("_pol"), F.col("position_id").alias("_wpos"),
+                       "last_payment_date", "comp_date")
+    days = events_in_ranges(ranges, usable, ["_pol", "_wpos"], "last_payment_date", "comp_date", "_t")
+    so_far = Window.partitionBy("txn_id", "position_id").orderBy("_t").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.select("txn_id", "position_id", F.col("_t").alias("credit_date"), F.col("_n").alias("credits"),
+                       F.col("_v").cast(MONEY).alias("credit"), F.sum("_v").over(so_far).cast(MONEY).alias("running_credit"))
+
+
 def apply_payment_credit(assignments: DataFrame, txns: DataFrame, credit: DataFrame, period: Period) -> DataFrame:
     """Assignments after writing the month's payment credit.
 
@@ -239,6 +260,13 @@ def run_credit_since_last_payment(spark, base: str, month: str = DEFAULT_MONTH)
     return credit_since_last_payment(wl, t["txns"], t["credits"], t["positions"], t["periods"])
 
 
+def run_credit_days(spark, base: str, month: str = DEFAULT_MONTH) -> DataFrame:
+    """The credits behind each payment of the month, day by day, for auditing."""
+    t = Tables(spark, base)
+    wl = payment_worklist(t["txns"], t["assignments"], t["positions"], resolve_period(t["periods"], month, "month"))
+    return credit_days(wl, t["txns"], t["credits"], t["positions"], t["periods"])
+
+
 def run_apply_payment_credit(spark, base: str, month: str = DEFAULT_MONTH, out: str | None = None) -> DataFrame:
     """Write the assignments table after applying the month's payment credit."""
     t = Tables(spark, base)

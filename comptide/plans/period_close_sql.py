@@ -17,11 +17,11 @@ flags AS (
       WHEN EXISTS (SELECT 1 FROM credits cr WHERE cr.policy_no = c.policy_no
                    AND cr.comp_date >= c.policy_start AND cr.comp_date < c.policy_start + INTERVAL 12 MONTH) THEN NULL
       WHEN EXISTS (SELECT 1 FROM summ i WHERE i.new_premium > i.old_premium AND i.cancel_date IS NULL
-                   AND i.policy_no IS NOT DISTINCT FROM c.policy_no
+                   AND i.policy_no = c.policy_no
                    AND i.policy_start IS NOT DISTINCT FROM c.policy_start
                    AND i.policy_end IS NOT DISTINCT FROM c.policy_end) THEN 'DECR'
       WHEN EXISTS (SELECT 1 FROM summ i WHERE i.new_premium > i.old_premium AND i.cancel_date IS NOT NULL
-                   AND i.policy_no IS NOT DISTINCT FROM c.policy_no
+                   AND i.policy_no = c.policy_no
                    AND i.policy_start IS NOT DISTINCT FROM c.policy_start
                    AND i.policy_end IS NOT DISTINCT FROM c.policy_end) THEN 'CANC'
     END AS new_flag
@@ -136,3 +136,24 @@ FROM r JOIN positions v ON v.position_id = r.position_id AND v.remove_date = DAT
 WHERE v.manager_id IS NOT NULL
 GROUP BY v.manager_id, r.period_id
 """
+
+
+TRAILING_CREDIT_BASE_BY_TERM_END_SQL = """
+WITH months AS (SELECT period_id, start_date AS s, end_date AS e FROM periods
+                WHERE period_type = 'month' AND remove_date = DATE '2200-01-01'),
+totals AS (SELECT m.period_id, t.policy_no, c.position_id, t.policy_start, t.policy_end, sum(c.value) AS base
+           FROM txns t JOIN credits c ON c.txn_id = t.txn_id
+           JOIN months m ON t.comp_date >= m.s - INTERVAL 12 MONTH AND t.comp_date < m.s
+           WHERE t.cancel_date IS NULL AND t.policy_no IS NOT NULL GROUP BY ALL),
+decreases AS (SELECT DISTINCT t.txn_id, a.position_id, m.period_id, t.policy_no, t.policy_start, t.policy_end
+              FROM txns t JOIN assignments a ON a.txn_id = t.txn_id JOIN months m ON t.comp_date >= m.s AND t.comp_date < m.e
+              WHERE t.event_type = 'SC-DK-001-001-SUMMARY' AND t.old_premium > t.new_premium AND t.cancel_date IS NULL),
+matched AS (SELECT d.*, b.period_id IS NOT NULL AS hit, b.policy_end AS matched_end, b.base,
+                   row_number() OVER (PARTITION BY d.txn_id, d.position_id ORDER BY
+                       d.policy_end IS NOT DISTINCT FROM b.policy_end DESC, b.policy_end DESC NULLS LAST) AS nth
+            FROM decreases d LEFT JOIN totals b ON b.period_id = d.period_id AND b.policy_no = d.policy_no
+             AND b.position_id = d.position_id AND b.policy_start IS NOT DISTINCT FROM d.policy_start)
+SELECT m.txn_id, m.position_id, m.policy_end, (SELECT count(*) FROM matched o WHERE o.txn_id = m.txn_id
+       AND o.position_id = m.position_id AND o.hit) AS matches, m.matched_end, CAST(m.base AS DECIMAL(25,10)) AS base
+FROM matched m WHERE m.nth = 1
+"""
