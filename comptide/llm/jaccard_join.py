@@ -1,22 +1,26 @@
 """Near duplicates: documents whose sets of word n-grams have a high Jaccard similarity.
 
 Candidates come from PartEnum signatures.  Sets are grouped in bands of like size.  For
-a band, the domain of n-grams is split by hash into more partitions than two similar sets
-can differ in, so similar sets agree in at least one whole partition.  A signature is the
-content of one partition (the smallest subset of partitions, which keeps their number
-lowest); sets near a band's edge get the signatures of the next band too.
+a band, the domain of n-grams is split by hash into groups of ``PARTS`` partitions.  There are so many
+groups that two similar sets differ in at most one partition of some of them, whatever the places of
+their differences.  A signature is the content of all partitions of a group but one; each choice gives
+one, so similar sets share a signature in each such group.  Sets near a band's edge get the signatures
+of the next band too.
+
+There are more groups than needed for one common signature, so the number that similar sets share
+is known.  If it is k, each set can do without its k - 1 most frequent signatures: those of passages
+that many unrelated documents quote.
 
 Equal sets are joined to one class first, so thousands of copies cost one set.  Within a
 bucket of classes that share a signature, not all pairs are formed:
 
-1. Each class is paired with its neighbour in the order of a parity sketch.  As many of the
-   pairs as connect all of them are checked against the sets themselves, and those that
-   link give first components.
+1. In its ``CHAINS`` largest buckets, each class is paired with its neighbour in the order of a parity
+   sketch.  As many of the pairs as connect all of them are checked against the sets themselves, and
+   those that link give first components.
 2. What is left are pairs across components.  The classes outside a bucket's largest
    component are joined with the bucket, under a condition on the sketches that no
    similar pair fails: the sketches of two sets never differ in more bits than the sets
-   in n-grams.  Similar sets also agree in a known number of partitions; pairs that
-   share fewer signatures are dropped, and the others checked in the same way.
+   in n-grams.  They are checked in the same way.
 
 So every link between different components is found, whatever the size of a bucket.
 
@@ -46,6 +50,11 @@ from comptide.session import new_work_path
 from comptide.sources.sinks import write_and_read
 
 BAND = 1.4
+PARTS = 3
+#: Groups beyond those that make similar sets share one signature, as a part of these.
+SPARE = 0.1
+#: Buckets in which a class is paired with its neighbour.
+CHAINS = 3
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 SETS = f"doc_id long, text_key long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}"
@@ -72,28 +81,30 @@ def ngram_sets(block: TextBlock, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=4)
 def _bands(percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each band the smallest size in it, its partitions, and how many of them may be empty."""
+    """For each band the smallest size in it, its groups, and how many of them similar sets have with at most one difference."""
     low = [1]
     while low[-1] < 2**40:
         low.append(max(low[-1] + 1, int(low[-1] * BAND) + 1))
-    partitions, spare = [], []
+    groups, agree = [], []
     for start, end in zip(low, low[1:], strict=False):
         differ = 2 * (end - 1) * (100 - percent) // (100 + percent)
-        smallest = start * percent / 100
-        empty = 2 + int(1.3 * (differ + 1) * exp(-smallest / (1.2 * (differ + 1)))) if differ else 0
-        partitions.append(differ + 1 + empty)
-        spare.append(empty)
-    return np.array(low), np.array(partitions), np.array(spare)
+        needed = differ // 2 + 1
+        spare = int(needed * SPARE)
+        # Small sets leave partitions empty; of a group with two such, the empty choice says nothing.
+        empty = exp(-start * percent / 100 / (PARTS * (needed + spare)))
+        spare += int(1.3 * (needed + spare) * empty**2 * (3 - 2 * empty))
+        groups.append(needed + spare)
+        agree.append(1 + spare)
+    return np.array(low), np.array(groups), np.array(agree)
 
 
 def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Signatures of each set in order of set, where each set's begin, and how many it shares with any similar set.
 
-    Two sets that differ in d partitions agree in all others.  A band has so many that some
-    agree which are not empty, unless a set has more empty partitions than the band allows
-    for; only such a set gets signatures for its empty partitions.
+    The choices of a group whose partitions are all empty are left out, unless a set has so many of them
+    that it could lose all it shares.
     """
-    low, partitions, spare = _bands(percent)
+    low, groups, least = _bands(percent)
     size = np.diff(bounds)
     band = np.searchsorted(low, size, "right") - 1
     found, owners = [], []
@@ -101,24 +112,25 @@ def signatures(grams: np.ndarray, bounds: np.ndarray, percent: int) -> tuple[np.
     for shift in (0, 1):
         member = np.flatnonzero((size > 0) & ((shift == 0) | (size * 100 // percent >= low[np.minimum(band + 1, len(low) - 1)])))
         own = band[member] + shift
-        counts = partitions[own]
+        counts = groups[own]
         starts = np.cumsum(counts) - counts
-        sums = np.zeros(int(counts.sum()), np.uint64)
-        filled = np.zeros(len(sums), bool)
+        sums = np.zeros((int(counts.sum()), PARTS), np.uint64)
         sizes = size[member]
         at = np.repeat(bounds[member] - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
         spread = mix(grams[at] + np.uint64(1))
-        slot = np.repeat(starts, sizes) + (spread % np.repeat(counts, sizes).astype(np.uint64)).astype(np.int64)
-        np.add.at(sums, slot, mix(spread + np.uint64(7)))
-        filled[slot] = True
+        part = (spread % np.repeat(PARTS * counts, sizes).astype(np.uint64)).astype(np.int64)
+        np.add.at(sums.ravel(), np.repeat(PARTS * starts, sizes) + part, mix(spread + np.uint64(7)) | np.uint64(1))
+        # All partitions but one; a sum of 0 is an empty partition.
+        choices = sums.sum(axis=1, dtype=np.uint64)[:, None] - sums
+        filled = (sums != 0).sum(axis=1)[:, None] - (sums != 0) > 0
         owner = np.repeat(np.arange(len(member)), counts)
-        empty = counts - np.bincount(owner, filled, len(member)).astype(np.int64)
-        keep = filled | (empty > spare[own])[owner]
-        agree[member] = np.minimum(agree[member], np.maximum(1, 1 + spare[own] - empty))
-        part = np.arange(len(sums)) - np.repeat(starts, counts)
-        key = mix(sums + mix(np.repeat(own, counts).astype(np.uint64) << np.uint64(40) | part.astype(np.uint64)))
+        shared = least[own] - np.bincount(owner, ~filled.all(axis=1), len(member)).astype(np.int64)
+        keep = filled | (shared < 1)[owner][:, None]
+        agree[member] = np.minimum(agree[member], np.maximum(1, shared))
+        place = np.repeat(own, counts).astype(np.uint64) << np.uint64(40) | (np.arange(len(sums)) - np.repeat(starts, counts)).astype(np.uint64)
+        key = mix(choices + mix(place[:, None] * np.uint64(PARTS) + np.arange(PARTS, dtype=np.uint64)))
         found.append(key[keep])
-        owners.append(member[owner[keep]])
+        owners.append(np.repeat(member[owner], keep.sum(axis=1)))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return np.concatenate(found)[order], np.searchsorted(owner[order], np.arange(len(size) + 1)), agree
@@ -216,6 +228,10 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     several = signature_rows(docs, n, percent).withColumns(
         {"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)}).where("low != high")
     several = write_and_read(several.select("signature", "set_id", "agree").distinct(), f"{path}/several")
+    # Of each set, the most frequent signatures go that it can do without.
+    sizes = several.groupBy("signature").agg(F.count("*").alias("bucket"))
+    own = Window.partitionBy("set_id").orderBy(F.col("bucket").desc(), "signature")
+    several = several.join(sizes, "signature").withColumn("nth", F.row_number().over(own) - F.col("agree")).where("nth >= 0").drop("agree")
     sketched = several.join(classes.drop("doc_id"), "set_id")
     # Only classes with a possible partner in the bucket go on.
     partner = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") != F.col("y.set_id"))
@@ -232,19 +248,15 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     turn = F.pmod("signature", F.lit(SKETCH_WORDS)).cast("int")
     order = [F.element_at(F.array(*SKETCH), (turn + k) % SKETCH_WORDS + 1) for k in range(2)]
     side = F.struct("set_id", "set_size", *SKETCH)
-    near = (shared.select(side.alias("x"), F.lag(side).over(bucket.orderBy(*order, "set_id")).alias("y"))
+    near = (shared.where(F.col("nth") < CHAINS).select(side.alias("x"), F.lag(side).over(bucket.orderBy(*order, "set_id")).alias("y"))
             .where(F.col("y").isNotNull() & _sketches_allow(percent, "x", "y"))
-            .groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-            .agg(F.count("*").alias("times"), F.max("x.set_size").alias("size")))
-    # The sketches of large sets say little; there, meeting once is no sign of likeness.
-    telling = 64 * SKETCH_WORDS * (100 + percent) // (5 * (100 - percent))
-    near = near.where((F.col("times") > 1) | (F.col("size") < telling)).select("a", "b")
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
     links = write_and_read(_linked(spanning_pairs(near), members, percent), f"{path}/links=1")
 
     first = connected_components(links)
     sizes = first.groupBy("component").agg(F.count("*").alias("weight"))
     placed = shared.join(first.join(sizes, "component").withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        "signature", "set_id", "agree", "set_size", *SKETCH, F.coalesce("component", "set_id").alias("component"),
+        "signature", "set_id", "set_size", *SKETCH, F.coalesce("component", "set_id").alias("component"),
         F.coalesce("weight", F.lit(1)).alias("weight"))
     placed = write_and_read(placed, f"{path}/placed")
     mixed = placed.groupBy("signature").agg(
@@ -255,9 +267,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
                                      & (F.col("x.component") != F.col("y.component"))
                                      & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
                                      & _sketches_allow(percent, "x", "y"))
-    more = across.groupBy(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).agg(
-        F.count("*").alias("times"), F.max(F.greatest("x.agree", "y.agree")).alias("agree")).where("times >= agree")
-    more = more.select("a", "b")
+    more = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     links = links.union(write_and_read(_linked(more, members, percent), f"{path}/links=2"))
 
     found = connected_components(links)

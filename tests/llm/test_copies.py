@@ -1,9 +1,12 @@
 import hashlib
 import os
+import random
+
+import numpy as np
 
 from comptide.llm.components import connected_components
 from comptide.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, find_copies, run_exact_copies
-from comptide.llm.jaccard_join import find_groups, keep_one
+from comptide.llm.jaccard_join import find_groups, keep_one, signatures
 from comptide.llm.repeated_text import remove_repeats
 from tests.llm.rows import SENTENCE, odd_rows, table, words
 
@@ -100,3 +103,18 @@ def test_repeated_passages_agree_with_all_strings(spark):
             (6, passage[:399]), (7, None), (8, SENTENCE * 9), (8, SENTENCE * 9), (None, other[3:] + other), (9, "q" * 400), (10, "r" * 401)]
     got = remove_repeats(table(spark, rows)).collect()
     assert sorted(((r.doc_id, r.n_spans, bytes(r.kept)) for r in got), key=str) == _without_repeats(rows)
+
+
+def test_similar_sets_share_as_many_signatures_as_said():
+    rng = random.Random(8)
+    for percent in (80, 90):
+        for _ in range(400):
+            size = rng.choice([1, 2, 3, 5, 8, 13, 20, 50, 90, 200, 700])
+            a = {rng.getrandbits(63) for _ in range(size)}
+            gone = rng.randrange(size * (100 - percent) // 100 + 1)
+            b = set(sorted(a)[gone:]) | {rng.getrandbits(63) for _ in range(rng.randrange(size // 10 + 1))}
+            if 100 * len(a & b) < percent * len(a | b):
+                continue
+            grams = np.concatenate([np.array(sorted(x), np.uint64) for x in (a, b)])
+            found, bounds, agree = signatures(grams, np.array([0, len(a), len(a) + len(b)]), percent)
+            assert len({*found[: bounds[1]].tolist()} & {*found[bounds[1] :].tolist()}) >= max(agree)
