@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from comptide import constants as K
@@ -21,6 +21,7 @@ from comptide.functions.text import norm_key
 from comptide.operators.temporal import is_live, overlaps
 from comptide.operators.windows import dense_ids
 from comptide.plans.quotas import activate_versions, programs, quota_chain
+from comptide.plans.territories import coverage_matrix, territory_items
 from comptide.session import new_work_path
 from comptide.sources.sinks import write_version
 from comptide.sources.tables import Tables
@@ -103,6 +104,60 @@ def accept_items(snapshot: DataFrame, acceptances: DataFrame, quota_runs: DataFr
     return activate_versions(snapshot, newest.drop("acceptance_id"), scope)
 
 
+def coverage_changes(quota_runs: DataFrame, territory_quotas: DataFrame, item_links: DataFrame) -> DataFrame:
+    """Accounts and products that each finished run adds or removes against its program's run before it.
+
+    An item's runs are put in order once: where the run right before one is missing, the item was
+    added, and where the next one is, it was removed.  Positions are the same for all runs of a
+    program and are joined to the changes alone.
+    """
+    order = Window.partitionBy("program_id").orderBy("run_key")
+    runs = quota_runs.filter(F.col("status") == K.STATUS_DONE).select(
+        "run_key", "program_id", "run_at", F.lag("run_key").over(order).alias("_previous"), F.lead("run_key").over(order).alias("_next"))
+    rows = territory_quotas.select("program_id", "program_start", "program_end", "territory_id", "position_id",
+                                   "link_valid_from", "link_valid_to")
+    positions = (rows.filter(F.col("position_id").isNotNull() & overlaps("program_start", "program_end", "link_valid_from", "link_valid_to"))
+                     .select("program_id", "territory_id", "position_id").distinct())
+    item = ["program_id", "territory_id", "kind", "item"]
+    covered = (rows.select("program_id", "program_start", "program_end", "territory_id").distinct().join(item_links, "territory_id")
+               .filter(overlaps("program_start", "program_end", "valid_from", "valid_to")).join(runs, "program_id")
+               .filter((F.col("created") <= F.col("run_at")) & (F.col("remove_date") > F.col("run_at")))
+               .select(*item, "run_key", "_previous", "_next").distinct())
+    own = Window.partitionBy(*item).orderBy("run_key")
+    new = F.col("_previous").isNotNull() & ~F.lag("run_key").over(own).eqNullSafe(F.col("_previous"))
+    gone = F.col("_next").isNotNull() & ~F.lead("run_key").over(own).eqNullSafe(F.col("_next"))
+
+    def change(run: str, previous: str, name: str) -> F.Column:
+        return F.struct(F.col(run).alias("run_key"), F.col(previous).alias("previous_run_key"), F.lit(name).alias("change"))
+
+    changes = F.array(F.when(new, change("run_key", "_previous", "ADDED")), F.when(gone, change("_next", "run_key", "REMOVED")))
+    found = covered.withColumn("_changes", changes).select(*item, F.explode(F.array_compact("_changes")).alias("c"))
+    return found.select(*item, "c.*").join(positions, ["program_id", "territory_id"]).select(
+        "run_key", "previous_run_key", "territory_id", "position_id", "kind", "item", "change")
+
+
+def tree_coverage(territory_quotas: DataFrame, item_links: DataFrame) -> DataFrame:
+    """Territories, accounts and products under every node of each program's territory tree.
+
+    A territory lies under each beginning of its path that ends before a slash, and under the whole path.
+    Items are counted by territory first, which also tells those that several territories share.
+    """
+    parts = F.split("territory_path", "/")
+    nodes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
+    under = territory_quotas.select("program_id", "territory_id", F.explode(nodes).alias("node")).distinct()
+    items = (territory_quotas.select("program_id", "program_start", "program_end", "territory_id").distinct()
+             .join(item_links.filter(is_live()), "territory_id")
+             .filter(overlaps("program_start", "program_end", "valid_from", "valid_to"))
+             .select("program_id", "territory_id", "kind", "item").distinct())
+    held = under.join(items, ["program_id", "territory_id"]).groupBy("program_id", "node", "kind", "item").agg(F.count("*").alias("_n"))
+    account = F.col("kind") == "ACCOUNT"
+    counts = held.groupBy("program_id", "node").agg(
+        F.count_if(account).alias("accounts"), F.count_if(F.col("kind") == "PRODUCT").alias("products"),
+        F.count_if(account & (F.col("_n") > 1)).alias("shared_accounts"))
+    return (under.groupBy("program_id", "node").agg(F.count("*").alias("territories"))
+            .join(counts, ["program_id", "node"], "left").fillna(0, ["accounts", "products", "shared_accounts"]))
+
+
 # ----- jobs over a folder of tables -------------------------------------------------------------
 
 def _snapshot(t: Tables) -> DataFrame:
@@ -153,3 +208,41 @@ def run_apply_plan_acceptances(spark, base: str, times=JOB_TIMES, out: str | Non
     write_version(plan_versions(quotas, trace), f"{out}/quota_versions")
     _write_kinds(plan_versions(_snapshot(t), trace), out)
     return trace.select("document_id", "half_name", "position_id", "run_key", "status", "traced_at", "closed_at", "quotas")
+
+
+def run_coverage_changes(spark, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return coverage_changes(t["quota_runs"], t["territory_quotas"], t["item_links"])
+
+
+def run_tree_coverage(spark, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return tree_coverage(t["territory_quotas"], t["item_links"])
+
+
+def _runs(t: Tables) -> DataFrame:
+    """Finished runs with their program's window."""
+    return finished_runs(t["quota_runs"]).join(
+        programs(t["territory_quotas"]).select("program_id", "program_start", "program_end"), "program_id")
+
+
+def _items(t: Tables, kind: str) -> DataFrame:
+    return territory_items(_runs(t), t["territory_quotas"], t["positions"], t["item_links"].filter(F.col("kind") == kind))
+
+
+def run_territory_accounts(spark, base: str) -> DataFrame:
+    """Accounts that each finished run gives to a territory's positions, with whether a parent territory handed them down."""
+    return _items(Tables(spark, base), "ACCOUNT").withColumnsRenamed(
+        {"item": "account_id", "from_parent": "added_due_to_parent"}).drop("category", "source")
+
+
+def run_territory_products(spark, base: str) -> DataFrame:
+    """Products that each finished run gives to a territory's positions, with their optional category."""
+    return _items(Tables(spark, base), "PRODUCT").withColumnRenamed("item", "product_id").drop("from_parent")
+
+
+def run_coverage_matrix(spark, base: str) -> DataFrame:
+    """Accounts, products and final quotas of each finished run, territory and position."""
+    t = Tables(spark, base)
+    return coverage_matrix(_items(t, "ACCOUNT").withColumnRenamed("item", "account_id"),
+                           _items(t, "PRODUCT").withColumnRenamed("item", "product_id"), quota_chain(t)[3], _runs(t))

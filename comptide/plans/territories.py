@@ -59,53 +59,22 @@ def run_territory_positions(runs: DataFrame, territory_quotas: DataFrame, positi
                       "position_id", "position_name", "pos_valid_from", "pos_valid_to"))
 
 
-def _linked(links: DataFrame, tpos: DataFrame) -> DataFrame:
-    """Links joined to the run's territory positions on territory, windows overlapping."""
-    return (links.join(tpos, "territory_id")
-                 .filter(overlaps("t_valid_from", "t_valid_to", "link_valid_from", "link_valid_to")))
+def territory_items(runs: DataFrame, territory_quotas: DataFrame, positions: DataFrame, item_links: DataFrame) -> DataFrame:
+    """Accounts or products per run, territory and position, from the links that existed when the run was made.
 
-
-def territory_accounts(runs: DataFrame, territory_quotas: DataFrame, positions: DataFrame,
-                       account_links: DataFrame) -> DataFrame:
-    """Accounts per run, territory and position.
-
-    ``account_links`` has territory_id, account_id, link_valid_from,
-    link_valid_to and added_due_to_parent (an account inherited from a
-    parent territory).
-    """
-    tpos = run_territory_positions(runs, territory_quotas, positions)
-    links = account_links.select("territory_id", "account_id", "link_valid_from", "link_valid_to",
-                                 "added_due_to_parent")
-    return _linked(links, tpos).select(
-        "run_key", "half_name", "territory_id", "territory_name", "t_valid_from", "t_valid_to",
-        "position_id", "position_name", "pos_valid_from", "pos_valid_to",
-        "link_valid_from", "link_valid_to", "account_id", "added_due_to_parent")
-
-
-def territory_products(runs: DataFrame, territory_quotas: DataFrame, positions: DataFrame,
-                       product_links: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
-    """Products (with an optional category) per run, territory and position.
-
-    ``product_links`` has territory_id, product_id, category_id (nullable),
-    link_valid_from, link_valid_to and source.  A product must be live;
-    a category is attached when a live category version overlaps the link,
-    and left null otherwise.
+    A link counts when its window overlaps the territory's.  Which links a run sees is settled per
+    territory, before positions multiply the rows.
     """
+    asked = runs.select("run_key", "program_id", "run_at").join(
+        territory_quotas.select("program_id", "territory_id").distinct(), "program_id")
+    links = (item_links.join(asked, "territory_id")
+             .filter((F.col("created") <= F.col("run_at")) & (F.col("remove_date") > F.col("run_at")))
+             .select("run_key", "territory_id", F.col("valid_from").alias("link_valid_from"),
+                     F.col("valid_to").alias("link_valid_to"), "item", "from_parent", "category", "source"))
     tpos = run_territory_positions(runs, territory_quotas, positions)
-    live_products = products.filter(is_live()).select(F.col("product_code").alias("product_id"))
-    links = (product_links.select("territory_id", "product_id", "category_id", "link_valid_from", "link_valid_to",
-                                  "source")
-                          .join(live_products, "product_id", "left_semi"))
-    cats = categories.filter(is_live()).select(F.col("category_id").alias("_c_id"), F.col("name").alias("category"),
-                                               F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"))
-    with_cat = (links.join(cats,
-                           (F.col("category_id") == F.col("_c_id"))
-                           & overlaps("link_valid_from", "link_valid_to", "_c_from", "_c_to"), "left")
-                     .drop("_c_id", "_c_from", "_c_to"))
-    return _linked(with_cat, tpos).select(
-        "run_key", "half_name", "territory_id", "territory_name", "t_valid_from", "t_valid_to",
-        "position_id", "position_name", "pos_valid_from", "pos_valid_to",
-        "link_valid_from", "link_valid_to", "category", "product_id", "source")
+    return (links.join(tpos, ["run_key", "territory_id"])
+                 .filter(overlaps("t_valid_from", "t_valid_to", "link_valid_from", "link_valid_to"))
+                 .select(*tpos.columns, "link_valid_from", "link_valid_to", "item", "from_parent", "category", "source"))
 
 
 def coverage_matrix(accounts: DataFrame, products: DataFrame, final_quotas: DataFrame | None = None,

@@ -2,8 +2,10 @@
 
 from pyspark.sql import functions as F
 
+from comptide.plans import coverage, coverage_sql
 from comptide.plans import territories as tr
-from tests.builders import D, make
+from tests.builders import D, T, make
+from tests.oracle import assert_same
 
 OPEN = D(2200, 1, 1)
 GONE = D(2020, 1, 1)
@@ -56,38 +58,30 @@ def test_every_hop_must_overlap(spark):
     assert sorted((r.territory_id, r.position_id, r.position_name) for r in rows) == [(100, 7, "SP-7")]
 
 
-def test_accounts_keep_overlapping_links_only(spark):
-    links = spark.createDataFrame(
-        [(100, "A-1", D(2023, 1, 1), D(2024, 1, 1), False),    # ends when the territory starts
-         (100, "A-2", D(2023, 1, 1), D(2024, 1, 2), False),    # one day of overlap
-         (100, "A-3", D(2024, 6, 30), OPEN, True),
-         (300, "A-4", D(2024, 1, 1), OPEN, False)],            # territory not in any run
-        "territory_id long, account_id string, link_valid_from date, link_valid_to date, "
-        "added_due_to_parent boolean")
-    got = tr.territory_accounts(_runs(spark), _tq(spark), _positions(spark), links).collect()
-    assert sorted((r.account_id, r.position_name, r.added_due_to_parent) for r in got) == [
-        ("A-2", "SP-7", False), ("A-3", "SP-7", True)]
-
-
-def _products(spark):
-    return make(spark, "reason_products", [
-        dict(product_code="P1", description="one", remove_date=OPEN),
-        dict(product_code="P2", description="two", remove_date=GONE)])
-
-
-def test_products_need_a_live_product_and_keep_a_missing_category(spark):
-    links = spark.createDataFrame(
-        [(100, "P1", "C1", D(2024, 1, 1), OPEN, "S"),
-         (100, "P1", "C2", D(2024, 1, 1), D(2025, 1, 1), "S"),  # category starts after the link ends
-         (100, "P1", None, D(2024, 1, 1), OPEN, "S"),
-         (100, "P2", "C1", D(2024, 1, 1), OPEN, "S")],          # removed product
-        "territory_id long, product_id string, category_id string, link_valid_from date, link_valid_to date, "
-        "source string")
-    cats = spark.createDataFrame(
-        [("C1", "Cat one", D(2000, 1, 1), OPEN, OPEN), ("C2", "Cat two", D(2030, 1, 1), OPEN, OPEN)],
-        "category_id string, name string, valid_from date, valid_to date, remove_date date")
-    got = tr.territory_products(_runs(spark), _tq(spark), _positions(spark), links, _products(spark), cats).collect()
-    assert sorted((r.product_id, r.category or "") for r in got) == [("P1", ""), ("P1", ""), ("P1", "Cat one")]
+LINKS = ("territory_id long, kind string, item string, valid_from date, valid_to date, created timestamp_ntz, "
+         "remove_date timestamp_ntz, from_parent boolean, category string, source string")
+
+
+def _links(spark, rows):
+    """Links that were there all the time unless a row says otherwise."""
+    return spark.createDataFrame([(t, "ACCOUNT", item, a, b, *(seen or (T(2020, 1, 1), T(2200, 1, 1))), *rest)
+                                  for t, item, a, b, seen, *rest in rows], LINKS)
+
+
+def test_items_need_overlapping_links_that_the_run_saw(spark):
+    links = _links(spark, [
+        (100, "A-1", D(2023, 1, 1), D(2024, 1, 1), None, False, None, None),    # ends when the territory starts
+        (100, "A-2", D(2023, 1, 1), D(2024, 1, 2), None, False, "C1", "S"),     # one day of overlap
+        (100, "A-3", D(2024, 6, 30), OPEN, None, True, None, None),
+        (300, "A-4", D(2024, 1, 1), OPEN, None, False, None, None),             # territory not in any run
+        (100, "A-5", D(2024, 1, 1), OPEN, (T(2024, 2, 1), T(2200, 1, 1)), False, None, None),  # created with the run
+        (100, "A-6", D(2024, 1, 1), OPEN, (T(2024, 2, 2), T(2200, 1, 1)), False, None, None),  # created after it
+        (100, "A-7", D(2024, 1, 1), OPEN, (T(2020, 1, 1), T(2024, 2, 1)), False, None, None),  # removed with the run
+    ])
+    runs = _runs(spark).withColumn("run_at", F.lit(T(2024, 2, 1)).cast("timestamp_ntz"))
+    got = tr.territory_items(runs, _tq(spark), _positions(spark), links).collect()
+    assert sorted((r["item"], r.position_name, r.from_parent, r.category) for r in got) == [
+        ("A-2", "SP-7", False, "C1"), ("A-3", "SP-7", True, None), ("A-5", "SP-7", False, None)]
 
 
 def test_coverage_counts_pairs_and_keeps_one_sided_groups(spark):
@@ -130,3 +124,21 @@ def test_current_quotas_follow_variables_assignments_and_versions(spark):
     got = tr.current_quotas(quotas, variables, assignments, fixed, _positions(spark), periods) \
             .select("position_name", "quota_name", "period_name", F.col("value").cast("double").alias("v")).collect()
     assert [tuple(r) for r in got] == [("SP-7", "Q_Revenue_Final", "HY1 2024", 100.0)]
+
+
+def test_changes_and_tree_match_reference_sql(spark, sf001):
+    assert assert_same(coverage.run_coverage_changes(spark, sf001), sf001, coverage_sql.COVERAGE_CHANGES_SQL)
+    assert assert_same(coverage.run_tree_coverage(spark, sf001), sf001, coverage_sql.TREE_COVERAGE_SQL)
+
+
+def test_tree_of_three_levels_counts_shared_accounts_once(spark):
+    base = dict(program_id=1, program_name="P", program_start=D(2024, 1, 1), program_end=D(2024, 7, 1), territory_name="T",
+                target="Revenue", quota=1, unit="EUR", split=1)
+    paths = {1: "R/DK/T1", 2: "R/DK/T2", 3: "R/SE/T3", 4: "R"}
+    tq = make(spark, "territory_quotas", [dict(base, tq_id=10 * i + k, territory_id=i, territory_path=path)
+                                          for i, path in paths.items() for k in range(2)])
+    links = _links(spark, [(i, item, D(2024, 1, 1), OPEN, None, False, None, None)
+                           for i, item in ((1, "A"), (1, "A"), (2, "A"), (2, "B"), (3, "B"))])
+    got = {r.node: (r.territories, r.accounts, r.products, r.shared_accounts) for r in coverage.tree_coverage(tq, links).collect()}
+    assert got == {"R": (4, 2, 0, 2), "R/DK": (2, 2, 0, 1), "R/SE": (1, 1, 0, 0), "R/DK/T1": (1, 1, 0, 0),
+                   "R/DK/T2": (1, 2, 0, 0), "R/SE/T3": (1, 1, 0, 0)}
