@@ -5,6 +5,7 @@ import pytest
 from comptide.plans import payees, payees_sql, period_close, transfers, transfers_sql
 from comptide.sources.sinks import newest_version
 from comptide.sources.tables import Tables
+from tests.builders import D, make
 from tests.oracle import assert_same
 
 
@@ -45,3 +46,21 @@ def test_teams_span_levels_and_cycles(spark):
 
 def test_closing_after_the_last_load_needs_no_correction(spark, sf001):
     assert period_close.run_clawback_true_up(spark, sf001, closed_at=dt.datetime(2199, 1, 1)).count() == 0
+
+
+def test_transferred_lines_keep_their_unit_and_flags(spark):
+    # Made-up lines: one replaces a flagged transaction, one is new.
+    line = dict(tenant="t", batch="POLICY_P00_20240105_0300", line=1, subline=1, event_type="SC-DK-001-001",
+                comp_date=D(2024, 1, 2), position_name="SP")
+    stage = make(spark, "stage_lines", [dict(line, stage_id=1, order_no="old", new_premium=5), dict(line, stage_id=2, order_no="new")])
+    txns = make(spark, "txns", [dict(txn_id=9, order_no="old", line=1, subline=1, event_type="SC-DK-001-001", comp_date=D(2024, 1, 1),
+                                     unit_id=4101, offset_flag="DECR", invoice_no="I1", new_premium=4)])
+    positions = make(spark, "positions", [
+        dict(position_id=1, name="SP", payee_id=1, title="t", plan_name="p", unit_id=unit, valid_from=a, valid_to=b,
+             remove_date=D(2200, 1, 1), is_last=True)
+        for unit, a, b in ((4102, D(2024, 1, 1), D(2200, 1, 1)), (4000, D(2020, 1, 1), D(2024, 1, 1)))])
+    outcomes = transfers.transfer_outcomes(stage, txns, positions)
+    rows = sorted(transfers.transferred_txns(outcomes, txns, positions).collect())
+    assert [(r.txn_id, r.order_no, r.unit_id, r.offset_flag, r.invoice_no) for r in rows] == [
+        (9, "old", 4101, "DECR", "I1"), (10, "new", 4102, None, None)]
+    assert rows[0].new_premium == 5
