@@ -8,6 +8,10 @@ small capacity join each block with the next one and with the next one below the
 parent, as neighbours mostly share a label.  The minimum cut separates content from
 boilerplate at the lowest total cost, and its value is found as a maximum flow.
 
+The nearest element with a telling tag or name counts in full, those around it by a third
+each time.  Elements around the page's main part are its frame: that one is a form, or is
+called after the sidebar beside it, says nothing about the text within.
+
 Defined results: a null or empty page, or one without content, gives an empty text.
 Character references are decoded, white space within a block becomes one space, and
 blocks are joined by an empty line.  Each page is handled by itself: repeated rows
@@ -36,7 +40,7 @@ TOKEN = re.compile(
 CUT_OFF = re.compile(r"<[a-zA-Z/!?]")
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 HIDDEN = re.compile(r"""(?<![\w-])hidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
-WORD = re.compile(r"[a-z]+")
+WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 BLOCKS = frozenset(
     "address article aside blockquote body button center dd details dialog dir div dl dt fieldset figcaption figure "
@@ -47,26 +51,53 @@ ENDS = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd
         "td": {"td", "th"}, "th": {"td", "th"}} | {tag: {"p"} for tag in (
             "article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre "
             "section table ul".split())}
-BOILERPLATE_TAGS = frozenset("aside button dialog footer form head menu nav".split())
+BOILERPLATE_TAGS = frozenset("aside button dialog footer head menu nav".split())
 CONTENT_TAGS = frozenset("article main".split())
+#: Their names tell how they look, not what they are.
+UNNAMED_TAGS = CONTENT_TAGS | frozenset("html body h1 h2 h3 h4 h5 h6".split())
+COMMENT_NAMES = frozenset("comment comments discussion disqus replies reply respond responses".split())
 BOILERPLATE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs comment comments consent "
-    "contentinfo cookie cookies copyright discussion disqus footer gdpr login masthead menu modal nav navbar navigation "
-    "newsletter notice notices notification pager pagination popup promo promotion recommended related replies reply "
-    "respond responses search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar "
-    "widget widgets".split())
+    "ad ads advert adverts advertisement advertising banner banners breadcrumb breadcrumbs consent contentinfo cookie "
+    "cookies copyright footer gdpr login masthead menu modal nav navbar navigation newsletter notice notices notification "
+    "pager pagination popup promo promotion recommended related search share sharing sidebar signup social sponsor "
+    "sponsored subscribe subscription toolbar widget widgets".split())
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 
-INSIDE_BOILERPLATE, INSIDE_CONTENT = -12.0, 5.0
+CONTENT, BOILERPLATE, COMMENTS = 5.0, -10.0, -14.0
 NEXT_BLOCK, SAME_PARENT = 0.4, 0.6
 
 
 @dataclass(slots=True)
 class Element:
+    """``sure`` is what its tag says, ``named`` what its name says or that it is a form."""
+
     tag: str
     number: int
+    around: int = -1
     content: bool = False
-    boilerplate: bool = False
+    sure: float = 0.0
+    named: float = 0.0
+
+
+def named_cost(tag: str, attributes: str, within: bool) -> float:
+    """What the words in class, id and role say: comments before all, else the last telling word of each name.
+
+    A header is boilerplate unless it stands ``within`` content.
+    """
+    kinds = set()
+    for found in NAMED.findall(attributes):
+        for name in "".join(found).split():
+            words = [w.lower() for w in WORD.findall(name)]
+            if not COMMENT_NAMES.isdisjoint(words):
+                kinds.add(COMMENTS)
+            elif telling := [w for w in words if w in BOILERPLATE_NAMES or w in CONTENT_NAMES or w == "header" and not within]:
+                kinds.add(CONTENT if telling[-1] in CONTENT_NAMES else BOILERPLATE)
+    if COMMENTS in kinds and tag in UNNAMED_TAGS:
+        # An article may be a comment itself, unless it is also called a post or the like.
+        return COMMENTS if tag == "article" and CONTENT not in kinds else 0.0
+    if COMMENTS in kinds:
+        return COMMENTS
+    return 0.0 if tag in UNNAMED_TAGS or {CONTENT, BOILERPLATE} <= kinds else sum(kinds)
 
 
 @dataclass(slots=True)
@@ -80,12 +111,15 @@ class Block:
 class Page:
     """Reads a page's tags in order and gathers its blocks."""
 
-    open: list[Element] = field(default_factory=lambda: [Element("", 0)])
+    elements: list[Element] = field(default_factory=lambda: [Element("", 0)])
+    open: list[Element] = field(init=False)
     blocks: list[Block] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     links: int = 0
-    count: int = 0
+
+    def __post_init__(self) -> None:
+        self.open = self.elements[:]
 
     def flush(self) -> None:
         if self.parts:
@@ -116,16 +150,20 @@ class Page:
         if tag == "hr" or tag not in BLOCKS:
             return
         around = self.open[-1]
-        self.count += 1
-        names = set()
+        made = Element(tag, len(self.elements), around.number)
         if attributes:
-            names = {w for found in NAMED.findall(attributes) for w in WORD.findall("".join(found).lower())}
+            made.named = named_cost(tag, attributes, around.content)
         # The heading part of an article belongs to it, that of the page does not.
-        header = (tag == "header" or "header" in names) and not around.content
-        self.open.append(Element(
-            tag, self.count, around.content or tag in CONTENT_TAGS or not names.isdisjoint(CONTENT_NAMES),
-            around.boilerplate or header or tag in BOILERPLATE_TAGS or not names.isdisjoint(BOILERPLATE_NAMES)
-            or bool(attributes and HIDDEN.search(attributes))))
+        header = tag == "header" and not around.content
+        if tag in BOILERPLATE_TAGS or header or attributes and HIDDEN.search(attributes):
+            made.sure = BOILERPLATE
+        elif tag in CONTENT_TAGS:
+            made.sure = CONTENT
+        elif tag == "form":
+            made.named = min(made.named, BOILERPLATE)
+        made.content = around.content or made.sure + made.named > 0
+        self.elements.append(made)
+        self.open.append(made)
 
     def end(self, tag: str) -> None:
         if tag == "a":
@@ -138,8 +176,8 @@ class Page:
                     break
 
 
-def read_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order."""
+def read_page(html: str) -> Page:
+    """The page's elements, and its blocks of text in order."""
     page, at = Page(), 0
     for token in TOKEN.finditer(html, 0, html.rfind(">") + 1):
         page.text(html[at : token.start()])
@@ -151,18 +189,69 @@ def read_blocks(html: str) -> list[Block]:
                 page.start(tag.lower(), token[4])
     page.text(CUT_OFF.split(html[at:], maxsplit=1)[0])
     page.flush()
-    return page.blocks
+    return page
 
 
-def preference(block: Block) -> float:
-    """The classifier: above 0 the block looks like content, below like boilerplate."""
-    text, element = block.text, block.element
+def looks(block: Block) -> float:
+    """How much a block's own text looks like content, from -4 to 4."""
+    text = block.text
     score = log2(text.count(" ") + 1) - 2.5 - 5 * block.linked / len(text)
-    score += 1.5 * (text[-1] in ".!?:;\"”»…") + 2.0 * (element.tag in ("h1", "h2", "h3", "p", "pre", "blockquote"))
-    score = max(-4.0, min(4.0, score))
-    if element.boilerplate:
-        return score + INSIDE_BOILERPLATE
-    return score + INSIDE_CONTENT if element.content else score
+    score += 1.5 * (text[-1] in ".!?:;\"”»…") + 2.0 * (block.element.tag in ("h1", "h2", "h3", "p", "pre", "blockquote"))
+    return max(-4.0, min(4.0, score))
+
+
+def frame(page: Page, own: list[float]) -> set[int]:
+    """Numbers of the elements around the page's main part, itself included.
+
+    The main part is the innermost element marked as content that holds most of such text.
+    Without marks it is the innermost one with over half of the page's text and its main
+    heading or, on a page without one, three blocks of prose.
+    """
+    elements = page.elements
+    text, prose, heads = ([0] * len(elements) for _ in range(3))
+    for block, score in zip(page.blocks, own, strict=True):
+        at = block.element.number
+        text[at] += len(block.text) - min(block.linked, len(block.text))
+        prose[at] += score >= 3
+        heads[at] += block.element.tag == "h1"
+    for e in reversed(elements[1:]):
+        for sums in (text, prose, heads):
+            sums[e.around] += sums[e.number]
+    apart, comments = [False] * len(elements), [False] * len(elements)
+    for e in elements[1:]:
+        apart[e.number] = apart[e.around] or e.sure < 0
+        comments[e.number] = comments[e.around] or e.named == COMMENTS
+    found = [e.number for e in elements if e.sure + e.named > 0 and not apart[e.number] and not comments[e.number]]
+    most = max((text[n] for n in found), default=0)
+    if not most:
+        found = [e.number for e in elements if not apart[e.number]
+                 and (heads[e.number] if heads[0] else prose[e.number] >= 3 and not comments[e.number])]
+        most = text[0]
+    main = max((n for n in found if 2 * text[n] > most), default=0)
+    # Within it, what holds most of its text and several blocks of prose is frame as well.
+    inside = [False] * len(elements)
+    at = main
+    for e in elements[main:]:
+        inside[e.number] = e.number == main or inside[e.around]
+        if main and inside[e.number] and 2 * text[e.number] > text[main] and prose[e.number] >= 3 and not (
+                apart[e.number] or comments[e.number]):
+            at = e.number
+    around = set()
+    while at > 0:
+        around.add(at)
+        at = elements[at].around
+    return around
+
+
+def preferences(page: Page) -> list[float]:
+    """The classifier: above 0 a block looks like content, below like boilerplate."""
+    own = [looks(block) for block in page.blocks]
+    framing = frame(page, own)
+    marks = [0.0] * len(page.elements)
+    for e in page.elements[1:]:
+        mark = e.sure + (max(e.named, 0.0) if e.number in framing else e.named)
+        marks[e.number] = mark + marks[e.around] / 3 if mark else marks[e.around]
+    return [score + marks[block.element.number] for score, block in zip(own, page.blocks, strict=True)]
 
 
 def minimum_cut(terminal: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:
@@ -180,34 +269,42 @@ def minimum_cut(terminal: list[float], edges: dict[tuple[int, int], float]) -> l
     left = list(terminal)
     if all(abs(t) > sum(near.values()) for t, near in zip(left, room, strict=True)):
         return [t > 0 for t in left]
-    while True:
-        came = {i: -1 for i in range(n) if left[i] > 1e-9}
-        queue, end = deque(came), -1
-        while queue and end < 0:
-            a = queue.popleft()
-            for b, capacity in room[a].items():
-                if capacity > 1e-9 and b not in came:
-                    came[b] = a
-                    if left[b] < -1e-9:
-                        end = b
-                        break
-                    queue.append(b)
-        if end < 0:
-            return [i in came for i in range(n)]
-        path = [end]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(left[path[-1]], -left[end], *(room[a][b] for b, a in zip(path, path[1:], strict=False)))
-        left[path[-1]] -= flow
-        left[end] += flow
-        for b, a in zip(path, path[1:], strict=False):
-            room[a][b] -= flow
-            room[b][a] += flow
+    # Sources send their flow one after the other to the nearest sink with room.  What a source
+    # reaches when no sink is left stays cut off from all sinks, so no later search enters it.
+    cut_off = [False] * n
+    for source in range(n):
+        while left[source] > 1e-9 and not cut_off[source]:
+            came, queue, end = {source: -1}, deque([source]), -1
+            while queue and end < 0:
+                a = queue.popleft()
+                for b, capacity in room[a].items():
+                    if capacity > 1e-9 and b not in came and not cut_off[b]:
+                        came[b] = a
+                        if left[b] < -1e-9:
+                            end = b
+                            break
+                        queue.append(b)
+            if end < 0:
+                for a in came:
+                    cut_off[a] = True
+                break
+            path = [end]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            steps = list(zip(path, path[1:], strict=False))
+            flow = min(left[source], -left[end], *(room[a][b] for b, a in steps))
+            left[source] -= flow
+            left[end] += flow
+            for b, a in steps:
+                room[a][b] -= flow
+                room[b][a] += flow
+    return cut_off
 
 
 def main_text(html: str) -> str:
     """The page's content blocks, joined by empty lines."""
-    found = read_blocks(html)
+    page = read_page(html)
+    found = page.blocks
     edges: dict[tuple[int, int], float] = {}
     below: dict[int, int] = {}
     for i, block in enumerate(found):
@@ -217,7 +314,7 @@ def main_text(html: str) -> str:
         if before is not None:
             edges[before, i] = edges.get((before, i), 0.0) + SAME_PARENT
         below[block.element.number] = i
-    content = minimum_cut([preference(block) for block in found], edges)
+    content = minimum_cut(preferences(page), edges)
     return "\n\n".join(block.text for block, kept in zip(found, content, strict=True) if kept)
 
 

@@ -2,8 +2,11 @@
 
 import random
 import re
+import time
 from collections import Counter
 
+import pytest
+
 from comptide.llm.page_text import main_text, minimum_cut
 from comptide.llm.personal_data import find_spans, redact
 from comptide.llm.sharding import document_key, fill_table, place, write_shards
@@ -125,3 +128,39 @@ def test_shards_hold_every_row_once(spark, tmp_path):
     write_shards(docs, str(tmp_path / "shards"), ["x", "y", "z"], 101)
     back = spark.read.parquet(str(tmp_path / "shards"))
     assert Counter(map(str, back.select(docs.columns).collect())) == Counter(map(str, docs.collect()))
+
+
+PROSE = "".join(f"<p>Sentence number {i} of this page is long enough to be read as prose.</p>" for i in range(4))
+
+
+@pytest.mark.parametrize("page", [
+    "<body class='right-sidebar'>{}</body>",
+    "<body class='right-sidebar'><article>{}</article></body>",
+    "<form action=/page><div>{}</div></form>",
+    "<form id=aspnetForm><nav>Menu</nav><main><div class='layout has-sidebar'>{}</div></main></form>",
+    "<article class='post share-enabled comments-open'>{}</article>",
+    "<div class='page right-sidebar'><div class=entry-content>{}</div></div>",
+    "<article>{}<div class=comments><p>A reader wrote this long comment, with many words, below the article.</p></div></article>",
+    "<article>{}</article><div id=comments><article class=comment-body><p>A reader wrote this comment below it.</p></article></div>",
+    "<main>{}<form><p>We will never share your address with anybody else, ever.</p><label>Name</label></form></main>",
+    "<article>{}<div class=post-share>Share this with all of your friends and family today.</div></article>",
+    "<div class=cookieBanner><p>We use cookies on this site, as all others do as well.</p></div><article>{}</article>",
+])
+def test_frames_keep_their_article(page):
+    heading = "<h2 id='search-results'>Results of the search</h2>"
+    assert main_text(page.format(heading + PROSE)) == main_text(f"<article>{heading}{PROSE}</article>")
+    assert main_text(page.format(heading + PROSE)).count("\n\n") == 4
+
+
+def test_pages_without_content_are_empty():
+    assert main_text("<nav>A menu</nav><div class=cookie><p>We use cookies on this site, as others do.</p></div>") == ""
+
+
+def test_many_doubtful_blocks_take_little_time():
+    kinds = ["some words stand here", "and some more of them end here.", "<a href=/>link</a>", "x"]
+    rng = random.Random(2)
+    page = "".join(f"<div>{rng.choice(kinds)}</div>" for _ in range(50_000))
+    start = time.process_time()
+    main_text(page)
+    minimum_cut([rng.uniform(-1, 1) for _ in range(50_000)], {(i, i + 1): 1.0 for i in range(49_999)})
+    assert time.process_time() - start < 20
