@@ -310,10 +310,10 @@ def main_text(html: str) -> str:
     for i, block in enumerate(found):
         if i:
             edges[i - 1, i] = NEXT_BLOCK
-        before = below.get(block.element.number)
+        before = below.get(block.element.around)
         if before is not None:
             edges[before, i] = edges.get((before, i), 0.0) + SAME_PARENT
-        below[block.element.number] = i
+        below[block.element.around] = i
     content = minimum_cut(preferences(page), edges)
     return "\n\n".join(block.text for block, kept in zip(found, content, strict=True) if kept)
 

@@ -152,6 +152,11 @@ def test_frames_keep_their_article(page):
     assert main_text(page.format(heading + PROSE)).count("\n\n") == 4
 
 
+def test_neighbours_decide_on_a_doubtful_line():
+    assert "A short line" in main_text(f"<div>{PROSE}<div>A short line</div>{PROSE}</div>")
+    assert main_text("<div><div>A short line</div></div>") == ""
+
+
 def test_pages_without_content_are_empty():
     assert main_text("<nav>A menu</nav><div class=cookie><p>We use cookies on this site, as others do.</p></div>") == ""
 
