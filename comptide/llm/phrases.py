@@ -58,7 +58,8 @@ class Words:
         names = TextBlock(*_end_to_end(codes.dictionary), np.zeros(256, bool))
         own = np.zeros(len(names), np.uint64)
         full = np.diff(names.bounds) > 0
-        own[full] = names.hashes(names.bounds[:-1][full], names.bounds[1:][full])
+        # Mixed once more than words are: "en" as a word of the language "es" is not "es" as a word of "en".
+        own[full] = mix(names.hashes(names.bounds[:-1][full], names.bounds[1:][full]))
         self.text = np.repeat(np.arange(len(block)), np.diff(block.first_word))
         self.hashes = mix(block.hashes(block.word_starts, block.word_ends, LOWER_VALUES)
                           + own[codes.indices.to_numpy(zero_copy_only=False)][self.text])

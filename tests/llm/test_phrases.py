@@ -46,6 +46,11 @@ def test_equals_plain_counts(spark):
         assert sorted(map(tuple, find_phrases(documents(spark, rows), least, most).collect())) == want
 
 
+def test_words_named_like_languages(spark):
+    rows = [("en", "Vamos es bueno")] * 5 + [("es", "vamos en tren, en casa")] * 7 + [(None, "de und en")] * 4 + [("de", "und und es")] * 3
+    assert sorted(map(tuple, find_phrases(documents(spark, rows), 3, 2000).collect())) == plain(rows, 3, 2000)
+
+
 def test_odd_rows_and_empty_table(spark):
     docs = with_clashing_columns(table(spark, odd_rows()))
     assert sorted(map(tuple, find_phrases(docs).collect())) == plain([("en", t) for _, t in odd_rows()], 30, 2000)
