@@ -2,6 +2,7 @@ import pytest
 
 from comptide.plans import ingest as ig
 from comptide.plans import ingest_sql as sql
+from tests.builders import D, make
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,3 +25,18 @@ CASES = [
 @pytest.mark.parametrize("name,job,query", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, job, query):
     assert assert_same(job(spark, sf001), sf001, query) > 0
+
+
+def test_positions_of_one_large_policy_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(ig, "CELL_PAYMENTS", 10)
+    monkeypatch.setattr(ig, "CELL_POSITIONS", 5)
+    rows = [dict(stage_id=i, policy_no="P", event_type=ig.K.PAYMENT, comp_date=D(2024, 2, 1 + i % 20)) for i in range(60)]
+    rows += [dict(stage_id=100 + i, policy_no="P", event_type=ig.K.SALE, position_name=f"n{i % 30}", comp_date=D(2024, 2, 1 + i % 28))
+             for i in range(50)]
+    found = ig.inherit_payment_positions(make(spark, "stage_lines", rows))
+    first = {}
+    for r in rows[60:]:
+        first[r["position_name"]] = min(r["comp_date"], first.get(r["position_name"], r["comp_date"]))
+    want = sorted((p["stage_id"], "P", n, d) for p in rows[:60] for n, d in first.items() if d < p["comp_date"])
+    assert sorted(map(tuple, found.collect())) == want
+    assert max(found.rdd.glom().map(len).collect()) < len(want) / 2
