@@ -26,6 +26,17 @@ def test_only_the_last_place_of_a_batch_matters(spark, sf001):
     assert rows[0] == rows[1]
 
 
+def test_positions_are_stored_once_for_payments_of_one_day(spark):
+    line = dict(order_no="o", subline=1, policy_no="P", batch="B_20240101_0000")
+    rows = [dict(line, stage_id=i, line=i, event_type="SC-DK-001-002", comp_date=D(2024, 3, 1 + i % 2)) for i in range(40)]
+    rows += [dict(line, stage_id=100 + i, line=i, event_type="SC-DK-001-001", position_name=n, comp_date=D(2024, 3, d))
+             for i, (n, d) in enumerate([("b", 1), ("a", 1), ("c", 2), ("b", 2)])]
+    stage = make(spark, "stage_lines", rows)
+    found = transfers.payment_positions(stage, transfers.load_payments(stage))
+    assert sorted(map(tuple, found.select("comp_date", "position_name", "set_number").collect())) == [
+        (D(2024, 3, 2), "a", 1), (D(2024, 3, 2), "b", 2)]
+
+
 def test_transfer_keeps_one_transaction_for_each_key(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     outcomes = transfers.run_transfer_staged_lines(spark, sf001, out=str(tmp_path))
