@@ -29,6 +29,9 @@ from comptide.sources.tables import Tables
 
 GROUP = ["policy_no", "event_type"]
 TOTALS = ["rows", "orders", "old_total", "new_total", "first_date", "last_date"]
+ADD_UP = dict.fromkeys(TOTALS, F.sum) | {"first_date": F.min, "last_date": F.max}
+#: Later than any refresh.
+NEVER = dt.datetime(9999, 1, 1)
 CHANGES = ("policy_no string, event_type string, rows bigint, orders bigint, old_total decimal(25,10), "
            "new_total decimal(25,10), first_date date, last_date date, changed_at timestamp_ntz")
 
@@ -52,6 +55,28 @@ def lines_to_rework(txns: DataFrame, since: dt.datetime) -> DataFrame:
     return among(among(among(txns.filter(F.col("loaded_at") >= F.lit(since)), KEY), GROUP), KEY)
 
 
+def summed_lines(held: DataFrame) -> DataFrame:
+    """What the lines held from ``start`` to before ``until`` add to each total.
+
+    A total has no more of these rows than there are pairs of refreshes, however many lines it has.
+    """
+    # Lines of one order with equal times count together.  An order counts from its first line on: each row
+    # adds the time that the rows before it do not cover.
+    spans = held.groupBy(*GROUP, "order_no", "start", "until").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("old_premium").alias("old_total"), F.sum("new_premium").alias("new_total"),
+        F.min("comp_date").alias("first_date"), F.max("comp_date").alias("last_date"))
+    end = F.coalesce("until", F.lit(NEVER))
+    covered = F.max(end).over(Window.partitionBy(*GROUP, "order_no").orderBy("start", end).rowsBetween(
+        Window.unboundedPreceding, -1))
+    spans = spans.withColumn("alone", F.greatest("start", covered))
+    lines_of = F.struct("start", "until", "rows", F.lit(0).cast("long").alias("orders"), *TOTALS[2:])
+    order_of = F.struct(F.col("alone").alias("start"), "until", F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("orders"),
+                        *(F.lit(None).cast(spans.schema[c].dataType).alias(c) for c in TOTALS[2:]))
+    both = F.when(F.col("alone") < end, F.array(lines_of, order_of)).otherwise(F.array(lines_of))
+    return spans.select(*GROUP, F.inline(both)).groupBy(*GROUP, "start", "until").agg(
+        *(ADD_UP[c](c).alias(c) for c in TOTALS))
+
+
 def reworked_totals(txns: DataFrame, times: Sequence[dt.datetime], since: dt.datetime | None = None) -> DataFrame:
     """The totals at each of the refresh ``times`` (ascending) that touches them; ``rows`` is 0 where none are left.
 
@@ -66,23 +91,19 @@ def reworked_totals(txns: DataFrame, times: Sequence[dt.datetime], since: dt.dat
     # One delivery for each line and refresh, so a line's window holds no more rows than there are refreshes.
     held = latest_per_key(lines, [*KEY, "start"], ["loaded_at", "txn_id"]).withColumn(
         "until", F.lead("start").over(Window.partitionBy(*KEY).orderBy("start")))
-    touched = held.select(*GROUP, F.explode(F.array("start", "until")).alias("at")).filter("at IS NOT NULL")
-    if since is not None:
-        touched = touched.filter(F.col("at") > F.lit(since))
-    touched = touched.groupBy(*GROUP).agg(F.collect_set("at").alias("touches")).withColumnsRenamed(
-        {c: f"_{c}" for c in GROUP})
+    parts = summed_lines(held)
+    total = Window.partitionBy(*GROUP)
+    touches = F.array_union(F.collect_set("start").over(total), F.collect_set("until").over(total))
     # A delivery also appears, without counting, at the refresh that ends it: its total may have no other line.
-    at = F.filter("touches", lambda t: (t >= F.col("start")) & (F.col("until").isNull() | (t <= F.col("until"))))
-    states = held.join(touched, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in GROUP]).select(
-        *held.columns, F.explode(at).alias("changed_at"))
+    at = F.filter("touches", lambda t: (t >= F.col("start")) & (F.col("until").isNull() | (t <= F.col("until")))
+                  & (F.lit(True) if since is None else t > F.lit(since)))
+    states = parts.withColumn("touches", touches).select(*parts.columns, F.explode(at).alias("changed_at"))
     counts = F.col("until").isNull() | (F.col("changed_at") < F.col("until"))
-    counted = lambda c: F.when(counts, F.col(c))
-    return states.groupBy(*GROUP, "changed_at").agg(
-        F.count_if(counts).alias("rows"), F.count_distinct(counted("order_no")).alias("orders"),
-        F.sum(counted("old_premium")).cast(MONEY).alias("old_total"),
-        F.sum(counted("new_premium")).cast(MONEY).alias("new_total"),
-        F.min(counted("comp_date")).alias("first_date"), F.max(counted("comp_date")).alias("last_date"),
-    ).select(*GROUP, *TOTALS, "changed_at")
+    result = {c: ADD_UP[c](F.when(counts, F.col(c))) for c in TOTALS}
+    result |= {c: F.coalesce(result[c], F.lit(0)) for c in ("rows", "orders")}
+    result |= {c: result[c].cast(MONEY) for c in ("old_total", "new_total")}
+    return states.groupBy(*GROUP, "changed_at").agg(*(v.alias(c) for c, v in result.items())).select(
+        *GROUP, *TOTALS, "changed_at")
 
 
 def changed_totals(reworked: DataFrame, earlier: DataFrame) -> DataFrame:

@@ -48,6 +48,19 @@ def test_a_line_moves_to_another_policy_and_back(spark, tmp_path):
     assert changed == [[("A", 1, 2), ("B", 1, 2)], [("-", 1, 3), ("B", 1, 2)], [("A", 1, 4), ("B", 1, 2)], [("A", 1, 4), ("B", 1, 2)]]
 
 
+def test_lines_of_a_large_policy_are_summed_first(spark):
+    rows = [("P", "e", f"o{i % 50}", T(2024, 1 + i % 3, 1), None if i % 2 else T(2024, 2 + i % 3, 1), money(1), money(2), D(2024, 1, 1 + i % 9))
+            for i in range(600)]
+    held = spark.createDataFrame(rows, "policy_no string, event_type string, order_no string, start timestamp, until timestamp, "
+                                       "old_premium decimal(25,10), new_premium decimal(25,10), comp_date date")
+    parts = premium_refresh.summed_lines(held).collect()
+    assert len(parts) <= 6 + 3 and sum(p.rows for p in parts) == 600
+    for month in (1, 2, 3, 4):
+        at = T(2024, month, 1)
+        orders = {r[2] for r in rows if r[3] <= at and (r[4] is None or at < r[4])}
+        assert sum(p.orders for p in parts if p.start <= at and (p.until is None or at < p.until)) == len(orders)
+
+
 def test_reloading_a_batch_leaves_others_alone(spark, sf0001, tmp_path):
     out = str(tmp_path)
     first = _sorted(landing_summaries.run_summarise_landing_batches(spark, sf0001, out=out))
