@@ -7,7 +7,7 @@ import numpy as np
 from comptide.llm.components import connected_components
 from comptide.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, find_copies, run_exact_copies
 from comptide.llm.jaccard_join import find_groups, keep_one, signatures
-from comptide.llm.repeated_text import remove_repeats
+from comptide.llm.repeated_text import cut_by_place, remove_repeats
 from tests.llm.rows import SENTENCE, odd_rows, table, words
 
 
@@ -71,6 +71,22 @@ def test_one_near_copy_stays(spark):
     assert kept == sorted({first for _, first in _groups(rows, 5, 80).values()})
 
 
+def test_surroundings_of_a_common_phrase_do_not_meet(spark):
+    phrase = "a phrase that very many texts have in common"
+    pieces = [(1, i, 1, 300, (" ".join(words(i, 60))[:300] + phrase + " ".join(words(-i - 1, 60)))[:650]) for i in range(100)]
+    pieces.append((1, 100, 1, 200, pieces[7][4][100:]))  # begins elsewhere, with the same strings
+    parts = cut_by_place(spark.createDataFrame([(*p[:4], p[4].encode()) for p in pieces],
+                                               "anchor long, content long, copies long, at long, piece binary")).collect()
+    together = {}
+    for r in parts:
+        together.setdefault(r.middle, set()).add(r.content)
+    assert sorted(set(map(tuple, map(sorted, together.values())))) == sorted([(i,) for i in range(100) if i != 7] + [(7,), (7, 100)])
+    for content, text in ((p[1], p[4].encode()) for p in pieces):
+        own = [r for r in parts if r.content == content]
+        assert all(text[r.first:][:len(r.part)] == r.part for r in own)
+        assert sorted(r.first + k for r in own for k in range(len(r.part) - 399)) == list(range(len(text) - 399))
+
+
 def test_components_of_long_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(1, 50)] + [(5000, 5000)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
