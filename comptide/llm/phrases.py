@@ -38,7 +38,7 @@ from comptide.sources.sinks import write_and_read
 FILTER_BITS = 27
 RANGES = 512
 #: Phrases that a task holds before it builds automata of them.
-HELD = 1_000_000
+HELD = 400_000
 BREAKS = b".,;:!?\n\v\f\r"
 IS_BREAK = np.zeros(256, bool)
 IS_BREAK[list(BREAKS)] = True
