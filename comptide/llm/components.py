@@ -10,47 +10,37 @@ from comptide.sources.sinks import write_and_read
 
 
 def _shrink(edges: DataFrame) -> tuple[list[DataFrame], str]:
-    """Contract a graph (columns a, b and via, any value) round by round until no edge is left.
+    """Contract a graph (columns a and b) round by round until no edge is left.
 
     In each round every node joins the neighbour, or itself, that comes first in a random
     order new to the round, and the graph shrinks to the nodes chosen, so the number of
     rounds grows with the logarithm of the longest path.  Rounds are written to the shared
     work folder: a lost executor repeats no more than one of them, and no node's neighbours
-    are gathered.  Returns each round's table (node, next, via) and the folder.
+    are gathered.  Returns each round's table (node, next) and the folder.
     """
     path = new_work_path(edges.sparkSession, "components")
     edges = write_and_read(edges, f"{path}/edges=0")
     steps: list[DataFrame] = []
     while not edges.isEmpty():
         n = len(steps) + 1
-        both = edges.union(edges.select("b", "a", "via"))
-        chosen = both.groupBy("a").agg(F.min_by(F.struct("b", "via"), F.xxhash64("b", F.lit(n))).alias("to"))
-        joins = F.xxhash64("to.b", F.lit(n)) < F.xxhash64("a", F.lit(n))
-        step = write_and_read(chosen.select(F.col("a").alias("node"), F.when(joins, F.col("to.b")).otherwise(F.col("a"))
-                                            .alias("next"), F.when(joins, F.col("to.via")).alias("via")), f"{path}/step={n}")
+        both = edges.union(edges.select("b", "a"))
+        chosen = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(n))).alias("to"))
+        joins = F.xxhash64("to", F.lit(n)) < F.xxhash64("a", F.lit(n))
+        step = write_and_read(chosen.select(F.col("a").alias("node"), F.when(joins, F.col("to")).otherwise(F.col("a"))
+                                            .alias("next")), f"{path}/step={n}")
         steps.append(step)
-        to = step.select("node", "next")
-        moved = edges.join(to.toDF("a", "to_a"), "a").join(to.toDF("b", "to_b"), "b").where("to_a != to_b")
-        edges = write_and_read(moved.groupBy(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
-                               .agg(F.min("via").alias("via")), f"{path}/edges={n}")
+        moved = edges.join(step.toDF("a", "to_a"), "a").join(step.toDF("b", "to_b"), "b").where("to_a != to_b")
+        edges = write_and_read(moved.select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(),
+                               f"{path}/edges={n}")
     return steps, path
 
 
-def spanning_pairs(pairs: DataFrame) -> DataFrame:
-    """At most about two of the ``pairs`` (a, b) for each node that connect whatever all of them connect."""
-    steps, _ = _shrink(pairs.where("a != b").withColumn("via", F.struct("a", "b")))
-    found = pairs.select("a", "b").limit(0)
-    for step in steps:
-        found = found.union(step.where("via IS NOT NULL").select("via.a", "via.b"))
-    return found.distinct()
-
-
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of ``edges`` (columns a and b, both long).
 
     A component is named by one of its nodes.
     """
-    steps, path = _shrink(edges.select("a", "b").where("a != b").distinct().withColumn("via", F.lit(0)))
+    steps, path = _shrink(edges.select("a", "b").where("a != b").distinct())
     if not steps:
         return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).limit(0)
     found = steps[-1].select("node", F.col("next").alias("component"))

@@ -14,13 +14,15 @@ that many unrelated documents quote.
 Equal sets are joined to one class first, so thousands of copies cost one set.  Within a
 bucket of classes that share a signature, not all pairs are formed:
 
-1. In its ``CHAINS`` largest buckets, each class is paired with its neighbour in the order of a parity
-   sketch.  As many of the pairs as connect all of them are checked against the sets themselves, and
-   those that link give first components.
+1. Each class is paired with the bucket's centre, the class whose signatures are the most frequent.
+   Every difference from the others makes some signatures rare, so of a text and its altered copies
+   that is the one most of them are similar to.  The pairs are checked against the sets themselves,
+   and those that link give first components.
 2. What is left are pairs across components.  The classes outside a bucket's largest
-   component are joined with the bucket, under a condition on the sketches that no
-   similar pair fails: the sketches of two sets never differ in more bits than the sets
-   in n-grams.  They are checked in the same way.
+   component are joined with the bucket, and the pairs are checked in the same way.
+
+Both steps leave out pairs by a condition on parity sketches that no similar pair fails: the sketches
+of two sets never differ in more bits than the sets in n-grams.
 
 So every link between different components is found, whatever the size of a bucket.
 
@@ -44,7 +46,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from comptide.llm.components import connected_components, spanning_pairs
+from comptide.llm.components import connected_components
 from comptide.llm.text_blocks import LOWER_VALUES, TextBlock, blocks, mix
 from comptide.session import new_work_path
 from comptide.sources.sinks import write_and_read
@@ -53,8 +55,6 @@ BAND = 1.4
 PARTS = 3
 #: Groups beyond those that make similar sets share one signature, as a part of these.
 SPARE = 0.1
-#: Buckets in which a class is paired with its neighbour.
-CHAINS = 3
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 SETS = f"doc_id long, text_key long, set_size long, set_id long, {', '.join(f'{s} long' for s in SKETCH)}"
@@ -173,9 +173,10 @@ def signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
             for _, block in blocks(batch["text"]):
                 grams, bounds = ngram_sets(block, n)
                 ids = _set_ids(grams, bounds).to_numpy()
+                count = np.diff(bounds)
                 new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
-                size = np.where(new, np.diff(bounds), 0)
-                grams = grams[np.repeat(new, np.diff(bounds))]
+                size = np.where(new, count, 0)
+                grams = grams[np.repeat(new, count)]
                 found, owner, agree = signatures(grams, np.concatenate([[0], np.cumsum(size)]), percent)
                 rows = (found.view(np.int64), np.repeat(ids, np.diff(owner)), np.repeat(agree, np.diff(owner)))
                 yield pa.RecordBatch.from_arrays([*map(pa.array, rows)], names=["signature", "set_id", "agree"])
@@ -218,20 +219,29 @@ def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * F.col("common") >= percent * union).select("a", "b")
 
 
+def centre_pairs(shared: DataFrame) -> DataFrame:
+    """Each class (a) with the centre (b) of each of its buckets, from (signature, set_id, frequency)."""
+    bucket = Window.partitionBy("signature").orderBy(F.col("frequency").desc(), "set_id")
+    return shared.select(F.col("set_id").alias("a"), F.first("set_id").over(bucket).alias("b")).where("a != b").distinct()
+
+
 def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     """``find_groups`` with the hash of each row's text, and whether the row is its component's first."""
     path = new_work_path(docs.sparkSession, "near_duplicates")
     sets = write_and_read(document_sets(docs, n), f"{path}/sets")
     classes = sets.where("set_size > 0").groupBy("set_id").agg(
         *(F.any_value(c).alias(c) for c in ("set_size", *SKETCH)), F.min("doc_id").alias("doc_id"))
+    classes = write_and_read(classes, f"{path}/classes")
     bucket = Window.partitionBy("signature")
     several = signature_rows(docs, n, percent).withColumns(
         {"low": F.min("set_id").over(bucket), "high": F.max("set_id").over(bucket)}).where("low != high")
     several = write_and_read(several.select("signature", "set_id", "agree").distinct(), f"{path}/several")
     # Of each set, the most frequent signatures go that it can do without.
     sizes = several.groupBy("signature").agg(F.count("*").alias("bucket"))
-    own = Window.partitionBy("set_id").orderBy(F.col("bucket").desc(), "signature")
-    several = several.join(sizes, "signature").withColumn("nth", F.row_number().over(own) - F.col("agree")).where("nth >= 0").drop("agree")
+    own = Window.partitionBy("set_id")
+    several = several.join(sizes, "signature").withColumns({
+        "nth": F.row_number().over(own.orderBy(F.col("bucket").desc(), "signature")),
+        "frequency": F.sum("bucket").over(own)}).where("nth >= agree").select("signature", "set_id", "frequency")
     sketched = several.join(classes.drop("doc_id"), "set_id")
     # Only classes with a possible partner in the bucket go on.
     partner = (F.col("x.signature") == F.col("y.signature")) & (F.col("x.set_id") != F.col("y.set_id"))
@@ -245,13 +255,10 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     members = _members(texts, n).join(chosen, "set_id", "left_semi").dropDuplicates(["set_id"])
     members = write_and_read(members, f"{path}/members")
 
-    turn = F.pmod("signature", F.lit(SKETCH_WORDS)).cast("int")
-    order = [F.element_at(F.array(*SKETCH), (turn + k) % SKETCH_WORDS + 1) for k in range(2)]
-    side = F.struct("set_id", "set_size", *SKETCH)
-    near = (shared.where(F.col("nth") < CHAINS).select(side.alias("x"), F.lag(side).over(bucket.orderBy(*order, "set_id")).alias("y"))
-            .where(F.col("y").isNotNull() & _sketches_allow(percent, "x", "y"))
-            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct())
-    links = write_and_read(_linked(spanning_pairs(near), members, percent), f"{path}/links=1")
+    near = centre_pairs(shared)
+    near = (near.join(classes.alias("x"), F.col("a") == F.col("x.set_id")).join(classes.alias("y"), F.col("b") == F.col("y.set_id"))
+            .where(_sketches_allow(percent, "x", "y")).select("a", "b"))
+    links = write_and_read(_linked(near, members, percent), f"{path}/links=1")
 
     first = connected_components(links)
     sizes = first.groupBy("component").agg(F.count("*").alias("weight"))

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 
+from comptide.llm import jaccard_join
 from comptide.llm.components import connected_components
 from comptide.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, find_copies, run_exact_copies
 from comptide.llm.jaccard_join import find_groups, keep_one, signatures
@@ -71,6 +72,19 @@ def test_one_near_copy_stays(spark):
     assert kept == sorted({first for _, first in _groups(rows, 5, 80).values()})
 
 
+def test_altered_copies_are_not_all_compared(spark, monkeypatch):
+    rng, text, n = random.Random(4), words(3, 400), 150
+    rows = [(0, " ".join(text))]
+    for i in range(1, n):
+        changed = {rng.randrange(400) for _ in range(rng.randrange(3, 8))}
+        rows.append((i, " ".join(f"other{i}" if k in changed else word for k, word in enumerate(text))))
+    compared = []
+    linked = jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    assert {r.component_id for r in find_groups(table(spark, rows)).collect()} == {0}
+    assert compared[1] < n  # after the first step
+
+
 def test_surroundings_of_a_common_phrase_do_not_meet(spark):
     phrase = "a phrase that very many texts have in common"
     pieces = [(1, i, 1, 300, (" ".join(words(i, 60))[:300] + phrase + " ".join(words(-i - 1, 60)))[:650]) for i in range(100)]
