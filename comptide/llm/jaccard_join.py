@@ -165,7 +165,7 @@ def document_sets(docs: DataFrame, n: int) -> DataFrame:
 
 
 def signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
-    """(signature, set_id, agree) of all sets; a task gives those of equal sets once."""
+    """(signature, set_id, agree) of all sets that others can be similar to; a task gives those of equal sets once."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -175,6 +175,7 @@ def signature_rows(docs: DataFrame, n: int, percent: int) -> DataFrame:
                 ids = _set_ids(grams, bounds).to_numpy()
                 count = np.diff(bounds)
                 new = np.array([i not in seen and not seen.add(i) for i in ids.tolist()], bool)
+                new &= 100 * count >= percent * (count + 1)  # in smaller sets one n-gram more is too much
                 size = np.where(new, count, 0)
                 grams = grams[np.repeat(new, count)]
                 found, owner, agree = signatures(grams, np.concatenate([[0], np.cumsum(size)]), percent)

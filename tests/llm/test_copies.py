@@ -7,7 +7,7 @@ import numpy as np
 from comptide.llm import jaccard_join
 from comptide.llm.components import connected_components
 from comptide.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, find_copies, run_exact_copies
-from comptide.llm.jaccard_join import find_groups, keep_one, signatures
+from comptide.llm.jaccard_join import find_groups, keep_one, signature_rows, signatures
 from comptide.llm.repeated_text import cut_by_place, remove_repeats
 from tests.llm.rows import SENTENCE, odd_rows, table, words
 
@@ -85,6 +85,13 @@ def test_altered_copies_are_not_all_compared(spark, monkeypatch):
     assert compared[1] < n  # after the first step
 
 
+def test_texts_too_short_for_similar_ones_have_no_signatures(spark):
+    rows = [(i, " ".join(words(i, size))) for i, size in enumerate((1, 4, 7, 8, 9))]  # 1, 1, 3, 4 and 5 five-word sequences
+    assert signature_rows(table(spark, rows), 5, 80).select("set_id").distinct().count() == 2
+    grown = [(1, " ".join(words(1, 8))), (2, " ".join(words(1, 8)) + " more"), (3, " ".join(words(2, 7))), (4, " ".join(words(2, 7)) + " more")]
+    assert {r.doc_id: r.component_id for r in find_groups(table(spark, grown)).collect()} == {1: 1, 2: 1, 3: 3, 4: 4}
+
+
 def test_surroundings_of_a_common_phrase_do_not_meet(spark):
     phrase = "a phrase that very many texts have in common"
     pieces = [(1, i, 1, 300, (" ".join(words(i, 60))[:300] + phrase + " ".join(words(-i - 1, 60)))[:650]) for i in range(100)]
