@@ -12,11 +12,12 @@ from comptide.sources.sinks import write_and_read
 def _shrink(edges: DataFrame) -> tuple[list[DataFrame], str]:
     """Contract a graph (columns a and b) round by round until no edge is left.
 
-    In each round every node joins the neighbour, or itself, that comes first in a random
-    order new to the round, and the graph shrinks to the nodes chosen, so the number of
-    rounds grows with the logarithm of the longest path.  Rounds are written to the shared
-    work folder: a lost executor repeats no more than one of them, and no node's neighbours
-    are gathered.  Returns each round's table (node, next) and the folder.
+    In each round every node joins the neighbour, or itself, that comes last in an order new
+    to the round, and the graph shrinks to the nodes chosen.  Every other order is random, so
+    the number of rounds grows with the logarithm of the longest path.  The orders between go by
+    the number of neighbours, so that a star of any size is gone after one round.  Rounds are
+    written to the shared work folder: a lost executor repeats no more than one of them, and no
+    node's neighbours are gathered.  Returns each round's table (node, next) and the folder.
     """
     path = new_work_path(edges.sparkSession, "components")
     edges = write_and_read(edges, f"{path}/edges=0")
@@ -24,8 +25,13 @@ def _shrink(edges: DataFrame) -> tuple[list[DataFrame], str]:
     while not edges.isEmpty():
         n = len(steps) + 1
         both = edges.union(edges.select("b", "a"))
-        chosen = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(n))).alias("to"))
-        joins = F.xxhash64("to", F.lit(n)) < F.xxhash64("a", F.lit(n))
+        size, own_size = F.lit(0), F.lit(0)
+        if n % 2:
+            both = both.join(both.groupBy(F.col("a").alias("b")).agg(F.count("*").alias("size")), "b")
+            size, own_size = F.col("size"), F.count("*")
+        place = F.struct(size.alias("size"), F.xxhash64("b", F.lit(n)).alias("hash"))
+        chosen = both.groupBy("a").agg(F.max_by("b", place).alias("to"), F.max(place).alias("place"), own_size.alias("own_size"))
+        joins = F.col("place") > F.struct(F.col("own_size").alias("size"), F.xxhash64("a", F.lit(n)).alias("hash"))
         step = write_and_read(chosen.select(F.col("a").alias("node"), F.when(joins, F.col("to")).otherwise(F.col("a"))
                                             .alias("next")), f"{path}/step={n}")
         steps.append(step)

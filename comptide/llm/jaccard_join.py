@@ -19,7 +19,8 @@ bucket of classes that share a signature, not all pairs are formed:
    that is the one most of them are similar to.  The pairs are checked against the sets themselves,
    and those that link give first components.
 2. What is left are pairs across components.  The classes outside a bucket's largest
-   component are joined with the bucket, and the pairs are checked in the same way.
+   component are joined with the bucket, and the pairs are checked in the same way.  Those
+   that link join whole components.
 
 Both steps leave out pairs by a condition on parity sketches that no similar pair fails: the sketches
 of two sets never differ in more bits than the sets in n-grams.
@@ -213,17 +214,20 @@ def _sketches_allow(percent: int, a: str, b: str) -> Column:
 
 
 def _linked(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose sets are as similar as asked for."""
+    """The ``pairs`` (a, b, and any other columns) whose sets are as similar as asked for."""
     both = (pairs.join(members.toDF("a", "grams_a"), "a").join(members.toDF("b", "grams_b"), "b")
             .withColumn("common", F.size(F.array_intersect("grams_a", "grams_b"))))
     union = F.size("grams_a") + F.size("grams_b") - F.col("common")
-    return both.where(100 * F.col("common") >= percent * union).select("a", "b")
+    return both.where(100 * F.col("common") >= percent * union).select(*pairs.columns)
 
 
-def centre_pairs(shared: DataFrame) -> DataFrame:
-    """Each class (a) with the centre (b) of each of its buckets, from (signature, set_id, frequency)."""
+def centre_pairs(shared: DataFrame, percent: int) -> DataFrame:
+    """Each class (a) with the centre (b) of each of its buckets, if their sketches allow a link."""
     bucket = Window.partitionBy("signature").orderBy(F.col("frequency").desc(), "set_id")
-    return shared.select(F.col("set_id").alias("a"), F.first("set_id").over(bucket).alias("b")).where("a != b").distinct()
+    own = F.struct("set_id", "set_size", *SKETCH)
+    pairs = shared.select(own.alias("x"), F.first(own).over(bucket).alias("y"))
+    return pairs.where((F.col("x.set_id") != F.col("y.set_id")) & _sketches_allow(percent, "x", "y")).select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")).distinct()
 
 
 def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
@@ -256,10 +260,7 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
     members = _members(texts, n).join(chosen, "set_id", "left_semi").dropDuplicates(["set_id"])
     members = write_and_read(members, f"{path}/members")
 
-    near = centre_pairs(shared)
-    near = (near.join(classes.alias("x"), F.col("a") == F.col("x.set_id")).join(classes.alias("y"), F.col("b") == F.col("y.set_id"))
-            .where(_sketches_allow(percent, "x", "y")).select("a", "b"))
-    links = write_and_read(_linked(near, members, percent), f"{path}/links=1")
+    links = write_and_read(_linked(centre_pairs(shared, percent), members, percent), f"{path}/links=1")
 
     first = connected_components(links)
     sizes = first.groupBy("component").agg(F.count("*").alias("weight"))
@@ -275,15 +276,18 @@ def _grouped(docs: DataFrame, n: int, percent: int) -> DataFrame:
                                      & (F.col("x.component") != F.col("y.component"))
                                      & ((F.col("y.component") == F.col("x.largest")) | (F.col("x.set_id") < F.col("y.set_id")))
                                      & _sketches_allow(percent, "x", "y"))
-    more = across.select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    links = links.union(write_and_read(_linked(more, members, percent), f"{path}/links=2"))
-
-    found = connected_components(links)
-    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
-    rows = sets.select("doc_id", "text_key", F.col("set_size").alias("n_shingles"), "set_id", first.alias("place"))
+    ends = [F.struct(f"{side}.set_id", f"{side}.component") for side in "xy"]
+    more = across.select(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).distinct().select(
+        F.col("low.set_id").alias("a"), F.col("high.set_id").alias("b"), F.col("low.component").alias("from"), F.col("high.component").alias("to"))
+    links = write_and_read(_linked(more, members, percent), f"{path}/links=2")
+
+    joined = connected_components(links.select(F.col("from").alias("a"), F.col("to").alias("b")))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    rows = sets.select("doc_id", "text_key", F.col("set_size").alias("n_shingles"), "set_id", place.alias("place"))
     smallest = (rows.where("n_shingles > 0").groupBy("set_id").agg(F.min("place").alias("place"))
-                .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
+                .join(first.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("node", F.coalesce("component", "set_id")).drop("component")
+                .join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")))
     named = smallest.groupBy("component").agg(F.min("place").alias("first"))
     named = smallest.join(named, "component").select("set_id", "first")
     full = rows.where("n_shingles > 0").join(named, "set_id").select(

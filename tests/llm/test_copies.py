@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 from comptide.llm import jaccard_join
-from comptide.llm.components import connected_components
+from comptide.llm.components import _shrink, connected_components
 from comptide.llm.exact_dedup import EXACT_COPIES_SQL, drop_copies, find_copies, run_exact_copies
 from comptide.llm.jaccard_join import find_groups, keep_one, signature_rows, signatures
 from comptide.llm.repeated_text import cut_by_place, remove_repeats
@@ -115,6 +115,12 @@ def test_components_of_long_paths_and_stars(spark):
     assert found[0] != found[1000] and 5000 not in found
 
 
+def test_a_star_is_gone_after_one_round(spark):
+    edges = [(k, 500) if k % 2 else (500, k) for k in range(1000) if k != 500]
+    steps, _ = _shrink(spark.createDataFrame(edges, "a long, b long"))
+    assert len(steps) == 1 and {r.next for r in steps[0].collect()} == {500}
+
+
 def _without_repeats(rows, length=400):
     """(id, bytes removed, stretches, rest) of each row, by looking at every string."""
     texts = [(i, (t or "").encode()) for i, t in rows]
