@@ -40,3 +40,17 @@ def test_positions_of_one_large_policy_are_spread(spark, monkeypatch):
     want = sorted((p["stage_id"], "P", n, d) for p in rows[:60] for n, d in first.items() if d < p["comp_date"])
     assert sorted(map(tuple, found.collect())) == want
     assert max(found.rdd.glom().map(len).collect()) < len(want) / 2
+
+
+def test_positions_are_spread_beside_few_payments(spark, monkeypatch):
+    """Few payments are sent to all tasks; the positions must not be joined up into one for that."""
+    monkeypatch.setattr(ig, "CELL_POSITIONS", 100)
+    rows = [dict(stage_id=i, policy_no="P", event_type=ig.K.PAYMENT, comp_date=D(2024, 2, 2)) for i in range(3)]
+    rows += [dict(stage_id=10 + i, policy_no="P", event_type=ig.K.SALE, position_name=f"{i:0200}", comp_date=D(2024, 2, 1)) for i in range(2000)]
+    limit = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(limit, "20000")
+    try:
+        found = ig.inherit_payment_positions(make(spark, "stage_lines", rows)).rdd.glom().map(len).collect()
+    finally:
+        spark.conf.unset(limit)
+    assert sum(found) == 6000 and max(found) < 3000
