refresh_premium_totals: keep the newest row of a key without a second copy of the key

Symptom: refresh_premium_totals shuffles several times the size of the transactions it reads.
Evidence: On 0.06 GB it wrote 475 MB of shuffle. latest_per_key sent the key columns twice, and took its result's keys out of a struct, so Spark no longer knew how the rows were dealt and exchanged them again.
Fix: latest_per_key leaves the keys out of the struct and returns the grouping columns themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 782 s, shuffle 4.92 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.79 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 3741 -> 3453 s, shuffle 29.98 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.72 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 902 -> 757 s, shuffle 4.65 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 487 -> 570 MB.

@@ -19,10 +19,10 @@ def latest_per_key(df: DataFrame, keys, order) -> DataFrame:
     map side: a key holding a large share of rows is reduced before the
     shuffle instead of landing whole in one task.
     """
-    cols = df.columns
+    rest = [c for c in df.columns if c not in keys]
     picked = (df.groupBy(*keys)
-                .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*_cols(order))).alias("_row")))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in cols])
+                .agg(F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*_cols(order))).alias("_row")))
+    return picked.select(*[F.col("_row")[c].alias(c) if c in rest else F.col(c) for c in df.columns])
 
 
 def earliest_per_key(df: DataFrame, keys, order) -> DataFrame:
