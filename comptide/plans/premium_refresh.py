refresh_premium_totals: deal lines by order once

Symptom: refresh_premium_totals still shuffles six times the size of the transactions it reads.
Evidence: On 0.06 GB it wrote 382 MB of shuffle. Three exchanges of 57 to 63 MB in a row carried nearly the same 1.1 million rows: by line, by order and times, and by order.
Fix: Once each line has one row for a refresh, the rows are dealt by order and event type, which serves all steps up to an order's sums. Lines are no longer summed by order first, as those sums were hardly fewer than the lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 814 -> 782 s, shuffle 4.92 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.79 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 570 -> 604 MB; at 6 GB of input CPU 3741 -> 3453 s, shuffle 29.98 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 4.72 GB, longest task 25 -> 28 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 902 -> 757 s, shuffle 4.65 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.75 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 487 -> 570 MB.

@@ -60,20 +60,20 @@ def summed_lines(held: DataFrame) -> DataFrame:
 
     A total has no more of these rows than there are pairs of refreshes, however many lines it has.
     """
-    # Lines of one order with equal times count together.  An order counts from its first line on: each row
-    # adds the time that the rows before it do not cover.
-    spans = held.groupBy(*GROUP, "order_no", "start", "until").agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("old_premium").alias("old_total"), F.sum("new_premium").alias("new_total"),
-        F.min("comp_date").alias("first_date"), F.max("comp_date").alias("last_date"))
+    # An order counts from its first line on: each line adds the time that the lines before it do not cover.
     end = F.coalesce("until", F.lit(NEVER))
     covered = F.max(end).over(Window.partitionBy(*GROUP, "order_no").orderBy("start", end).rowsBetween(
         Window.unboundedPreceding, -1))
-    spans = spans.withColumn("alone", F.greatest("start", covered))
-    lines_of = F.struct("start", "until", "rows", F.lit(0).cast("long").alias("orders"), *TOTALS[2:])
-    order_of = F.struct(F.col("alone").alias("start"), "until", F.lit(0).cast("long").alias("rows"), F.lit(1).cast("long").alias("orders"),
-                        *(F.lit(None).cast(spans.schema[c].dataType).alias(c) for c in TOTALS[2:]))
-    both = F.when(F.col("alone") < end, F.array(lines_of, order_of)).otherwise(F.array(lines_of))
-    return spans.select(*GROUP, F.inline(both)).groupBy(*GROUP, "start", "until").agg(
+    lines = held.withColumn("alone", F.greatest("start", covered))
+    first = F.col("alone") == F.col("start")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    amounts = {"old_total": "old_premium", "new_total": "new_premium", "first_date": "comp_date", "last_date": "comp_date"}
+    line_of = F.struct("start", "until", one.alias("rows"), F.when(first, one).otherwise(none).alias("orders"),
+                       *(F.col(c).alias(total) for total, c in amounts.items()))
+    order_of = F.struct(F.col("alone").alias("start"), "until", none.alias("rows"), one.alias("orders"),
+                        *(F.lit(None).cast(held.schema[c].dataType).alias(total) for total, c in amounts.items()))
+    both = F.when(~first & (F.col("alone") < end), F.array(line_of, order_of)).otherwise(F.array(line_of))
+    return lines.select(*GROUP, F.inline(both)).groupBy(*GROUP, "start", "until").agg(
         *(ADD_UP[c](c).alias(c) for c in TOTALS))
 
 
@@ -89,7 +89,8 @@ def reworked_totals(txns: DataFrame, times: Sequence[dt.datetime], since: dt.dat
     steps = F.array(*map(F.lit, ([since] if since else []) + list(times)))
     lines = lines.withColumn("start", F.element_at(F.filter(steps, lambda t: t > F.col("loaded_at")), 1))
     # One delivery for each line and refresh, so a line's window holds no more rows than there are refreshes.
-    held = latest_per_key(lines, [*KEY, "start"], ["loaded_at", "txn_id"]).withColumn(
+    # Dealt by order, as all steps up to the sums of an order need no other exchange.
+    held = latest_per_key(lines, [*KEY, "start"], ["loaded_at", "txn_id"]).repartition("order_no", "event_type").withColumn(
         "until", F.lead("start").over(Window.partitionBy(*KEY).orderBy("start")))
     parts = summed_lines(held)
     total = Window.partitionBy(*GROUP)

@@ -61,6 +61,25 @@ def test_lines_of_a_large_policy_are_summed_first(spark):
         assert sum(p.orders for p in parts if p.start <= at and (p.until is None or at < p.until)) == len(orders)
 
 
+def test_orders_count_once_while_any_of_their_lines_holds(spark):
+    at = lambda month: month and T(2024, month, 1)
+    rows = [("P", "e", order, at(start), at(until), money(1), None, D(2024, 1, start)) for order, start, until in (
+        ("o", 1, 3), ("o", 1, 3), ("o", 1, 4), ("o", 2, 3), ("o", 6, None), ("o", 7, None), (None, 2, 5), (None, 3, None))]
+    held = spark.createDataFrame(rows, "policy_no string, event_type string, order_no string, start timestamp, until timestamp, "
+                                       "old_premium decimal(25,10), new_premium decimal(25,10), comp_date date")
+    parts = premium_refresh.summed_lines(held).collect()
+    counts = [tuple(sum(p[c] for p in parts if p.start <= at(m) and (p.until is None or at(m) < p.until)) for c in ("rows", "orders"))
+              for m in range(1, 8)]
+    assert counts == [(3, 1), (5, 2), (3, 2), (2, 1), (1, 1), (2, 2), (3, 2)]
+
+
+def test_lines_of_an_order_are_exchanged_once(spark, sf0001):
+    txns = Tables(spark, sf0001)["txns"]
+    totals = premium_refresh.reworked_totals(txns, premium_refresh.monthly_refreshes(txns))
+    # By line, by order, and by total before and after its sums.
+    assert totals._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 4
+
+
 def test_reloading_a_batch_leaves_others_alone(spark, sf0001, tmp_path):
     out = str(tmp_path)
     first = _sorted(landing_summaries.run_summarise_landing_batches(spark, sf0001, out=out))
