@@ -1,13 +1,12 @@
 """A Parquet table kept current by key: merge-on-read deltas with periodic compaction.
 
-Each merge (one streaming micro-batch, numbered by its epoch) writes only
-its own rows, the latest per key within the batch, as ``<root>/epoch=<n>/``.
-Every ``compact_every`` epochs these are folded into one part
-``<root>/base=<n>/`` with one row per key, every ``compact_every`` such parts
-into a larger one, and so on.  A folder counts once its write finished
-(``_SUCCESS``).  Reading folds the largest parts and the epochs after them,
-keeping the row with the greatest ``order`` per key (a ``max_by`` aggregate,
-combined map-side).
+Each merge (one streaming micro-batch, numbered by its epoch) writes its
+rows as they are, as ``<root>/epoch=<n>/``.  Every ``compact_every``-th epoch is
+instead folded with those before it into one part ``<root>/base=<n>/`` with one
+row per key, every ``compact_every`` such parts into a larger one, and so on.
+A folder counts once its write finished (``_SUCCESS``).  Reading folds the
+largest parts and the epochs after them, keeping the row with the greatest
+``order`` per key (a ``max_by`` aggregate, combined map-side).
 
 A micro-batch therefore costs a write of its own size, and each row is
 written again only as often as the logarithm of the number of epochs, however the keys of a
@@ -68,23 +67,24 @@ def committed_paths(spark: SparkSession, root: str, kind: str) -> dict[int, str]
     return out
 
 
-def _fold(spark: SparkSession, root: str, schema: StructType, keys, order,
-          last: int | None = None, span: int | None = None) -> DataFrame | None:
-    """The ``span`` epochs up to ``last`` (by default all), read from the largest parts below that span."""
+def _parts(spark: SparkSession, root: str, last: int | None = None, span: int | None = None) -> list[str]:
+    """Paths of the largest parts that hold the ``span`` epochs up to ``last`` (by default all), and of the epochs between."""
     epochs, bases = committed_paths(spark, root, "epoch"), committed_paths(spark, root, "base")
     at = max([*epochs, *bases], default=-1) if last is None else last
     end = -1 if span is None else at - span
     paths = []
     while at > end:
         size = _span_of(bases[at]) if at in bases else 1
-        whole = size > 1 and (span is None or size < span)
+        # A folded epoch has no folder of its own, so its part is taken even if it reaches further back.
+        whole = size > 1 and (span is None or size <= span or at not in epochs)
         if whole or at in epochs:
             paths.append(bases[at] if whole else epochs[at])
         at -= size if whole else 1
-    if not paths:
-        return None
-    rows = spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
-    return rows if len(paths) == 1 else latest_per_key(rows, keys, order)
+    return paths
+
+
+def _read(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 def _span_of(path: str) -> int:
@@ -94,29 +94,29 @@ def _span_of(path: str) -> int:
 
 def read_table(spark: SparkSession, root: str, schema: StructType, keys, order) -> DataFrame:
     """Current contents of the table: one row per key."""
-    folded = _fold(spark, root, schema, keys, order)
-    return folded if folded is not None else spark.createDataFrame([], schema)
-
-
-def compact(spark: SparkSession, root: str, schema: StructType, keys, order, upto: int, span: int) -> None:
-    """Fold the ``span`` epochs up to ``upto`` into ``base=<upto>``."""
-    folded = _fold(spark, root, schema, keys, order, last=upto, span=span)
-    if folded is not None:
-        folded.write.parquet(f"{root}/base={upto}/attempt={span}-{uuid.uuid4().hex}")
+    paths = _parts(spark, root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = _read(spark, paths, schema)
+    one_base = len(paths) == 1 and paths[0].rsplit("/", 2)[1].startswith("base=")
+    return rows if one_base else latest_per_key(rows, keys, order)
 
 
 def merge_epoch(batch: DataFrame, root: str, epoch: int, keys, order, compact_every: int = 8) -> None:
     """Merge one batch of rows into the table as epoch ``epoch``.
 
-    Within the batch, and later against the stored rows, the row with the
-    greatest ``order`` wins per key.  An epoch also folds as many epochs as the
+    Within the batch, and against the stored rows, the row with the
+    greatest ``order`` wins per key.  An epoch is folded with as many epochs as the
     largest power of ``compact_every`` (2 or more) that divides their number, so
     the decision depends only on the epoch number and a replayed epoch repeats it.
     """
     spark = batch.sparkSession
-    latest_per_key(batch, keys, order).write.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
     span = 1
     while (epoch + 1) % (span * compact_every) == 0:
         span *= compact_every
-    if span > 1:
-        compact(spark, root, batch.schema, keys, order, epoch, span)
+    if span == 1:
+        batch.write.parquet(f"{root}/epoch={epoch}/attempt={uuid.uuid4().hex}")
+        return
+    before = _parts(spark, root, last=epoch - 1, span=span - 1)
+    rows = batch.unionByName(_read(spark, before, batch.schema)) if before else batch
+    latest_per_key(rows, keys, order).write.parquet(f"{root}/base={epoch}/attempt={span}-{uuid.uuid4().hex}")

@@ -5,7 +5,7 @@ schema.  Each micro-batch is merged into the keyed table: per natural key
 (order, line, subline, event type) the row with the latest ``loaded_at``,
 then highest ``txn_id``, wins, whatever order the deliveries arrive in.
 Progress is checkpointed, and each micro-batch writes its own epoch folder
-idempotently (compacting every few epochs), so a stopped stream resumes
+idempotently (folding them every few epochs), so a stopped stream resumes
 without losing or repeating input.
 """
 

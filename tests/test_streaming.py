@@ -87,3 +87,29 @@ def test_parts_grow_with_the_number_of_epochs(spark):
     sizes = {e: spark.read.parquet(p).count() for e, p in committed_paths(spark, root, "base").items()}
     assert sizes == {1: 2, 3: 4, 5: 2, 7: 8}
     assert read_table(spark, root, schema, KEY, ORDER).count() == 9
+
+
+def test_a_batch_is_folded_once(spark):
+    """Each epoch is one folder: its rows as they came, or folded with the epochs before it."""
+    from comptide.streaming.keyed_table import committed
+    root = tempfile.mkdtemp(prefix="keyed-test-")
+    schema = SCHEMAS["txns"]
+    batches = [[_row(1, "A", 1, T(2023, 1, 1)), _row(2, "A", 1, T(2023, 1, 1)), _row(2, "A", 1, T(2023, 1, 1))],
+               [_row(3, "B", 1, None), _row(4, "B", 1, T(2023, 1, 1)), _row(5, None, 1, None), _row(6, None, 1, None)],
+               [_row(7, "A", 1, T(2022, 1, 1))]]
+    found = []
+    for epoch, rows in enumerate(batches):
+        merge_epoch(spark.createDataFrame(rows, schema), root, epoch, KEY, ORDER, 2)
+        found.append(sorted(r.txn_id for r in read_table(spark, root, schema, KEY, ORDER).collect()))
+    assert found == [[2], [2, 4, 6], [2, 4, 6]]
+    assert (committed(spark, root, "epoch"), committed(spark, root, "base")) == ([0, 2], [1])
+
+
+def test_another_compaction_interval_after_a_restart_loses_nothing(spark):
+    schema = SCHEMAS["txns"]
+    for intervals in ((2, 3), (3, 2), (4, 3)):
+        root = tempfile.mkdtemp(prefix="keyed-test-")
+        for epoch in range(9):
+            rows = spark.createDataFrame([_row(epoch, f"O{epoch}", 1, T(2023, 1, 1))], schema)
+            merge_epoch(rows, root, epoch, KEY, ORDER, intervals[epoch > 3])
+            assert read_table(spark, root, schema, KEY, ORDER).count() == epoch + 1
