op6_pii: look for an account number's first signs before its country

Symptom: Finding personal data takes many CPU seconds for each GB of text.
Evidence: On 0.10 GB op6_pii took 1698 CPU seconds a GB. In a local run of each pattern alone, that of account numbers took more time than any other, as it tried each country's form at every word.
Fix: The pattern first asks for two capitals and two digits, with which every account number begins.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1264 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 100 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10928 -> 1313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 244 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 520 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -88,7 +88,7 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?+[0-9]){12,18}+(?![ -]?[0-9])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-IBAN = (r"(?<![A-Za-z0-9])(?=((?:" + "|".join(
+IBAN = (r"(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?=((?:" + "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?+[A-Z0-9]){{{length - 4}}}" for length, countries in IBAN_COUNTRIES.items())
     + r")(?![A-Za-z0-9])))[A-Z]{2}[0-9]{2}")
 LOCAL_PHONE = r"(?<![0-9+(.-])(?<![0-9+] )\(?[0-9]{2,4}\)?[ -][0-9]{3,4}[ -]?[0-9]{4}(?![ -]?[0-9])"

@@ -51,10 +51,11 @@ def test_account_numbers_end_where_their_country_says(spark):
     """Words and codes in capitals around a number are no part of it."""
     number, spaced = "DE89370400440532013000", "DE89 3704 0044 0532 0130 00"
     texts = [f"IBAN {number} Please pay", f"IBAN {spaced} BIC COBADEFFXXX", f"{number} 12 EUR", f"SE10 {spaced}",
-             f"NO93 8601 1117 947 A, {number} OR GB82 WEST 1234 5698 7654 32 NOW", f"{number}X", "DE88370400440532013000 Please"]
+             f"NO93 8601 1117 947 A, {number} OR GB82 WEST 1234 5698 7654 32 NOW", f"{number}X", "DE88370400440532013000 Please",
+             f"AB12 de89 DE8 {number} DE89"]
     found = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.scored] for r in find_spans(table(spark, list(enumerate(texts)))).collect()}
     assert found == {0: [number], 1: [spaced], 2: [number], 3: [spaced],
-                     4: ["NO93 8601 1117 947", number, "GB82 WEST 1234 5698 7654 32"], 5: [], 6: []}
+                     4: ["NO93 8601 1117 947", number, "GB82 WEST 1234 5698 7654 32"], 5: [], 6: [], 7: [number]}
 
 
 def test_one_telling_word_counts_for_a_list(spark):
