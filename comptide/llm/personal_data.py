op6_pii: search a text for a kind of data only if it has a sign of it

Symptom: Most texts hold no personal data, yet take nearly all of the CPU time.
Evidence: On 0.10 GB op6_pii took 963 CPU seconds a GB. Each text went through seven patterns twice, once for the matches and once for the gaps; of 10,000 documents fewer than 3 % had a match of any one pattern.
Fix: Each kind has a short pattern that every match contains, such as "@" for addresses. Texts without it get no spans at once; the others are searched as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1264 -> 280 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 100 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 10928 -> 1313 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 244 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 520 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -12,7 +12,8 @@ The patterns match the longest run from the left without overlap.  Account numbe
 their country's length, and are looked for at every word, as the words around them may
 look like parts of them.  The patterns are written
 with possessive quantifiers and bounded counts, so a very long text neither
-backtracks nor overflows the stack.
+backtracks nor overflows the stack.  A text is searched for a kind only if it has a sign of it:
+a shorter pattern, without a look at what stands around it, that every match contains.
 
 Defined results: a null or empty text has no spans.  Positions count code points,
 ends are exclusive.  Spans of different kinds, and account numbers, may overlap.  Repeated rows and null
@@ -35,6 +36,8 @@ CONTEXT_CHARS = 40
 #: What parts the entries of a list: signs, or one short word between signs.
 LIST_GAP = r"^[^\p{L}\p{N}]{1,5}(?:\p{L}{1,5}[^\p{L}\p{N}]{1,5})?$"
 
+SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
+
 #: Countries by the length of their account numbers.
 IBAN_COUNTRIES = {
     15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
@@ -77,6 +80,8 @@ class Kind:
 
     name: str
     pattern: str
+    #: Matches within each match of ``pattern``.
+    sign: str
     score: float
     context: str
     valid: Callable[[Column], Column] = lambda hit: F.lit(True)
@@ -96,17 +101,17 @@ NATIONAL_ID = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 
 #: Kinds whose spans always count once they are valid.
 SURE = (
-    Kind("email", EMAIL, 0.9, r"e-?mail|contact|write"),
-    Kind("ip", IP, 0.7, r"\bip\b|address|host|server", _address_parts),
-    Kind("card", CARD, 0.7, r"card|visa|master|credit|payment",
+    Kind("email", EMAIL, "@", 0.9, r"e-?mail|contact|write"),
+    Kind("ip", IP, r"\.[0-9]++\.[0-9]++\.[0-9]", 0.7, r"\bip\b|address|host|server", _address_parts),
+    Kind("card", CARD, r"[0-9](?:[ -]?[0-9]){12}", 0.7, r"card|visa|master|credit|payment",
          lambda hit: _digit_count(13, 19)(hit) & luhn(hit)),
-    Kind("phone", PHONE, 0.7, r"phone|call|\btel|mobile|fax", _digit_count(9, 15)),
+    Kind("phone", PHONE, r"\+[0-9]", 0.7, r"phone|call|\btel|mobile|fax", _digit_count(9, 15)),
 )
 #: Kinds that count from ``THRESHOLD`` on, with their context.
 SCORED = (
-    Kind("iban", IBAN, 0.8, r"iban|account|bank|konto", mod_97, step=4),
-    Kind("local_phone", LOCAL_PHONE, 0.3, r"phone|call|\btel|mobile|fax", _digit_count(9, 12)),
-    Kind("national_id", NATIONAL_ID, 0.3, r"\bssn\b|social security|national id|\bid no"),
+    Kind("iban", IBAN, r"[A-Z]{2}[0-9]{2}", 0.8, r"iban|account|bank|konto", mod_97, step=4),
+    Kind("local_phone", LOCAL_PHONE, r"[0-9]{3}[ -]?[0-9]{4}", 0.3, r"phone|call|\btel|mobile|fax", _digit_count(9, 12)),
+    Kind("national_id", NATIONAL_ID, r"[0-9]{3}-[0-9]{2}-[0-9]{4}", 0.3, r"\bssn\b|social security|national id|\bid no"),
 )
 
 
@@ -136,7 +141,8 @@ def _spans(text: Column, kind: Kind) -> Column:
         F.lit(kind.name).alias("kind"), span["start"].alias("start"), span["end"].alias("end"),
         F.when(span["told"], F.least(F.lit(1.0), F.lit(kind.score + CONTEXT_GAIN)))
         .otherwise(F.lit(kind.score)).alias("score")))
-    return scored if kind in SURE else F.filter(scored, lambda span: span["score"] >= THRESHOLD)
+    found = scored if kind in SURE else F.filter(scored, lambda span: span["score"] >= THRESHOLD)
+    return F.when(text.rlike(kind.sign), found).otherwise(F.array().cast(SPANS))
 
 
 def personal_spans(text: Column, kinds: tuple[Kind, ...] = SURE + SCORED) -> Column:

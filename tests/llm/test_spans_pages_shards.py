@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from comptide.llm.page_text import main_text, minimum_cut
-from comptide.llm.personal_data import find_spans, redact
+from comptide.llm.personal_data import SCORED, SURE, find_spans, redact
 from comptide.llm.sharding import document_key, fill_table, place, write_shards
 from tests.llm.rows import odd_rows, table
 
@@ -40,6 +40,19 @@ def test_spans_agree_with_the_plain_patterns(spark):
         assert [(s.kind, s.start, s.end) for s in r.sure] == _plain_spans(texts[r.doc_id] or "")
 
 
+def test_texts_without_a_sign_have_no_match(spark):
+    """Texts are made of invented pieces of each kind, whole and cut."""
+    rng = random.Random(6)
+    pieces = ["a@b.cc", "10.0.0.1", "4111 1111-1111 1111", "+45 12345678", "DE89 3704 0044 0532 0130 00", "NO9386011117947",
+              "(555) 123-4567", "55 1234567", "078-05-1120", " ", " ", "x", "7", ".", "-", "é"]
+    texts = ["".join(p[: rng.choice((99, 99, len(p) - 1))] for p in rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(3000)]
+    docs = table(spark, list(enumerate(texts))).cache()
+    for kind in SURE + SCORED:
+        found = docs.filter(docs.text.rlike(kind.pattern))
+        assert found.count() > 50 and found.filter(~docs.text.rlike(kind.sign)).isEmpty(), kind.name
+    docs.unpersist()
+
+
 def test_context_and_checksums_decide_on_other_kinds(spark):
     texts = ["pay to account GB82 WEST 1234 5698 7654 32 now", "pay to account GB83 WEST 1234 5698 7654 32 now",
              "call me: phone 555 123 4567 today", "lot 555 123 4567 of the sale", "my ssn is 078-05-1120.", "part 078-05-1120."]
